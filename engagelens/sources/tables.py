@@ -8,6 +8,7 @@ which some upstream exports use for "missing", becomes SQL NULL on entry.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,11 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a named table, in declared order (no Spark session needed)."""
+    return re.findall(r"(?:^|,\s*)(\w+)\s", SCHEMAS[name])
+
+
 def schema_of(name: str) -> StructType:
     """The declared ``StructType`` of a named table."""
     return StructType.fromDDL(SCHEMAS[name])
