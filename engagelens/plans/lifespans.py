@@ -73,120 +73,146 @@ def validation_error(method: str) -> Column:
     return out
 
 
-def birth_by_calendar() -> dict[str, Column]:
-    """Method 'B': go back the age in calendar months, borrowing a month when days run out."""
-    Y, M, D = _v("death_year"), _v("death_month"), _v("death_day")
-    a, m, d = _v("age_years"), _v("age_months"), _v("age_days")
-    borrow = F.when(D <= d, 1).otherwise(0)
-    day = D - d + borrow * previous_month_length(M, Y)
-    index = Y * 12 + (M - 1) - (a * 12 + m + borrow)
-    month = F.pmod(index, F.lit(12)) + 1
-    year = F.call_function("div", index - (month - 1), F.lit(12)).cast("int")
-    return {"birth_year": year, "birth_month": month.cast("int"), "birth_day": day.cast("int")}
+def _div(a: Column, b: int) -> Column:
+    return F.call_function("div", a, F.lit(b))
+
 
+def with_birth_outputs(df: DataFrame, p: str) -> DataFrame:
+    """From staged parts ``<p>year``, ``<p>month``, ``<p>day``: the date (if it exists), weekday and text."""
+    df = df.withColumn(f"{p}date", make_date_if_exists(F.col(f"{p}year"), F.col(f"{p}month"), F.col(f"{p}day")))
+    date = F.col(f"{p}date")
+    return df.withColumns({f"{p}weekday": weekday_name(date), f"{p}text": display_date(date)})
 
-def birth_by_thirty_days() -> dict[str, Column]:
+
+def with_calendar_birth(df: DataFrame, p: str = "cal_") -> DataFrame:
+    """Method 'B': go back the age in calendar months, borrowing a month when days run out.
+
+    Each step is its own column so that the formulas refer to earlier results instead of
+    repeating them.
+    """
+    Y, M, D = _v("death_year"), _v("death_month"), _v("death_day")
+    a, m, d = _v("age_years"), _v("age_months"), _v("age_days")
+    df = df.withColumn(f"{p}borrow", F.when(D <= d, 1).otherwise(0))
+    borrow = F.col(f"{p}borrow")
+    df = df.withColumns({
+        f"{p}index": Y * 12 + (M - 1) - (a * 12 + m + borrow),
+        f"{p}day": (D - d + borrow * previous_month_length(M, Y)).cast("int"),
+    })
+    index = F.col(f"{p}index")
+    df = df.withColumn(f"{p}month", (F.pmod(index, F.lit(12)) + 1).cast("int"))
+    df = df.withColumn(f"{p}year", _div(index - (F.col(f"{p}month") - 1), 12).cast("int"))
+    return with_birth_outputs(df, p)
+
+
+def with_thirty_day_birth(df: DataFrame, p: str = "thirty_") -> DataFrame:
     """Method '8': subtract YYYYMMDD digits, then repair day (-70) and month (-8800) overflow."""
     Y, M, D = _v("death_year"), _v("death_month"), _v("death_day")
     a, m, d = _v("age_years"), _v("age_months"), _v("age_days")
-    n = (Y * 10000 + M * 100 + D) - (a * 10000 + m * 100 + d)
-    n = F.when((n % 100 == 0) | (n % 100 > 30), n - 70).otherwise(n)
-    mm = F.call_function("div", n, F.lit(100)) % 100
-    n = F.when((mm == 0) | (mm > 12), n - 8800).otherwise(n)
-    return {
-        "birth_year": F.call_function("div", n, F.lit(10000)).cast("int"),
-        "birth_month": (F.call_function("div", n, F.lit(100)) % 100).cast("int"),
-        "birth_day": (n % 100).cast("int"),
-    }
-
-
-def exact_age() -> dict[str, Column]:
+    df = df.withColumn(f"{p}n0", (Y * 10000 + M * 100 + D) - (a * 10000 + m * 100 + d))
+    n0 = F.col(f"{p}n0")
+    df = df.withColumn(f"{p}n1", F.when((n0 % 100 == 0) | (n0 % 100 > 30), n0 - 70).otherwise(n0))
+    n1 = F.col(f"{p}n1")
+    df = df.withColumn(f"{p}mm", _div(n1, 100) % 100)
+    mm = F.col(f"{p}mm")
+    df = df.withColumn(f"{p}n2", F.when((mm == 0) | (mm > 12), n1 - 8800).otherwise(n1))
+    n2 = F.col(f"{p}n2")
+    df = df.withColumns({
+        f"{p}year": _div(n2, 10000).cast("int"),
+        f"{p}month": (_div(n2, 100) % 100).cast("int"),
+        f"{p}day": (n2 % 100).cast("int"),
+    })
+    return with_birth_outputs(df, p)
+
+
+def with_exact_age(df: DataFrame, p: str = "exact_") -> DataFrame:
     """Method 'D': whole years, months and days from birth to death (days may be negative)."""
     y1, m1, d1 = _v("birth_year"), _v("birth_month"), _v("birth_day")
     y2, m2, d2 = _v("death_year"), _v("death_month"), _v("death_day")
-    borrow = F.when(d1 > d2, 1).otherwise(0)
-    total = (y2 - y1) * 12 + (m2 - m1) - borrow
-    years = F.floor(total / 12).cast("int")
-    months = (total - years * 12).cast("int")
-    days = (d2 - d1 + borrow * previous_month_length(m2, y2)).cast("int")
-    birth = make_date_if_exists(y1, m1, d1)
-    death = make_date_if_exists(y2, m2, d2)
-    bad = ~date_exists(y1, m1, d1) | ~date_exists(y2, m2, d2) | F.coalesce(birth > death, F.lit(False))
-    text = F.concat_ws(", ", plural(years, "year"), plural(months, "month"), plural(days, "day"))
-    return {"years": years, "months": months, "days": days, "bad_dates": bad, "text": text}
-
-
-def approximate_age() -> dict[str, Column]:
+    df = df.withColumn(f"{p}borrow", F.when(d1 > d2, 1).otherwise(0))
+    borrow = F.col(f"{p}borrow")
+    df = df.withColumns({
+        f"{p}total": (y2 - y1) * 12 + (m2 - m1) - borrow,
+        f"{p}days": (d2 - d1 + borrow * previous_month_length(m2, y2)).cast("int"),
+        f"{p}birth_ok": date_exists(y1, m1, d1),
+        f"{p}death_ok": date_exists(y2, m2, d2),
+    })
+    total = F.col(f"{p}total")
+    df = df.withColumn(f"{p}years", F.floor(total / 12).cast("int"))
+    years = F.col(f"{p}years")
+    df = df.withColumn(f"{p}months", (total - years * 12).cast("int"))
+    birth = F.when(F.col(f"{p}birth_ok"), F.make_date(y1, m1, d1))
+    death = F.when(F.col(f"{p}death_ok"), F.make_date(y2, m2, d2))
+    months, days = F.col(f"{p}months"), F.col(f"{p}days")
+    return df.withColumns({
+        f"{p}bad_dates": ~F.col(f"{p}birth_ok") | ~F.col(f"{p}death_ok") | F.coalesce(birth > death, F.lit(False)),
+        f"{p}text": F.concat_ws(", ", plural(years, "year"), plural(months, "month"), plural(days, "day")),
+    })
+
+
+def with_approximate_age(df: DataFrame, p: str = "approx_") -> DataFrame:
     """Method 'A': the two possible ages from the birth and death years."""
-    k = _v("death_year") - _v("birth_year")
-    return {"low_years": (k - 1).cast("int"), "high_years": k.cast("int"),
-            "text": F.format_string("%d or %d years", k - 1, k)}
+    df = df.withColumn(f"{p}k", _v("death_year") - _v("birth_year"))
+    k = F.col(f"{p}k")
+    return df.withColumns({
+        f"{p}low_years": (k - 1).cast("int"),
+        f"{p}high_years": k.cast("int"),
+        f"{p}text": F.format_string("%d or %d years", k - 1, k),
+    })
 
 
-def _birth_columns(parts: dict[str, Column], error: Column) -> list[Column]:
-    date = make_date_if_exists(parts["birth_year"], parts["birth_month"], parts["birth_day"])
-    ok = error.isNull()
-    return [
-        F.when(ok, parts["birth_year"]).alias("birth_year"),
-        F.when(ok, parts["birth_month"]).alias("birth_month"),
-        F.when(ok, parts["birth_day"]).alias("birth_day"),
-        F.when(ok, date).alias("birth_date"),
-        F.when(ok, weekday_name(date)).alias("weekday"),
-        F.when(ok, display_date(date)).alias("text"),
-    ]
+def _gated(error: Column, col: str, alias: str) -> Column:
+    return F.when(error.isNull(), F.col(col)).alias(alias)
 
 
 def birth_dates(records: DataFrame, method: str) -> DataFrame:
     """Birth date from death date and age ('B' or '8') for every record."""
-    parts = birth_by_calendar() if method == "B" else birth_by_thirty_days()
+    staged = with_calendar_birth(parse_fields(records), "b_") if method == "B" \
+        else with_thirty_day_birth(parse_fields(records), "b_")
     error = validation_error(method)
-    return parse_fields(records).select("id", error.alias("error"), *_birth_columns(parts, error))
+    staged = staged.withColumn("error", error)
+    e = F.col("error")
+    return staged.select("id", "error", *[_gated(e, f"b_{c}", f"birth_{c}") for c in ["year", "month", "day", "date"]],
+                         _gated(e, "b_weekday", "weekday"), _gated(e, "b_text", "text"))
 
 
 def exact_ages_of(records: DataFrame) -> DataFrame:
-    error = validation_error("D")
-    ok = error.isNull()
-    cols = exact_age()
-    return parse_fields(records).select("id", error.alias("error"),
-                          *[F.when(ok, cols[k]).alias(k) for k in ["years", "months", "days", "bad_dates", "text"]])
+    staged = with_exact_age(parse_fields(records), "x_").withColumn("error", validation_error("D"))
+    e = F.col("error")
+    return staged.select("id", "error", *[_gated(e, f"x_{c}", c) for c in ["years", "months", "days", "bad_dates", "text"]])
 
 
 def approximate_ages_of(records: DataFrame) -> DataFrame:
-    error = validation_error("A")
-    ok = error.isNull()
-    cols = approximate_age()
-    return parse_fields(records).select("id", error.alias("error"),
-                          *[F.when(ok, cols[k]).alias(k) for k in ["low_years", "high_years", "text"]])
+    staged = with_approximate_age(parse_fields(records), "a_").withColumn("error", validation_error("A"))
+    e = F.col("error")
+    return staged.select("id", "error", *[_gated(e, f"a_{c}", c) for c in ["low_years", "high_years", "text"]])
 
 
 def all_methods(records: DataFrame) -> DataFrame:
     """Four rows per record, one per method, built in a single pass over the records."""
+    staged = with_approximate_age(with_exact_age(with_thirty_day_birth(with_calendar_birth(
+        parse_fields(records), "cal_"), "thirty_"), "exact_"), "approx_")
+    staged = staged.withColumns({f"err_{m}": validation_error(m) for m in METHODS})
     null_int = F.lit(None).cast("int")
+    no_date = F.lit(None).cast("date")
     rows = []
-    for method in ["B", "8"]:
-        parts = birth_by_calendar() if method == "B" else birth_by_thirty_days()
-        error = validation_error(method)
-        cols = _birth_columns(parts, error)
+    for method, p in [("B", "cal_"), ("8", "thirty_")]:
+        e = F.col(f"err_{method}")
         rows.append(F.struct(
-            F.lit(method).alias("method"), error.alias("error"), cols[0], cols[1], cols[2], cols[3],
-            null_int.alias("age_years"), null_int.alias("age_months"), null_int.alias("age_days"), cols[5]))
-    d_err = validation_error("D")
-    d = exact_age()
-    d_ok = d_err.isNull()
+            F.lit(method).alias("method"), e.alias("error"),
+            *[_gated(e, f"{p}{c}", f"birth_{c}") for c in ["year", "month", "day", "date"]],
+            null_int.alias("age_years"), null_int.alias("age_months"), null_int.alias("age_days"),
+            _gated(e, f"{p}text", "text")))
+    e = F.col("err_D")
     rows.append(F.struct(
-        F.lit("D").alias("method"), d_err.alias("error"), null_int.alias("birth_year"),
-        null_int.alias("birth_month"), null_int.alias("birth_day"), F.lit(None).cast("date").alias("birth_date"),
-        F.when(d_ok, d["years"]).alias("age_years"), F.when(d_ok, d["months"]).alias("age_months"),
-        F.when(d_ok, d["days"]).alias("age_days"), F.when(d_ok, d["text"]).alias("text")))
-    a_err = validation_error("A")
-    a = approximate_age()
-    a_ok = a_err.isNull()
+        F.lit("D").alias("method"), e.alias("error"), null_int.alias("birth_year"), null_int.alias("birth_month"),
+        null_int.alias("birth_day"), no_date.alias("birth_date"), _gated(e, "exact_years", "age_years"),
+        _gated(e, "exact_months", "age_months"), _gated(e, "exact_days", "age_days"), _gated(e, "exact_text", "text")))
+    e = F.col("err_A")
     rows.append(F.struct(
-        F.lit("A").alias("method"), a_err.alias("error"), null_int.alias("birth_year"),
-        null_int.alias("birth_month"), null_int.alias("birth_day"), F.lit(None).cast("date").alias("birth_date"),
-        F.when(a_ok, a["high_years"]).alias("age_years"), null_int.alias("age_months"),
-        null_int.alias("age_days"), F.when(a_ok, a["text"]).alias("text")))
-    return parse_fields(records).select("id", F.inline(F.array(*rows)))
+        F.lit("A").alias("method"), e.alias("error"), null_int.alias("birth_year"), null_int.alias("birth_month"),
+        null_int.alias("birth_day"), no_date.alias("birth_date"), _gated(e, "approx_high_years", "age_years"),
+        null_int.alias("age_months"), null_int.alias("age_days"), _gated(e, "approx_text", "text")))
+    return staged.select("id", F.inline(F.array(*rows)))
 
 
 # --- queries over (spark, base_dir) ------------------------------------------------------
@@ -244,19 +270,11 @@ def lifespan_age_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lifespan_age_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose typed age differs from the exact age computed from their dates."""
-    records = Tables(spark, base_dir).lifespans
-    age = exact_age()
-    checked = parse_fields(records).select(
-        "id",
-        validation_error("D").alias("d_error"), validation_error("B").alias("b_error"),
-        age["bad_dates"].alias("bad_dates"),
-        _v("age_years").alias("typed_years"), _v("age_months").alias("typed_months"),
-        _v("age_days").alias("typed_days"),
-        age["years"].alias("years"), age["months"].alias("months"), age["days"].alias("days"),
-    )
-    differs = ((F.col("typed_years") != F.col("years")) | (F.col("typed_months") != F.col("months"))
-               | (F.col("typed_days") != F.col("days")))
-    return (
-        checked.filter(F.col("d_error").isNull() & F.col("b_error").isNull() & ~F.col("bad_dates") & differs)
-        .select("id", "typed_years", "typed_months", "typed_days", "years", "months", "days")
-    )
+    staged = with_exact_age(parse_fields(Tables(spark, base_dir).lifespans), "x_")
+    usable = validation_error("D").isNull() & validation_error("B").isNull() & ~F.col("x_bad_dates")
+    differs = ((_v("age_years") != F.col("x_years")) | (_v("age_months") != F.col("x_months"))
+               | (_v("age_days") != F.col("x_days")))
+    return staged.filter(usable & differs).select(
+        "id", _v("age_years").alias("typed_years"), _v("age_months").alias("typed_months"),
+        _v("age_days").alias("typed_days"), F.col("x_years").alias("years"), F.col("x_months").alias("months"),
+        F.col("x_days").alias("days"))
