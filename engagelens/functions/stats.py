@@ -35,14 +35,15 @@ def pearson_r(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation over complete pairs; NULL unless both columns vary. Clamped to [-1, 1]."""
     xm, ym = _pairs(x, y)
     r = F.try_divide(F.regr_sxy(ym, xm), F.sqrt(F.regr_sxx(ym, xm) * F.regr_syy(ym, xm)))
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest/least skip NULLs, so clamp only a defined value.
+    clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return F.when((F.count(xm) >= 2) & _varies(xm) & _varies(ym), clamped)
 
 
 def r_squared(x: Column | str, y: Column | str) -> Column:
     """Square of :func:`pearson_r`: NULL when undefined, never above 1."""
     r = pearson_r(x, y)
-    return F.least(F.lit(1.0), r * r)
+    return F.when(r.isNotNull(), F.least(F.lit(1.0), r * r))
 
 
 def ols_slope(x: Column | str, y: Column | str) -> Column:

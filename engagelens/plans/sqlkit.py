@@ -28,13 +28,15 @@ def pearson(x: str, y: str) -> str:
     """Guarded Pearson r: NULL unless at least two complete pairs and both columns vary."""
     xm, ym = _masked(x, y)
     return (f"CASE WHEN count({xm}) >= 2 AND min({xm}) < max({xm}) AND min({ym}) < max({ym}) "
+            f"AND sqrt(regr_sxx({ym}, {xm}) * regr_syy({ym}, {xm})) > 0 "
             f"THEN greatest(-1.0, least(1.0, regr_sxy({ym}, {xm}) / "
             f"sqrt(regr_sxx({ym}, {xm}) * regr_syy({ym}, {xm})))) END")
 
 
 def r2(x: str, y: str) -> str:
     """Square of :func:`pearson`, never above 1."""
-    return f"least(1.0, power({pearson(x, y)}, 2))"
+    p = pearson(x, y)
+    return f"CASE WHEN ({p}) IS NOT NULL THEN least(1.0, power({p}, 2)) END"
 
 
 def slope(x: str, y: str) -> str:
