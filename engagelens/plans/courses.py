@@ -4,9 +4,9 @@ Each person's opportunities form a sequence of course-code tokens ('A' + course
 skip-gram vectors learned from these sequences place courses that share people close
 together. The vectors support a similar-course search and a 2-D course map.
 
-Vectors are trained per call; pass ``vectors_path`` to :func:`course_embeddings` to save
-them as a Parquet table and read them back with :func:`load_course_vectors` for repeated
-searches and maps.
+:func:`course_embeddings` trains the vectors and saves them as a Parquet table; read it back
+with :func:`load_course_vectors` for repeated searches and maps. The search and the map
+functions taking only the tables train their own vectors.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.text import course_key, course_token
 from ..operators.embeddings import fit_item_vectors, item_sequences, most_common_dimension, project_2d
 from ..operators.similarity import all_nearest, nearest_to
+from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables
 
 CATALOGUE_COLUMNS = ["course_code", "course_abbreviation", "course", "university_abbreviation", "university"]
@@ -127,12 +128,14 @@ def course_co_enrolment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def course_embeddings(spark: SparkSession, base_dir: str, vectors_path: str | None = None) -> DataFrame:
-    """Skip-gram course vectors (100 dimensions, window 2, minimum count 10); saved when a path is given."""
-    out = vectors(Tables(spark, base_dir))
-    if vectors_path:
-        out.write.mode("errorifexists").parquet(vectors_path)
-        return load_course_vectors(spark, vectors_path)
-    return out
+    """Skip-gram course vectors (100 dimensions, window 2, minimum count 10), saved as a Parquet table.
+
+    Without ``vectors_path`` the table goes to a new folder under ``spark.checkpoint.dir``.
+    Returns the saved table.
+    """
+    path = vectors_path or fresh_work_dir(spark, "course-vectors")
+    vectors(Tables(spark, base_dir)).write.mode("errorifexists").parquet(path)
+    return load_course_vectors(spark, path)
 
 
 def similar_courses(spark: SparkSession, base_dir: str, course_code: str = "A101", k: int = 10) -> DataFrame:

@@ -189,3 +189,16 @@ def driver_feature_trendlines(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     return frame.agg(F.array(*lines).alias("_l")).select(F.inline("_l"))
 
+
+
+def staff_response_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff discussion-forum posts per student post, per platform university and course key.
+
+    NULL when the course has no student posts (or none counted); shows where tutors carry
+    the discussion and where students do.
+    """
+    totals = forum_totals(Tables(spark, base_dir).activities)
+    ratio = F.when(F.col("student_posts") > 0,
+                   F.col("stakeholder_posts").cast("double") / F.col("student_posts").cast("double"))
+    return totals.select("university", "course_abbreviation", "number_of_stakeholders", "stakeholder_posts",
+                         "student_posts", ratio.alias("staff_posts_per_student_post"))

@@ -98,7 +98,6 @@ features AS (
 
 COURSE_FEATURES = f"WITH {FEATURES_CTE} SELECT * FROM features"
 
-_FEATURE_LIST = ", ".join(c for c in DRIVER_NUMERIC if c != "performance_measure")
 DRIVER_CTE = f"""
 {ENGAGEMENT_CTE},
 {FEATURES_CTE},
@@ -124,3 +123,11 @@ DRIVER_FEATURE_TRENDLINES = f"WITH {DRIVER_CTE} " + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, count(*) AS n, {slope(c, 'performance_measure')} AS slope, "
     f"{intercept(c, 'performance_measure')} AS intercept, {r2(c, 'performance_measure')} AS r_squared FROM driver"
     for c in TRENDLINE_DRIVERS)
+
+STAFF_RESPONSE_RATIO = f"""
+WITH totals AS ({COURSE_FORUM_TOTALS})
+SELECT university, course_abbreviation, number_of_stakeholders, stakeholder_posts, student_posts,
+       CASE WHEN student_posts > 0 THEN CAST(stakeholder_posts AS DOUBLE) / student_posts END
+         AS staff_posts_per_student_post
+FROM totals
+"""

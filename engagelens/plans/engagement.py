@@ -188,3 +188,19 @@ def course_trend_fitted_marks(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = trendlines(rows, ["course_abbreviation"], "number_of_posts", "final_mark")
     return fitted_values(rows, lines, ["course_abbreviation"], "number_of_posts", "final_mark",
                          fitted="fitted_mark", residual="residual")
+
+
+def course_run_r_squared_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much a course's posts-to-mark r² varies between its runs.
+
+    Per course key: runs, runs with a defined r², and the smallest, largest and spread of the
+    per-run r² values (NULL when no run has one).
+    """
+    runs = presentation_r_squared(spark, base_dir)
+    return runs.groupBy("course_abbreviation").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count("r_squared").alias("runs_with_r_squared"),
+        F.min("r_squared").alias("min_r_squared"),
+        F.max("r_squared").alias("max_r_squared"),
+        (F.max("r_squared") - F.min("r_squared")).alias("spread"),
+    )

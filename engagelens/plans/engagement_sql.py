@@ -131,3 +131,11 @@ SELECT e.course_abbreviation, e.vle_user_id, e.activity_name, e.number_of_posts,
        e.final_mark - CASE WHEN l.slope IS NOT NULL THEN l.intercept + l.slope * e.number_of_posts END AS residual
 FROM engagement e LEFT JOIN lines l USING (course_abbreviation)
 """
+
+COURSE_RUN_R_SQUARED_SPREAD = f"""
+WITH runs AS ({PRESENTATION_R_SQUARED})
+SELECT course_abbreviation, count(*) AS runs, count(r_squared) AS runs_with_r_squared,
+       min(r_squared) AS min_r_squared, max(r_squared) AS max_r_squared,
+       max(r_squared) - min(r_squared) AS spread
+FROM runs GROUP BY course_abbreviation
+"""

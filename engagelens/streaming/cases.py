@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from ..plans.cases import COUNT_COLUMNS, running_balance
 from ..functions.dates import parse_day_month_year
 from ..sources.tables import schema_of
-from .upsert_log import append_epoch, fresh_work_dir, latest_rows, single_file_pattern
+from ..sources.session import fresh_work_dir
+from .upsert_log import append_epoch, latest_rows, single_file_pattern
 
 CURVE_COLUMNS = ["area", "day", "new_cases", "new_recoveries", "new_deaths", "total_cases", "total_recoveries",
                  "total_deaths", "total_closed_cases", "active_cases"]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions import forum
 from ..sources.tables import schema_of
-from .upsert_log import append_epoch, fresh_work_dir, latest_rows, single_file_pattern
+from ..sources.session import fresh_work_dir
+from .upsert_log import append_epoch, latest_rows, single_file_pattern
 
 KEYS = ["university", "course_id", "user_id"]
 

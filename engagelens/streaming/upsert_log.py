@@ -8,13 +8,9 @@ latest epoch. This gives exactly-once results on top of a plain Parquet folder.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.session import checkpoint_dir
 
 
 def append_epoch(df: DataFrame, path: str, epoch: int) -> None:
@@ -30,12 +26,6 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
         .drop("_last", "epoch")
 
 
-def fresh_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the session's shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
-
-
 def single_file_pattern(path: str) -> str:
     """A pattern matching exactly one stored file, for watching it with a file stream.
 

@@ -22,6 +22,7 @@ CASES = [
     (D.driver_r_squared, S.DRIVER_R_SQUARED),
     (D.driver_correlation_matrix, S.DRIVER_CORRELATION_MATRIX),
     (D.driver_feature_trendlines, S.DRIVER_FEATURE_TRENDLINES),
+    (D.staff_response_ratio, S.STAFF_RESPONSE_RATIO),
 ]
 
 
