@@ -3,8 +3,10 @@
 ``row_number().over(Window.orderBy(...))`` with no partition moves every row into a
 single partition. :func:`rank_rows` instead sorts with Spark's range-partitioned sort,
 numbers rows inside each sorted partition and adds the row count of all earlier
-partitions. The sorted result is checkpointed first, so the per-partition counts and the
-numbering see exactly the same partitioning even if an executor is lost.
+partitions. The sorted rows and their positions are written once as a table in the shared
+checkpoint folder, so the per-partition counts and the numbering read the same stored
+positions even if an executor is lost (a second evaluation of the sort could partition the
+rows differently).
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.session import checkpoint_dir
+from ..sources.session import fresh_work_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -24,13 +26,10 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Dat
 
     ``order`` should be a total order (end it with a unique key) for reproducible ranks.
     """
-    checkpoint_dir(df.sparkSession)
-    positioned = (
-        df.orderBy(*order)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
-    )
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "ranked")
+    df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id()).write.parquet(path)
+    positioned = spark.read.parquet(path).withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
     # One row per sorted partition: bounded by the partition count, not by the data.
     offsets = (
         positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
