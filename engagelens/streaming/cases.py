@@ -12,7 +12,9 @@ A late report, however late, updates its own day and every later day of its area
 watermark is used because no lateness bound is promised; the deduplication state therefore
 grows with the number of distinct report ids (keep it in a RocksDB state store on a
 cluster). The per-day sums and the curves are appended to upsert tables
-(:mod:`.upsert_log`), so a restart from the checkpoint neither loses nor double counts.
+(:mod:`.upsert_log`), so a restart from the checkpoint neither loses nor double counts;
+both tables are compacted every few batches, so a batch reads the latest sums of the areas it
+touched without scanning the stream's whole history.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from ..plans.cases import COUNT_COLUMNS, running_balance
 from ..functions.dates import parse_day_month_year
 from ..sources.tables import schema_of
 from ..sources.session import fresh_work_dir
-from .upsert_log import append_epoch, latest_rows, single_file_pattern
+from .upsert_log import SNAPSHOT_EVERY, append_epoch, compact_if_due, epoch_rows, latest_rows, single_file_pattern
 
 CURVE_COLUMNS = ["area", "day", "new_cases", "new_recoveries", "new_deaths", "total_cases", "total_recoveries",
                  "total_deaths", "total_closed_cases", "active_cases"]
@@ -44,22 +46,27 @@ def parsed_stream(spark: SparkSession, source: str, files_per_trigger: int | Non
     return raw.withColumn("day", parse_day_month_year("date")).withColumn("error", error)
 
 
-def _refresh_curves(daily_path: str, curves_path: str):
+def _refresh_curves(daily_path: str, curves_path: str, snapshot_every: int):
     def run(updates: DataFrame, epoch: int) -> None:
         spark = updates.sparkSession
+        schema = updates.schema
         append_epoch(updates, daily_path, epoch)
-        touched = updates.select("area").distinct()
-        days = latest_rows(spark, daily_path, ["area", "day"]).join(touched, "area", "left_semi")
+        # The areas are taken from what was just written, so the batch is computed only once.
+        touched = epoch_rows(spark, daily_path, epoch, schema).select("area").distinct()
+        days = latest_rows(spark, daily_path, ["area", "day"], schema).join(touched, "area", "left_semi")
         append_epoch(running_balance(days, ["area"]), curves_path, epoch)
+        compact_if_due(spark, daily_path, ["area", "day"], epoch, snapshot_every, schema)
+        compact_if_due(spark, curves_path, ["area"], epoch, snapshot_every)
 
     return run
 
 
 def start_case_curves_stream(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
-                             files_per_trigger: int | None = None):
+                             files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY):
     """Start both streaming queries over ``source`` (a folder of Parquet files or a pattern).
 
     ``out_dir`` holds the checkpoints and the result tables; reuse it to resume after a stop.
+    The result tables are compacted every ``snapshot_every`` batches.
     """
     parsed = parsed_stream(spark, source, files_per_trigger)
     quarantine = (
@@ -77,7 +84,7 @@ def start_case_curves_stream(spark: SparkSession, source: str, out_dir: str, ava
     totals = (
         sums.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "totals"))
-        .foreachBatch(_refresh_curves(os.path.join(out_dir, "daily"), os.path.join(out_dir, "curves")))
+        .foreachBatch(_refresh_curves(os.path.join(out_dir, "daily"), os.path.join(out_dir, "curves"), snapshot_every))
     )
     if available_now:
         quarantine, totals = quarantine.trigger(availableNow=True), totals.trigger(availableNow=True)

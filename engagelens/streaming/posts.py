@@ -2,7 +2,7 @@
 
 Student rows of forum activities are summed per platform university, course and user in
 the streaming state store (update mode); every micro-batch appends the changed totals to an
-upsert table (:mod:`.upsert_log`). Every row counts once, exact repeats included, exactly as
+upsert table (:mod:`.upsert_log`), compacted every few batches. Every row counts once, exact repeats included, exactly as
 the batch sum does; the checkpoint makes a restart resume without losing or re-adding rows.
 """
 
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from ..functions import forum
 from ..sources.tables import schema_of
 from ..sources.session import fresh_work_dir
-from .upsert_log import append_epoch, latest_rows, single_file_pattern
+from .upsert_log import SNAPSHOT_EVERY, append_epoch, compact_if_due, latest_rows, single_file_pattern
 
 KEYS = ["university", "course_id", "user_id"]
 
 
 def start_student_posts_stream(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
-                               files_per_trigger: int | None = None):
+                               files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY):
     reader = spark.readStream.schema(schema_of("activities"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -34,10 +34,15 @@ def start_student_posts_stream(spark: SparkSession, source: str, out_dir: str, a
         F.count(F.lit(1)).alias("activity_rows"),
     )
     table = os.path.join(out_dir, "totals")
+
+    def save(df: DataFrame, epoch: int) -> None:
+        append_epoch(df, table, epoch)
+        compact_if_due(df.sparkSession, table, KEYS, epoch, snapshot_every, df.schema)
+
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "totals"))
-        .foreachBatch(lambda df, epoch: append_epoch(df, table, epoch))
+        .foreachBatch(save)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

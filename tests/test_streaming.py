@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from engagelens.plans import cases as C
 from engagelens.streaming import cases as SC
 from engagelens.streaming import posts as SP
+from engagelens.streaming import upsert_log as U
 from engagelens.sources.tables import read_table
 
 from .conftest import _norm
@@ -42,8 +43,11 @@ def test_case_stream_survives_restart_and_matches_batch(spark, root):
     for i, path in enumerate(staged):
         os.rename(path, os.path.join(landing, f"batch-{i}"))
         if i in (1, 3):  # stop and restart twice, picking up what landed meanwhile
-            for q in SC.start_case_curves_stream(spark, os.path.join(landing, "*"), out, files_per_trigger=1):
+            for q in SC.start_case_curves_stream(spark, os.path.join(landing, "*"), out, files_per_trigger=1,
+                                                 snapshot_every=1):
                 q.awaitTermination()
+    assert U.last_snapshot(spark, os.path.join(out, "daily")) is not None
+    assert U.last_snapshot(spark, os.path.join(out, "curves")) is not None
     assert _rows(SC.current_curves(spark, out)) == _rows(C.area_case_curves(spark, base))
     bad = C.quarantined_reports(C.case_reports_parsed(spark, base)).select("report_id")
     assert _rows(SC.quarantined(spark, out).select("report_id")) == _rows(bad)
@@ -59,7 +63,9 @@ def test_posts_stream_matches_batch_sum(spark, root):
     out = os.path.join(work, "out")
     for i, path in enumerate(staged):
         os.rename(path, os.path.join(landing, f"batch-{i}"))
-        SP.start_student_posts_stream(spark, os.path.join(landing, "*"), out, files_per_trigger=1).awaitTermination()
+        SP.start_student_posts_stream(spark, os.path.join(landing, "*"), out, files_per_trigger=1,
+                                      snapshot_every=2).awaitTermination()
+    assert U.last_snapshot(spark, os.path.join(out, "totals")) == 2
     got = SP.current_totals(spark, out)
     students = acts.filter((F.col("user_role") == "student") & F.col("activity_type").isin("hsuforum", "forum"))
     expected = students.groupBy("university", "course_id", "user_id").agg(
@@ -67,3 +73,26 @@ def test_posts_stream_matches_batch_sum(spark, root):
         F.sum(F.coalesce("nr_of_likes", F.lit(0))).alias("likes"),
         F.count(F.lit(1)).alias("activity_rows"))
     assert _rows(got) == _rows(expected)
+
+
+def test_upsert_table_compacts_and_tolerates_reruns(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    schema = "k string, v long"
+
+    def batch(rows, epoch):
+        U.append_epoch(spark.createDataFrame(rows, schema), path, epoch)
+
+    batch([("a", 1), ("b", 1)], 0)
+    batch([("a", 2)], 1)
+    batch([("a", 2)], 1)  # the same batch run again after a failure
+    assert U.last_snapshot(spark, path) is None
+    U.compact_if_due(spark, path, ["k"], 1, every=1)
+    U.compact(spark, path, ["k"], 1)  # a re-run of the compaction appends the same rows
+    assert U.last_snapshot(spark, path) == 1
+    batch([("b", 5), ("c", 7)], 2)
+    assert _rows(U.epoch_rows(spark, path, 2)) == [("b", 5), ("c", 7)]
+    assert _rows(U.latest_rows(spark, path, ["k"])) == [("a", 2), ("b", 5), ("c", 7)]
+    # Only the newest snapshot and later epochs are read.
+    assert _rows(U._current(spark, path, None).select("epoch").distinct()) == [(1,), (2,)]
+    U.compact_if_due(spark, path, ["k"], 3, every=2)  # not due
+    assert U.last_snapshot(spark, path) == 1
