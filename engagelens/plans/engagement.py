@@ -19,6 +19,7 @@ from ..functions import forum
 from ..functions.stats import r_squared
 from ..functions.text import student_name
 from ..operators.cleaning import cap, fill_missing
+from ..operators.quantiles import quartile_means
 from ..operators.correlation import (
     cohort_r_squared as _cohorts,
     fitted_values,
@@ -204,3 +205,16 @@ def course_run_r_squared_spread(spark: SparkSession, base_dir: str) -> DataFrame
         F.max("r_squared").alias("max_r_squared"),
         (F.max("r_squared") - F.min("r_squared")).alias("spread"),
     )
+
+
+def course_posts_mark_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean final mark per quartile of class-wide posts within each course.
+
+    A robust companion to the per-course r²: it shows whether marks rise with posts without
+    assuming a straight line. Quartiles are exact and tied post counts share one quartile
+    (see :mod:`..operators.quantiles`); rows are those of the engagement extract.
+    """
+    out = quartile_means(engagement(Tables(spark, base_dir)), "course_abbreviation", "number_of_posts",
+                         "final_mark", quartile="posts_quartile")
+    return out.select("course_abbreviation", "posts_quartile", "n", F.col("min_number_of_posts").alias("min_posts"),
+                      F.col("max_number_of_posts").alias("max_posts"), "mean_final_mark")

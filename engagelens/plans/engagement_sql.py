@@ -139,3 +139,20 @@ SELECT course_abbreviation, count(*) AS runs, count(r_squared) AS runs_with_r_sq
        max(r_squared) - min(r_squared) AS spread
 FROM runs GROUP BY course_abbreviation
 """
+
+# Quartile of a posts value: the quarter of the course's rows (in posts order) holding its first row.
+COURSE_POSTS_MARK_QUARTILES = f"""
+WITH {ENGAGEMENT_CTE},
+per_value AS (
+  SELECT course_abbreviation, number_of_posts, count(*) AS n, sum(final_mark) AS s, count(final_mark) AS ny
+  FROM engagement GROUP BY course_abbreviation, number_of_posts
+),
+placed AS (
+  SELECT *, CAST(1 + (4 * (sum(n) OVER (PARTITION BY course_abbreviation ORDER BY number_of_posts) - n))
+                 // sum(n) OVER (PARTITION BY course_abbreviation) AS INTEGER) AS posts_quartile
+  FROM per_value
+)
+SELECT course_abbreviation, posts_quartile, CAST(sum(n) AS BIGINT) AS n, min(number_of_posts) AS min_posts,
+       max(number_of_posts) AS max_posts, sum(s) / sum(ny) AS mean_final_mark
+FROM placed GROUP BY course_abbreviation, posts_quartile
+"""

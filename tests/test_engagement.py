@@ -26,6 +26,7 @@ CASES = [
     (E.slice_posts_trendlines, S.SLICE_POSTS_TRENDLINES),
     (E.course_trend_fitted_marks, S.COURSE_TREND_FITTED_MARKS),
     (E.course_run_r_squared_spread, S.COURSE_RUN_R_SQUARED_SPREAD),
+    (E.course_posts_mark_quartiles, S.COURSE_POSTS_MARK_QUARTILES),
 ]
 
 
