@@ -46,6 +46,20 @@ def r_squared(x: Column | str, y: Column | str) -> Column:
     return F.when(r.isNotNull(), F.least(F.lit(1.0), r * r))
 
 
+ORDER_DIGITS = 12  # decimal places of r² that count when results are ordered by it
+
+
+def order_key(c: Column | str) -> Column:
+    """A correlation rounded for ordering: values equal up to rounding noise tie.
+
+    Mathematically equal r² values (often exactly 1) can come out of a distributed sum a few
+    units in the last place apart, in an order that depends on how partitions were merged.
+    Ordering by the rounded value makes such values ties, broken by the next key, on every
+    run; the reported value itself is not rounded.
+    """
+    return F.round(_c(c), ORDER_DIGITS)
+
+
 def ols_slope(x: Column | str, y: Column | str) -> Column:
     """Slope of the least-squares line y = a + b·x; NULL with under two pairs or constant x.
 

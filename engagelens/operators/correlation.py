@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.stats import ols_intercept, ols_slope, pearson_r, r_squared
+from ..functions.stats import ols_intercept, ols_slope, order_key, pearson_r, r_squared
 from .ranking import rank_rows
 
 
@@ -24,9 +24,12 @@ def grouped_r_squared(df: DataFrame, keys: Sequence[str], x: str, y: str) -> Dat
 
 
 def ranked_r_squared(df: DataFrame, key: str, x: str, y: str) -> DataFrame:
-    """:func:`grouped_r_squared` on one key, ranked by r² descending (NULL last), ties by key."""
+    """:func:`grouped_r_squared` on one key, ranked by r² descending (NULL last), ties by key.
+
+    r² values equal up to rounding noise are ties (:func:`..functions.stats.order_key`).
+    """
     grouped = grouped_r_squared(df, [key], x, y)
-    ranked = rank_rows(grouped, [F.col("r_squared").desc_nulls_last(), F.col(key).asc_nulls_last()])
+    ranked = rank_rows(grouped, [order_key("r_squared").desc_nulls_last(), F.col(key).asc_nulls_last()])
     return ranked.select(key, "n", "r_squared", "rank")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .sqlkit import cat, intercept, r2, rank_over, slope
+from .sqlkit import cat, intercept, order_r2, r2, rank_over, slope
 
 CLASS_WIDE_FILTER = (
     "user_role = 'student' AND (contains(lower(activity_name), 'class-wide') "
@@ -66,7 +66,7 @@ def ranked_r_squared_sql(key: str) -> str:
 WITH {ENGAGEMENT_CTE},
 g AS (SELECT {key}, count(*) AS n, {r2('number_of_posts', 'final_mark')} AS r_squared
       FROM engagement GROUP BY {key})
-SELECT {key}, n, r_squared, {rank_over(f'r_squared DESC NULLS LAST, {key} ASC')} AS rank FROM g
+SELECT {key}, n, r_squared, {rank_over(f'{order_r2()} DESC NULLS LAST, {key} ASC')} AS rank FROM g
 """
 
 

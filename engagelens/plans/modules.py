@@ -19,7 +19,7 @@ from ..functions import forum
 from ..functions.stats import mean_half_up, r_squared
 from ..functions.text import contains_any, course_key_of_presentation, label, student_name
 from ..operators.cleaning import cap
-from ..operators.correlation import ranked_r_squared
+from ..operators.correlation import ranked_r_squared, trendlines
 from ..sources.tables import Tables
 
 GRADE_KEYS = ["user_id", "course_id", "course_module_id"]
@@ -38,15 +38,20 @@ def graded_forum_rows(t: Tables, rule: str) -> DataFrame:
     )
 
 
-def _per_student_r_squared(rows: DataFrame, keys: list[str], label_col: str) -> DataFrame:
-    """Posts summed per student group, zero-filled, grade capped; r² of grade and posts per label."""
-    per_student = (
+def _per_student(rows: DataFrame, keys: list[str], label_col: str) -> DataFrame:
+    """Posts summed per student group and grade, zero-filled, grade capped; NULL labels left out."""
+    return (
         rows.groupBy(*keys, "module_grade")
         .agg(F.sum("all_posts").alias("posts"))
         .filter(F.col(label_col).isNotNull())
         .withColumn("posts", F.coalesce("posts", F.lit(0)))
         .withColumn("module_grade", cap("module_grade"))
     )
+
+
+def _per_student_r_squared(rows: DataFrame, keys: list[str], label_col: str) -> DataFrame:
+    """r² of grade and posts per label over :func:`_per_student` rows."""
+    per_student = _per_student(rows, keys, label_col)
     return per_student.groupBy(label_col).agg(r_squared("module_grade", "posts").alias("r_squared"))
 
 
@@ -82,23 +87,32 @@ def presentation_module_frame(t: Tables) -> DataFrame:
         "presentation_module", "number_of_posts", "average_grade", "r_squared")
 
 
-def course_module_frame(t: Tables) -> DataFrame:
-    """Posts, mean grade and r² per course module across runs under the broad rule.
+COURSE_MODULE_KEYS = ["course_key", "module_nr_from_name", "module_name"]
+COURSE_MODULE_STUDENT = [*COURSE_MODULE_KEYS, "course_module", "student_name"]
 
-    Students are told apart by name and grade only, so namesakes with equal grades merge.
-    """
-    rows = (
+
+def course_module_rows(t: Tables) -> DataFrame:
+    """Graded broad-rule forum rows labelled with their course key and ``course_module``."""
+    return (
         graded_forum_rows(t, "broad")
         .withColumn("course_key", course_key_of_presentation("course_name"))
         .withColumn("course_module", label("course_key", "module_name"))
     )
-    base_keys = ["course_key", "module_nr_from_name", "module_name"]
+
+
+def course_module_frame(t: Tables) -> DataFrame:
+    """Posts, mean grade and r² per course module across runs under the broad rule.
+
+    Students are told apart by name and grade only, so namesakes with equal grades merge.
+    """
+    rows = course_module_rows(t)
+    base_keys = COURSE_MODULE_KEYS
     base = (
         rows.groupBy(*base_keys, "course_module")
         .agg(F.sum("all_posts").alias("number_of_posts"), mean_half_up("module_grade").alias("average_grade"))
         .filter(F.col("course_module").isNotNull())
     )
-    scores = _per_student_r_squared(rows, [*base_keys, "course_module", "student_name"], "course_module")
+    scores = _per_student_r_squared(rows, COURSE_MODULE_STUDENT, "course_module")
     return base.join(scores, "course_module", "inner").select(
         "course_module", "number_of_posts", "average_grade", "r_squared")
 
@@ -161,3 +175,14 @@ def module_grade_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         .filter(F.col("grade_rows") > 1)
     )
+
+
+def module_grade_trendlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares line of module grade on forum posts per course module, across runs.
+
+    The rows are the per-student points behind the course-module report's r² (broad rule,
+    posts summed per student and grade, grade capped at 100), so the line and that r² agree.
+    Per course module: n points, slope, intercept and r².
+    """
+    points = _per_student(course_module_rows(Tables(spark, base_dir)), COURSE_MODULE_STUDENT, "course_module")
+    return trendlines(points, ["course_module"], "posts", "module_grade")

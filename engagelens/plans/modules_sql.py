@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .sqlkit import cat, course_key_of, mean_half_up, r2, rank_over
+from .sqlkit import cat, course_key_of, intercept, mean_half_up, order_r2, r2, rank_over, slope
 
 _EXCLUDED = " ".join(
     f"AND NOT contains(lower(activity_name), '{w}')"
@@ -43,7 +43,7 @@ per_student AS (
 ),
 g AS (SELECT course_module, {r2('module_grade', 'posts')} AS r_squared
       FROM per_student WHERE course_module IS NOT NULL GROUP BY course_module)
-SELECT course_module, r_squared, {rank_over('r_squared DESC NULLS LAST, course_module ASC')} AS rank FROM g
+SELECT course_module, r_squared, {rank_over(f'{order_r2()} DESC NULLS LAST, course_module ASC')} AS rank FROM g
 """
 
 PRESENTATION_MODULE_REPORT = f"""
@@ -94,3 +94,17 @@ SELECT user_id, course_id, course_module_id, count(*) AS grade_rows,
        max(module_grade) AS max_grade
 FROM module_grades GROUP BY user_id, course_id, course_module_id HAVING count(*) > 1
 """
+
+MODULE_GRADE_TRENDLINES = f"""
+WITH {_graded(BROAD)},
+per_student AS (
+  SELECT ({_KEY}) || ' ' || module_name AS course_module,
+         coalesce(sum(all_posts), 0) AS posts,
+         CASE WHEN module_grade > 100 THEN 100.0 ELSE module_grade END AS module_grade
+  FROM rows
+  GROUP BY {_KEY}, module_name, module_nr_from_name, student_name, rows.module_grade
+)
+SELECT course_module, count(*) AS n, {slope('posts', 'module_grade')} AS slope,
+       {intercept('posts', 'module_grade')} AS intercept, {r2('posts', 'module_grade')} AS r_squared
+FROM per_student WHERE course_module IS NOT NULL GROUP BY course_module
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .sqlkit import cat, intercept, r2, rank_over, slope
+from .sqlkit import cat, intercept, order_r2, r2, rank_over, slope
 
 SURVEY_MARKS_CTE = f"""
 survey_marks AS (
@@ -23,7 +23,7 @@ NPS_RANKED_CTE = f"""
 g AS (SELECT course_abbreviation, count(*) AS n, {r2('npsscore', 'final_mark')} AS r_squared
       FROM survey_marks GROUP BY course_abbreviation),
 ranked AS (SELECT course_abbreviation, n, r_squared,
-                  {rank_over('r_squared DESC NULLS LAST, course_abbreviation ASC')} AS rank FROM g)"""
+                  {rank_over(f'{order_r2()} DESC NULLS LAST, course_abbreviation ASC')} AS rank FROM g)"""
 
 NPS_COURSE_R_SQUARED = f"WITH {NPS_RANKED_CTE} SELECT * FROM ranked"
 

@@ -60,5 +60,10 @@ def mean_half_up(c: str, digits: int = 2) -> str:
             f"((2 * abs(sum({units})) + {d}) // (2 * {d})) AS DOUBLE) / {float(10 ** digits)} END")
 
 
+def order_r2(c: str = "r_squared") -> str:
+    """r² rounded for ordering, so values equal up to rounding noise tie (12 decimal places)."""
+    return f"round({c}, 12)"
+
+
 def rank_over(order: str) -> str:
     return f"CAST(row_number() OVER (ORDER BY {order}) AS INTEGER)"

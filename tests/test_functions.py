@@ -140,3 +140,14 @@ def test_mean_half_up_is_exact(spark):
     neg = spark.createDataFrame([(-1.0,), (-1.01,)], "v double")
     assert neg.agg(mean_half_up("v")).first()[0] == -1.01
     assert spark.createDataFrame([(None,)], "v double").agg(mean_half_up("v")).first()[0] is None
+
+
+def test_equal_r_squared_values_tie_and_rank_by_key(spark):
+    # Made-up groups that all lie exactly on a line, so every r² is 1 up to rounding noise.
+    rows = []
+    for g, (a, b) in zip("edcba", [(0.1, 0.3), (0.7, 1.9), (3.3, -0.2), (0.01, 5.5), (1.1, 0.0)]):
+        rows += [(g, float(x), a * x + b) for x in (0.3, 1.7, 2.9, 4.1, 5.3, 6.7, 7.1, 9.9, 11.3, 13.7)]
+    df = spark.createDataFrame(rows, "g string, x double, y double").repartition(7)
+    got = ranked_r_squared(df, "g", "x", "y").orderBy("rank").collect()
+    assert [r["g"] for r in got] == ["a", "b", "c", "d", "e"]
+    assert all(abs(r["r_squared"] - 1.0) < 1e-12 for r in got)

@@ -26,6 +26,7 @@ CASES = [
     (M.presentation_module_report, MS.PRESENTATION_MODULE_REPORT),
     (M.course_module_report, MS.COURSE_MODULE_REPORT),
     (M.module_grade_conflicts, MS.MODULE_GRADE_CONFLICTS),
+    (M.module_grade_trendlines, MS.MODULE_GRADE_TRENDLINES),
 ]
 
 
