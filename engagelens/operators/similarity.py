@@ -10,6 +10,10 @@ one group, so no task ever holds more than two blocks, and numpy multiplies the
 and keeps only each query's k best candidates from that block. The B·k candidates per
 query are then reduced to the final k with a window partitioned by query. Total work stays
 quadratic, as exact all-pairs search is, but memory per task is bounded.
+
+Similarities are ordered by their value rounded to 12 decimal places, then by id: repeated
+vectors have equal similarities that block-wise products can return a unit in the last
+place apart, and rounding makes them ties broken by id on every run and block layout.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.stats import ORDER_DIGITS, order_key
 from .embeddings import unit_rows
 
 
@@ -38,10 +43,10 @@ def nearest_to(vectors: DataFrame, id_col: str, vec: str, query_id, k: int = 10)
     )
     others = (
         scored.filter(F.col(id_col) != F.lit(query_id))
-        .orderBy(F.col("similarity").desc(), F.col(id_col)).limit(k)
+        .orderBy(order_key("similarity").desc(), F.col(id_col)).limit(k)
     )
     ranked = others.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("similarity").desc(), F.col(id_col))))  # at most k rows
+        Window.orderBy(order_key("similarity").desc(), F.col(id_col))))  # at most k rows
     itself = scored.filter(F.col(id_col) == F.lit(query_id)).select(
         F.lit(0).alias("rank"), F.col(id_col), F.lit(1.0).alias("similarity"))
     return itself.unionByName(ranked.select(F.col("rank").cast("int"), id_col, "similarity"))
@@ -60,15 +65,16 @@ def _block_top_k(k: int):
         sims[qid[:, None] == cid[None, :]] = -np.inf
         out_q, out_c, out_s, out_l = [], [], [], []
         take = min(k, len(cid))
+        keys = np.round(sims, ORDER_DIGITS)
         for i in range(len(qid)):
-            row = sims[i]
+            row, key = sims[i], keys[i]
             if take < len(cid):
-                thr = np.partition(row, len(cid) - take)[len(cid) - take]
-                cand = np.nonzero(row >= thr)[0]
+                thr = np.partition(key, len(cid) - take)[len(cid) - take]
+                cand = np.nonzero(key >= thr)[0]
             else:
                 cand = np.arange(len(cid))
             cand = cand[np.isfinite(row[cand])]
-            order = cand[np.lexsort((cid[cand], -row[cand]))][:take]
+            order = cand[np.lexsort((cid[cand], -key[cand]))][:take]
             out_q.append(np.full(len(order), qid[i]))
             out_c.append(cid[order])
             out_s.append(row[order])
@@ -108,7 +114,7 @@ def all_nearest(vectors: DataFrame, id_col: str, vec: str, label_col: str, k: in
         .cogroup(cands.groupBy("dim", "qb", "cb"))
         .applyInPandas(_block_top_k(k), schema)
     )
-    best = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("neighbour_id"))
+    best = Window.partitionBy("query_id").orderBy(order_key("similarity").desc(), F.col("neighbour_id"))
     neighbours = (
         partial.withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= k)

@@ -140,3 +140,23 @@ def test_projection_helper_centres(spark):
     df = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(30)], "id long, v array<double>")
     out = project_2d(df, "v").toPandas()
     assert abs(out["x"].mean()) < 1e-9 and abs(out["y"].mean()) < 1e-9
+
+
+def test_all_nearest_breaks_ties_of_repeated_vectors_by_id(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(12, 5))
+    # Copies and positive multiples of the same vectors: many exactly equal similarities.
+    data = np.vstack([base, base, base * 3.0, base[:4] * 0.5])
+    rows = [(int(i), data[i].tolist(), int(i % 4)) for i in range(len(data))]
+    df = spark.createDataFrame(rows, "id long, v array<double>, label int")
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    sims = unit @ unit.T
+    ids = np.arange(len(data))
+    for block_size in (1000, 9, 4):
+        got = {}
+        for r in all_nearest(df, "id", "v", "label", k=6, block_size=block_size).collect():
+            got.setdefault(r.query_id, []).append((r.rank, r.neighbour_id))
+        for q in ids:
+            others = ids[ids != q]
+            order = others[np.lexsort((others, -np.round(sims[q, others], 12)))][:6]
+            assert [n for _, n in sorted(got[q])] == [q, *order.tolist()], (block_size, q)
