@@ -63,8 +63,10 @@ def last_snapshot(spark: SparkSession, path: str) -> int | None:
     _, _, done = _parts(path)
     try:
         return spark.read.parquet(done).agg(F.max("epoch")).first()[0]
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _current(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
