@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import column, slices, table, utf8
+from .common import SLICE_BYTES, column, saved, slices, table, utf8
 from .words import mix
 
 LENGTH = 50  # bytes that have to repeat
@@ -63,40 +63,50 @@ def _filed(data: np.ndarray, ends: np.ndarray, length: int):
 def _grams(batches: Iterator[pa.RecordBatch], shards: int, length: int) -> Iterator[pa.RecordBatch]:
     """For every shard of buckets, which of them each document of a slice uses."""
     for batch in batches:
-        for part in slices(batch, 1):
-            bucket, text, _, _ = _filed(*utf8(part.column(1)), length)
-            short = np.unique((bucket >> np.uint64(32)) << np.uint64(32) | text.astype(np.uint64))
-            gram, owner = (short >> np.uint64(32)).astype(np.uint32), (short & np.uint64(0xFFFFFFFF)).astype(np.int32)
+        for part in slices(batch, 2, 4 * SLICE_BYTES):
+            used = []
+            for few in slices(part, 2):
+                bucket, text, _, _ = _filed(*utf8(few.column(2)), length)
+                used.append((bucket >> np.uint64(32), text.astype(np.uint64), few.num_rows))
+            before = np.cumsum([0, *(n for _, _, n in used)])
+            gram = np.concatenate([g for g, _, _ in used])
+            text = np.concatenate([t + np.uint64(n) for (_, t, _), n in zip(used, before)])
+            both = np.unique(text << np.uint64(32) | gram)
+            gram, text = both.astype(np.uint32), (both >> np.uint64(32)).astype(np.int64)
             shard = gram % np.uint32(shards)
-            docs = part.column(0).to_numpy()
+            keys, hashes = (part.column(k).to_numpy() for k in (0, 1))
             for s in range(shards):
                 own = np.flatnonzero(shard == s)
                 if len(own):
-                    used, place = np.unique(owner[own], return_inverse=True)
+                    docs, count = np.unique(text[own], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([s], pa.int32()), pa.array([docs[used]], pa.list_(pa.int64())),
-                         pa.array([place.astype(np.int32).tobytes()], pa.binary()), pa.array([gram[own].tobytes()], pa.binary())],
-                        names=["shard", "docs", "owner", "gram"],
+                        [pa.array([s], pa.int32()), pa.array([keys[docs]], pa.list_(pa.int64())),
+                         pa.array([hashes[docs]], pa.list_(pa.int64())), pa.array([count.astype(np.int32)], pa.list_(pa.int32())),
+                         pa.array([gram[own].tobytes()], pa.binary())],
+                        names=["shard", "keys", "hashes", "counts", "gram"],
                     )
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The buckets that several documents use, for each of these documents."""
-    grams, docs = {}, {}
+    """The buckets that several different texts use, for each of these."""
+    found: dict[int, list[tuple]] = {}
     for batch in batches:
         for row in range(batch.num_rows):
-            shard = batch.column(0)[row].as_py()
-            names = batch.column(1)[row].values.to_numpy()
-            docs.setdefault(shard, []).append(names[np.frombuffer(batch.column(2)[row].as_buffer(), np.int32)])
-            grams.setdefault(shard, []).append(np.frombuffer(batch.column(3)[row].as_buffer(), np.uint32).copy())
-    for shard in list(grams):
-        gram, doc = np.concatenate(grams.pop(shard)), np.concatenate(docs.pop(shard))
-        order = np.lexsort((doc, gram))
-        gram, doc = gram[order], doc[order]
-        starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
-        several = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
-        kept = np.repeat(several, np.diff(np.append(starts, len(gram))))
-        yield pa.RecordBatch.from_arrays([pa.array(doc[kept]), pa.array(gram[kept].view(np.int32))], names=["doc_id", "gram"])
+            keys, hashes, counts = (batch.column(k)[row].values.to_numpy() for k in (1, 2, 3))
+            gram = np.frombuffer(batch.column(4)[row].as_buffer(), np.uint32).copy()
+            found.setdefault(batch.column(0)[row].as_py(), []).append((gram, keys.copy(), hashes.copy(), counts.copy()))
+    for shard in list(found):
+        gram, keys, hashes, counts = (np.concatenate(v) for v in zip(*found.pop(shard)))
+        row = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
+        order = np.argsort(gram, kind="stable")
+        ordered, text = gram[order], hashes[row[order]]
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        several = np.minimum.reduceat(text, starts) < np.maximum.reduceat(text, starts)
+        kept = np.sort(order[np.repeat(several, np.diff(np.append(starts, len(gram))))])
+        docs, first = np.unique(row[kept], return_index=True)
+        offsets = pa.array(np.append(first, len(kept)).astype(np.int32))
+        lists = pa.ListArray.from_arrays(offsets, pa.array(gram[kept].view(np.int32)))
+        yield pa.RecordBatch.from_arrays([pa.array(keys[docs]), lists], names=["_key", "grams"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -124,7 +134,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 [pa.array(bucket[at].view(np.int64)), part.column(0).take(rows), part.column(1).take(rows),
                  pa.array((first[at] - ends[text[at]]).astype(np.int32)),
                  pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(held)])],
-                names=["bucket", "doc_id", "text_hash", "start", "piece"],
+                names=["bucket", "id", "_key", "start", "piece"],
             )
 
 
@@ -169,9 +179,9 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             shift = part.column(3).to_numpy()[own] - ends[own]
             rows = pa.array(own)
             yield pa.RecordBatch.from_arrays(
-                [part.column(1).take(rows), part.column(2).take(rows), pa.array((at[hit[first]] + shift).astype(np.int32)),
+                [part.column(2).take(rows), pa.array((at[hit[first]] + shift).astype(np.int32)),
                  pa.array((at[hit[last]] + length + shift).astype(np.int32))],
-                names=["doc_id", "text_hash", "first", "last"],
+                names=["_key", "first", "last"],
             )
 
 
@@ -185,34 +195,34 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     if not 32 <= length <= 64:
         raise ValueError("length must be from 32 to 64")
-    rows = docs.withColumns({"_id": column(doc_id).cast("long"), "_hash": F.xxhash64(column(text))})
-    keyed = rows.filter("_id is not null").select(F.col("_id").alias("doc_id"), F.col("_hash").alias("text_hash"), column(text).alias("text"))
-    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    kept = [c for c in docs.columns if c.lower() != "removed"]
+    rows = docs.select(F.xxhash64(column(doc_id), column(text)).alias("_key"), *[column(c) for c in kept])
+    named = rows.filter(column(doc_id).isNotNull())
+    size = named.agg(F.sum(F.octet_length(column(text)))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
-    grams = keyed.select("doc_id", "text").mapInArrow(
-        lambda b: _grams(b, shards, length), "shard INT, docs ARRAY<BIGINT>, owner BINARY, gram BINARY"
+    grams = named.select("_key", F.xxhash64(column(text)).alias("hash"), column(text)).mapInArrow(
+        lambda b: _grams(b, shards, length),
+        "shard INT, keys ARRAY<BIGINT>, hashes ARRAY<BIGINT>, counts ARRAY<INT>, gram BINARY",
     )
-    shared = grams.repartition(shards, "shard").mapInArrow(_shared, "doc_id BIGINT, gram INT")
+    shared = grams.repartition(shards, "shard").mapInArrow(_shared, "_key BIGINT, grams ARRAY<INT>")
     # A whole text that also is an earlier document's needs no search: all of it goes.
-    whole = [F.sha2(F.col("text").cast("binary"), 256).alias("whole")]
-    texts = keyed.filter(F.octet_length("text") >= length).select("doc_id", "text_hash", *whole)
-    first = texts.groupBy("whole").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
-    copies = texts.join(first, "whole").filter("doc_id > first_id").select("doc_id", "text_hash").distinct()
-    buckets = shared.groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
-    searched = keyed.join(buckets, "doc_id").join(copies, ["doc_id", "text_hash"], "left_anti")
-    pieces = searched.select("doc_id", "text_hash", "text", "grams").mapInArrow(
-        lambda b: _pieces(b, length), "bucket BIGINT, doc_id BIGINT, text_hash BIGINT, start INT, piece BINARY"
+    texts = named.filter(F.octet_length(column(text)) >= length).select(
+        "_key", column(doc_id).cast("long").alias("id"), F.sha2(column(text).cast("binary"), 256).alias("whole")
+    )
+    first = texts.groupBy("whole").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
+    copies = saved(texts.join(first, "whole").filter("id > first_id").select("_key").distinct(), "copies")
+    buckets = shared.groupBy("_key").agg(F.flatten(F.collect_list("grams")).alias("grams")).join(copies, "_key", "left_anti")
+    # Both joins with the texts deal them out alike, so Spark moves the texts only once.
+    searched = rows.join(buckets, "_key").select(column(doc_id).cast("long").alias("id"), "_key", column(text), "grams")
+    pieces = searched.mapInArrow(
+        lambda b: _pieces(b, length), "bucket BIGINT, id BIGINT, _key BIGINT, start INT, piece BINARY"
     )
-    spans = pieces.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(
-        lambda b: _repeated(b, length), "doc_id BIGINT, text_hash BIGINT, first INT, last INT"
+    spans = pieces.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(
+        lambda b: _repeated(b, length), "_key BIGINT, first INT, last INT"
     )
-    found = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("removed"))
+    found = spans.groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("removed"))
     everything = F.array(F.struct(F.lit(0).alias("first"), F.lit(2**31 - 1).alias("last")))
-    found = found.unionByName(copies.withColumn("removed", everything))
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "removed")
-    kept = [c for c in docs.columns if c.lower() != "removed"]
-    joined = rows.select("_id", "_hash", *[column(c) for c in kept]).join(found, ["_id", "_hash"], "left")
-    return joined.drop("_id", "_hash")
+    return rows.join(found.unionByName(copies.withColumn("removed", everything)), "_key", "left").drop("_key")
 
 
 def remove_spans(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
