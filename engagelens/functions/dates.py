@@ -57,7 +57,7 @@ def parse_day_month_year(text: Column | str) -> Column:
     NULL when the text does not have that shape or names no real date.
     """
     t = _c(text)
-    pattern = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2})$"
+    pattern = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2})\z"
     ok = t.rlike(pattern)
     day = F.when(ok, F.regexp_extract(t, pattern, 1).cast("int"))
     month = F.when(ok, F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
@@ -74,7 +74,7 @@ def strict_int(text: Column | str, min_digits: int = 1, max_digits: int | None =
     """
     t = _c(text)
     upper = "" if max_digits is None else str(max_digits)
-    shape = t.rlike(f"^[0-9]{{{min_digits},{upper}}}$")
+    shape = t.rlike(rf"^[0-9]{{{min_digits},{upper}}}\z")
     return F.when(shape, F.regexp_replace(t, "^0+(?=[0-9])", "").try_cast("int"))
 
 

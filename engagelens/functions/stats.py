@@ -79,17 +79,21 @@ def ols_intercept(x: Column | str, y: Column | str) -> Column:
     return F.when(defined, F.when(_varies(ym), F.avg(ym) - slope * F.avg(xm)).otherwise(F.min(ym)))
 
 
-def mean_half_up(c: Column | str, digits: int = 2) -> Column:
+def mean_half_up(c: Column | str, digits: int = 2, weight: Column | str | None = None) -> Column:
     """Mean of the non-NULL values, computed exactly in decimal and rounded half away from zero.
 
     Values are cast to decimal with ten places and summed as exact integers I (units of 1e-10);
     ``sign(I)·((2|I| + D) div 2D)`` with ``D = n·10^(10-digits)`` then rounds the mean without
     an inexact intermediate step, so a mean of exactly 1.005 gives 1.01. NULL when no values.
+    ``weight`` is how many times each value counts.
     """
     scaled = (_c(c).cast("decimal(24,10)") * F.lit(10 ** 10).cast("decimal(11,0)")).cast("decimal(36,0)")
-    total = F.sum(scaled)
-    n = F.count(scaled)
-    denom = (n * F.lit(10 ** (10 - digits))).cast("decimal(38,0)")
+    if weight is None:
+        total, n = F.sum(scaled), F.count(scaled)
+    else:
+        total = F.sum((scaled.cast("decimal(25,0)") * _c(weight).cast("decimal(12,0)")).cast("decimal(38,0)"))
+        n = F.sum(F.when(scaled.isNotNull(), _c(weight)))
+    denom = (n.cast("decimal(20,0)") * F.lit(10 ** (10 - digits)).cast("decimal(11,0)")).cast("decimal(38,0)")
     quotient = _integral_divide(F.lit(2) * F.abs(total) + denom, F.lit(2) * denom)
     rounded = F.signum(total) * quotient
     return F.when(n > 0, rounded.cast("double") / F.lit(float(10 ** digits)))

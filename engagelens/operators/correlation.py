@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import ols_intercept, ols_slope, order_key, pearson_r, r_squared
 from .ranking import rank_rows
+from .spread import join_spread
 
 
 def grouped_r_squared(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
@@ -88,7 +89,8 @@ def slice_trendlines(df: DataFrame, slices: Mapping[str, Column], x: str, y: str
 def fitted_values(df: DataFrame, lines: DataFrame, keys: Sequence[str], x: str, y: str,
                   fitted: str = "fitted", residual: str = "residual") -> DataFrame:
     """Join each row to its group's line and add the fitted value and the residual."""
-    out = df.join(lines.select(*keys, "slope", "intercept"), list(keys), "left")
+    lines = lines.select(*keys, "slope", "intercept")
+    out = join_spread(df, lines, list(keys), F.struct(*df.columns), "left")
     fit = F.when(F.col("slope").isNotNull(), F.col("intercept") + F.col("slope") * F.col(x))
     return out.withColumn(fitted, fit).withColumn(residual, F.col(y) - F.col(fitted)).drop("slope", "intercept")
 

@@ -8,16 +8,14 @@ projects them on the first two principal components with Spark ML's distributed
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import PCA, StandardScaler, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tokens per training partition; below this the model trains in one partition, which makes
-# a seeded run repeat exactly.
-TOKENS_PER_PARTITION = 1_000_000
+# Tasks that train side by side, the same for every corpus size. One makes a seeded run repeat exactly;
+# more are faster on a large corpus, but the order in which their partial models are added then varies.
+PARTITIONS = 1
 
 
 def item_sequences(df: DataFrame, entity: str, token: str, out: str = "items") -> DataFrame:
@@ -29,38 +27,42 @@ def fit_item_vectors(
     sequences: DataFrame,
     entity: str,
     items: str,
-    total_tokens: int,
     size: int = 100,
     window: int = 2,
     min_count: int = 10,
     epochs: int = 5,
     seed: int = 23,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Train skip-gram vectors; returns ``(word, vector ARRAY<DOUBLE>)`` for tokens seen ``min_count``+ times.
 
-    Small corpora train in one partition on input ordered by ``entity``, so a fixed seed
-    repeats the vectors. Larger corpora train in ``ceil(total_tokens / TOKENS_PER_PARTITION)``
-    partitions, which scales but lets results vary with the partitioning.
+    The corpus is dealt by ``entity`` to ``partitions`` training tasks and sorted within them. Sequences
+    of any length are used whole. Without a token that is frequent enough the result is empty.
     """
-    parts = max(1, math.ceil(total_tokens / TOKENS_PER_PARTITION))
-    if parts == 1:
-        corpus = sequences.select(entity, items).orderBy(entity).coalesce(1)
-    else:
-        corpus = sequences.select(entity, items).repartition(parts)
+    words = sequences.select(F.explode(items).alias("word")).groupBy("word").count()
+    if words.filter(F.col("count") >= min_count).isEmpty():
+        return sequences.sparkSession.createDataFrame([], "word STRING, vector ARRAY<DOUBLE>")
+    longest = sequences.agg(F.max(F.size(items))).first()[0]
+    corpus = sequences.select(entity, items).repartition(partitions, entity).sortWithinPartitions(entity)
     model = Word2Vec(
         vectorSize=size, windowSize=window, minCount=min_count, maxIter=epochs, seed=seed,
-        numPartitions=parts, inputCol=items, outputCol="_unused",
+        numPartitions=partitions, maxSentenceLength=longest, inputCol=items, outputCol="_unused",
     ).fit(corpus)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+def complete(vec: str) -> Column:
+    """Whether a vector is there and every component is a finite number."""
+    finite = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(finite, F.lit(False))
+
+
 def unit_rows(df: DataFrame, vec: str, out: str = "unit") -> DataFrame:
     """Keep rows whose vector is complete with a non-zero norm; add the unit vector and its size."""
     v = F.col(vec)
     norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    ok = v.isNotNull() & F.forall(v, lambda x: x.isNotNull())
     return (
-        df.filter(ok)
+        df.filter(complete(vec))
         .withColumn("_norm", norm)
         .filter(F.col("_norm") > 0)
         .withColumn(out, F.transform(v, lambda x: x.cast("double") / F.col("_norm")))
@@ -71,10 +73,9 @@ def unit_rows(df: DataFrame, vec: str, out: str = "unit") -> DataFrame:
 
 def most_common_dimension(df: DataFrame, vec: str) -> int | None:
     """The most frequent array length among complete vectors (ties: the smaller length)."""
-    v = F.col(vec)
     row = (
-        df.filter(v.isNotNull() & F.forall(v, lambda x: x.isNotNull()))
-        .groupBy(F.size(v).alias("d")).count()
+        df.filter(complete(vec))
+        .groupBy(F.size(vec).alias("d")).count()
         .orderBy(F.col("count").desc(), F.col("d")).first()
     )
     return None if row is None else int(row["d"])
@@ -85,8 +86,11 @@ def project_2d(df: DataFrame, vec: str, x: str = "x", y: str = "y") -> DataFrame
 
     Vectors must be complete and of one dimension. Each component is signed so that its
     entry of largest absolute value is positive, which makes the map reproducible. Unlike
-    t-SNE, PCA keeps global distances and may separate local clusters less sharply.
+    t-SNE, PCA keeps global distances and may separate local clusters less sharply. An empty
+    table stays empty.
     """
+    if df.isEmpty():
+        return df.withColumns({x: F.lit(None).cast("double"), y: F.lit(None).cast("double")})
     vectors = df.withColumn("_v", array_to_vector(F.col(vec).cast("array<double>")))
     centred = StandardScaler(withMean=True, withStd=False, inputCol="_v", outputCol="_c").fit(vectors).transform(vectors)
     model = PCA(k=2, inputCol="_c", outputCol="_p").fit(centred)

@@ -40,6 +40,7 @@ def nearest_to(vectors: DataFrame, id_col: str, vec: str, query_id, k: int = 10)
         units.join(F.broadcast(query), F.col("dim") == F.col("_qd"), "inner")
         .withColumn("similarity", F.aggregate(F.zip_with("unit", "_q", lambda a, b: a * b), F.lit(0.0),
                                               lambda acc, x: acc + x))
+        .withColumn("similarity", F.greatest(F.least("similarity", F.lit(1.0)), F.lit(-1.0)))
     )
     others = (
         scored.filter(F.col(id_col) != F.lit(query_id))
@@ -53,39 +54,33 @@ def nearest_to(vectors: DataFrame, id_col: str, vec: str, query_id, k: int = 10)
 
 
 def _block_top_k(k: int):
-    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "neighbour_id": [], "similarity": [], "label": []})
-        q = np.stack(left["q_unit"].to_numpy()).astype(np.float64)
-        c = np.stack(right["c_unit"].to_numpy()).astype(np.float64)
-        qid = left["q_id"].to_numpy()
-        cid = right["c_id"].to_numpy()
-        clabel = right["c_label"].to_numpy()
-        sims = q @ c.T
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        out_q, out_c, out_s, out_l = [], [], [], []
+    def top(qid, cid, clabel, sims) -> pd.DataFrame:
         take = min(k, len(cid))
         keys = np.round(sims, ORDER_DIGITS)
-        for i in range(len(qid)):
-            row, key = sims[i], keys[i]
-            if take < len(cid):
-                thr = np.partition(key, len(cid) - take)[len(cid) - take]
-                cand = np.nonzero(key >= thr)[0]
-            else:
-                cand = np.arange(len(cid))
-            cand = cand[np.isfinite(row[cand])]
-            order = cand[np.lexsort((cid[cand], -key[cand]))][:take]
-            out_q.append(np.full(len(order), qid[i]))
-            out_c.append(cid[order])
-            out_s.append(row[order])
-            out_l.append(clabel[order])
+        # The k-th best value of each row; all that reach it are candidates, so ties are settled by id.
+        least = np.partition(keys, len(cid) - take, axis=1)[:, len(cid) - take]
+        row, col = np.nonzero((keys >= least[:, None]) & np.isfinite(sims))
+        order = np.lexsort((cid[col], -keys[row, col], row))
+        row, col = row[order], col[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        row, col = row[place < take], col[place < take]
         return pd.DataFrame({
-            "query_id": np.concatenate(out_q).astype(np.int64),
-            "neighbour_id": np.concatenate(out_c).astype(np.int64),
-            "similarity": np.concatenate(out_s).astype(np.float64),
-            "label": pd.array(np.concatenate(out_l), dtype="Int32"),
+            "query_id": qid[row].astype(np.int64), "neighbour_id": cid[col].astype(np.int64),
+            "similarity": sims[row, col], "label": pd.array(clabel[col], dtype="Int32"),
         })
 
+    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"query_id": [], "neighbour_id": [], "similarity": [], "label": []})
+        a, b = (np.stack(units.to_numpy()).astype(np.float64) for units in (left["unit"], right["other_unit"]))
+        a_id, b_id = left["id"].to_numpy(), right["other_id"].to_numpy()
+        sims = np.clip(a @ b.T, -1.0, 1.0)
+        sims[a_id[:, None] == b_id[None, :]] = -np.inf
+        found = top(a_id, b_id, right["other_label"].to_numpy(), sims)
+        if key[1] == key[2]:
+            return found
+        return pd.concat([found, top(b_id, a_id, left["label"].to_numpy(), sims.T)])
+
     return run
 
 
@@ -100,18 +95,17 @@ def all_nearest(vectors: DataFrame, id_col: str, vec: str, label_col: str, k: in
     n = units.count()
     blocks = max(1, math.ceil(n / block_size))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     base = units.select("id", "unit", "dim", "label", block.alias("home"))
-    # Each side gets its own column names: both derive from ``base``, and distinct names keep
-    # the two cogrouped inputs apart.
-    queries = base.select(F.col("id").alias("q_id"), F.col("unit").alias("q_unit"), "dim",
-                          F.col("home").alias("qb"), every.alias("cb"))
-    cands = base.select(F.col("id").alias("c_id"), F.col("unit").alias("c_unit"), F.col("label").alias("c_label"),
-                        "dim", F.col("home").alias("cb"), every.alias("qb"))
+    # Two blocks meet once, as (first, second) with first <= second, and serve both directions.
+    left = base.select("id", "unit", "label", "dim", F.col("home").alias("first"),
+                       F.explode(F.sequence("home", F.lit(blocks - 1))).alias("second"))
+    # Both sides derive from ``base``; names of their own keep the two cogrouped inputs apart.
+    right = base.select(F.col("id").alias("other_id"), F.col("unit").alias("other_unit"), F.col("label").alias("other_label"),
+                        "dim", F.explode(F.sequence(F.lit(0), "home")).alias("first"), F.col("home").alias("second"))
     schema = "query_id BIGINT, neighbour_id BIGINT, similarity DOUBLE, label INT"
     partial = (
-        queries.groupBy("dim", "qb", "cb")
-        .cogroup(cands.groupBy("dim", "qb", "cb"))
+        left.groupBy("dim", "first", "second")
+        .cogroup(right.groupBy("dim", "first", "second"))
         .applyInPandas(_block_top_k(k), schema)
     )
     best = Window.partitionBy("query_id").orderBy(order_key("similarity").desc(), F.col("neighbour_id"))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_day_month_year
+from ..sources.io import written
+from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables
 
 COUNT_COLUMNS = ["new_cases", "new_recoveries", "new_deaths"]
@@ -67,22 +69,17 @@ def area_curves(reports: DataFrame) -> DataFrame:
     return running_balance(daily_sums(reports, ["area"]), ["area"])
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Append set-aside rows to the quarantine table at ``path`` (Parquet)."""
-    rows.write.mode("append").parquet(path)
-
-
 # --- queries over (spark, base_dir) ------------------------------------------------------
 
 
 def case_reports_parsed(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Validated case reports, one per report id; unusable rows carry an error.
 
-    With ``quarantine_path`` the rows with an error are also appended there.
+    The rows with an error are also written to a quarantine table: ``quarantine_path``, which must not
+    exist yet, or else a new folder under the shared work folder.
     """
     parsed = parse_reports(Tables(spark, base_dir).daily_counts)
-    if quarantine_path:
-        write_quarantine(quarantined_reports(parsed), quarantine_path)
+    written(quarantined_reports(parsed), quarantine_path or fresh_work_dir(spark, "report-quarantine"))
     return parsed
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import course_key, course_token
-from ..operators.embeddings import fit_item_vectors, item_sequences, most_common_dimension, project_2d
+from ..operators.embeddings import complete, fit_item_vectors, item_sequences, most_common_dimension, project_2d
 from ..operators.similarity import all_nearest, nearest_to
 from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables
@@ -76,9 +76,7 @@ def code_labels(t: Tables) -> DataFrame:
 def vectors(t: Tables, min_count: int = 10, seed: int = 23) -> DataFrame:
     """Trained course vectors ``(course_code, occurrences, vector)`` for tokens seen ``min_count``+ times."""
     counts = token_counts(t)
-    total = counts.agg(F.sum("occurrences")).first()[0] or 0
-    trained = fit_item_vectors(sequences(t), "person_code", "courses", total_tokens=total,
-                               min_count=min_count, seed=seed)
+    trained = fit_item_vectors(sequences(t), "person_code", "courses", min_count=min_count, seed=seed)
     return trained.join(counts.select("course_code", "occurrences"), trained["word"] == counts["course_code"]) \
         .select("course_code", "occurrences", "vector")
 
@@ -115,15 +113,14 @@ def course_co_enrolment(spark: SparkSession, base_dir: str) -> DataFrame:
     """People holding opportunities on both courses, per unordered pair of course tokens.
 
     Opportunities collapse to distinct (person, course) first, so repeats and a person's
-    many rows shrink map-side; pairs are then formed from each person's distinct courses
-    (at most the catalogue size) and counted with partial aggregation before the shuffle.
+    many rows shrink map-side; each course is then paired with the later ones of the person, one row
+    at a time, and the pairs are counted with partial aggregation before the shuffle.
     """
     held = person_tokens(Tables(spark, base_dir)).distinct()
     per_person = held.groupBy("person_code").agg(F.sort_array(F.collect_list("course_code")).alias("cs"))
-    pairs = per_person.select(F.explode(F.flatten(F.transform(
-        "cs", lambda a, i: F.transform(F.slice("cs", i + 2, F.size("cs")), lambda b: F.struct(a.alias("course_a"), b.alias("course_b")))
-    ))).alias("p"))
-    return pairs.groupBy(F.col("p.course_a").alias("course_a"), F.col("p.course_b").alias("course_b")).agg(
+    pairs = per_person.select("cs", F.posexplode("cs").alias("at", "course_a")).select(
+        "course_a", F.explode(F.slice("cs", F.col("at") + 2, F.size("cs"))).alias("course_b"))
+    return pairs.groupBy("course_a", "course_b").agg(
         F.count(F.lit(1)).alias("people"))
 
 
@@ -138,19 +135,30 @@ def course_embeddings(spark: SparkSession, base_dir: str, vectors_path: str | No
     return load_course_vectors(spark, path)
 
 
-def similar_courses(spark: SparkSession, base_dir: str, course_code: str = "A101", k: int = 10) -> DataFrame:
-    """The course itself at similarity 1 and its ``k`` nearest courses by cosine, labelled by course key."""
+def similar_courses(spark: SparkSession, base_dir: str, course_code: str = "A101", k: int = 10,
+                    vectors_path: str | None = None) -> DataFrame:
+    """The course itself at similarity 1 and its ``k`` nearest courses by cosine, labelled by course key.
+
+    With the path of vectors saved by :func:`course_embeddings`, nothing is trained.
+    """
     t = Tables(spark, base_dir)
-    near = nearest_to(vectors(t), "course_code", "vector", course_code, k)
+    near = nearest_to(load_course_vectors(spark, vectors_path) if vectors_path else vectors(t), "course_code", "vector", course_code, k)
     return near.join(code_labels(t), "course_code", "left").select(
         "rank", "course_code", F.col("course_abbreviation").alias("course"), "similarity")
 
 
-def course_map(spark: SparkSession, base_dir: str, university: str | None = None) -> DataFrame:
-    """2-D coordinates of every embedded course joined (on the code) to its catalogue rows."""
+def course_map(spark: SparkSession, base_dir: str, university: str | None = None, course: str | None = None,
+               vectors_path: str | None = None) -> DataFrame:
+    """2-D coordinates of every embedded course joined (on the code) to its catalogue rows.
+
+    ``university`` keeps one university and ``course`` the courses whose title contains it. With the path
+    of vectors saved by :func:`course_embeddings`, nothing is trained.
+    """
     t = Tables(spark, base_dir)
-    coords = project_2d(vectors(t), "vector").select("course_code", "x", "y")
+    coords = project_2d(load_course_vectors(spark, vectors_path) if vectors_path else vectors(t), "vector").select("course_code", "x", "y")
     out = catalogue(t).join(coords, "course_code", "inner").select(*CATALOGUE_COLUMNS, "x", "y")
+    if course:
+        out = out.filter(F.col("course").contains(course))
     return out.filter(F.col("university") == university) if university else out
 
 
@@ -164,6 +172,5 @@ def embedding_projection_2d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coordinates of every stored vector of the most common dimension on two principal components."""
     emb = Tables(spark, base_dir).embeddings
     d = most_common_dimension(emb, "embedding")
-    v = F.col("embedding")
-    kept = emb.filter(v.isNotNull() & F.forall(v, lambda x: x.isNotNull()) & (F.size(v) == F.lit(d or -1)))
+    kept = emb.filter(complete("embedding") & (F.size("embedding") == F.lit(d or -1)))
     return project_2d(kept, "embedding").select("vec_id", "label", "x", "y")

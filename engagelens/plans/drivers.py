@@ -20,6 +20,7 @@ from ..functions.stats import mean_half_up
 from ..functions.text import course_key_of_presentation
 from ..operators.cleaning import fill_missing
 from ..operators.correlation import correlation_long, grouped_r_squared, target_r_squared, trendline_aggs
+from ..operators.spread import join_spread
 from ..sources.tables import Tables
 from .engagement import engagement
 from .spine import spine
@@ -87,8 +88,7 @@ def features(t: Tables) -> DataFrame:
     """Per course: type, subject and the twelve driver features; incomplete courses are dropped."""
     totals = forum_totals(t.activities).withColumnRenamed("university", "la_university")
     grouped = (
-        spine(t, graded=True)
-        .join(totals, ["la_university", "course_abbreviation"], "left")
+        join_spread(spine(t, graded=True), totals, ["la_university", "course_abbreviation"], "vle_user_id", "left")
         .groupBy("course_abbreviation", "course_type", "subject_vertical", "number_of_stakeholders",
                  "stakeholder_posts", "stakeholder_likes", "student_posts", "student_likes")
         .agg(

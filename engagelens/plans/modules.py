@@ -20,6 +20,8 @@ from ..functions.stats import mean_half_up, r_squared
 from ..functions.text import contains_any, course_key_of_presentation, label, student_name
 from ..operators.cleaning import cap
 from ..operators.correlation import ranked_r_squared, trendlines
+from ..sources.io import written
+from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables
 
 GRADE_KEYS = ["user_id", "course_id", "course_module_id"]
@@ -28,45 +30,62 @@ MODULE_ACTIVITY_COLUMNS = ["university", "course_id", "course_name", "course_mod
                            "firstname", "lastname", "all_posts"]
 
 
+STUDENT_KEYS = ["university", "course_name", "course_id", "course_module_id", "module_nr_from_name", "module_name",
+                "activity_name", "user_id", "user_role", "student_name"]
+
+
 def graded_forum_rows(t: Tables, rule: str) -> DataFrame:
-    """Student forum rows under ``rule`` ('strict' or 'broad') with their module grade."""
-    grades = t.module_grades.filter(F.col("module_grade").isNotNull())
+    """Each student's posts per forum under ``rule`` ('strict' or 'broad') with the module grade.
+
+    Activity rows are summed before they meet the grades, and grades stored several times are counted:
+    ``all_posts`` and ``rows`` are what joining every single row would add up to.
+    """
+    grades = t.module_grades.filter(F.col("module_grade").isNotNull()).groupBy(*GRADE_KEYS, "module_grade").agg(
+        F.count(F.lit(1)).alias("copies"))
+    posts = (
+        t.activities.filter(forum.RULES[rule]()).withColumn("student_name", student_name()).groupBy(*STUDENT_KEYS)
+        .agg(F.sum("all_posts").alias("all_posts"), F.count(F.lit(1)).alias("rows"))
+    )
     return (
-        t.activities.filter(forum.RULES[rule]())
-        .join(grades, GRADE_KEYS, "inner")
-        .withColumn("student_name", student_name())
+        posts.join(grades, GRADE_KEYS, "inner")
+        .withColumn("all_posts", F.col("all_posts") * F.col("copies"))
+        .withColumn("rows", F.col("rows") * F.col("copies")).drop("copies")
     )
 
 
-def _per_student(rows: DataFrame, keys: list[str], label_col: str) -> DataFrame:
-    """Posts summed per student group and grade, zero-filled, grade capped; NULL labels left out."""
+def _student_points(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Posts and joined rows per student group and grade."""
+    return rows.groupBy(*keys, "module_grade").agg(F.sum("all_posts").alias("posts"), F.sum("rows").alias("rows"))
+
+
+def _scored(points: DataFrame, label_col: str) -> DataFrame:
+    """Points with posts zero-filled and grades capped; NULL labels left out."""
     return (
-        rows.groupBy(*keys, "module_grade")
-        .agg(F.sum("all_posts").alias("posts"))
-        .filter(F.col(label_col).isNotNull())
+        points.filter(F.col(label_col).isNotNull())
         .withColumn("posts", F.coalesce("posts", F.lit(0)))
         .withColumn("module_grade", cap("module_grade"))
     )
 
 
-def _per_student_r_squared(rows: DataFrame, keys: list[str], label_col: str) -> DataFrame:
-    """r² of grade and posts per label over :func:`_per_student` rows."""
-    per_student = _per_student(rows, keys, label_col)
-    return per_student.groupBy(label_col).agg(r_squared("module_grade", "posts").alias("r_squared"))
+def _report_frame(rows: DataFrame, base_keys: list[str], student_keys: list[str], label_col: str) -> DataFrame:
+    """Posts, mean grade and r² per module, all from one table of student points.
+
+    The points are written to the shared work folder, so the forum rows are read only once.
+    """
+    points = written(_student_points(rows, student_keys), fresh_work_dir(rows.sparkSession, "student-points"))
+    base = (
+        points.filter(F.col(label_col).isNotNull()).groupBy(*base_keys, label_col)
+        .agg(F.sum("posts").alias("number_of_posts"), mean_half_up("module_grade", weight="rows").alias("average_grade"))
+    )
+    scores = _scored(points, label_col).groupBy(label_col).agg(r_squared("module_grade", "posts").alias("r_squared"))
+    return base.join(scores, label_col, "inner").select(label_col, "number_of_posts", "average_grade", "r_squared")
 
 
 def module_scores(t: Tables) -> DataFrame:
     """r² of module grade with posts per course-run module under the strict rule, ranked."""
     rows = graded_forum_rows(t, "strict").withColumn("course_module", label("course_name", "module_name"))
-    keys = ["university", "course_name", "course_id", "course_module_id", "module_name", "activity_name",
-            "user_id", "user_role", "student_name", "course_module"]
-    per_student = (
-        rows.groupBy(*keys, "module_grade")
-        .agg(F.sum("all_posts").alias("posts"))
-        .filter(F.col("course_module").isNotNull())
-        .withColumn("posts", F.coalesce("posts", F.lit(0)))
-        .withColumn("module_grade", cap("module_grade"))
-    )
+    keys = [k for k in STUDENT_KEYS if k != "module_nr_from_name"]
+    per_student = _scored(_student_points(rows, [*keys, "course_module"]), "course_module")
     return ranked_r_squared(per_student, "course_module", "posts", "module_grade").select(
         "course_module", "r_squared", "rank")
 
@@ -75,16 +94,8 @@ def presentation_module_frame(t: Tables) -> DataFrame:
     """Posts, mean grade and r² per course-run module under the broad rule."""
     rows = graded_forum_rows(t, "broad").withColumn("presentation_module", label("course_name", "module_name"))
     base_keys = ["university", "course_name", "course_id", "course_module_id", "module_name"]
-    base = (
-        rows.groupBy(*base_keys, "presentation_module")
-        .agg(F.sum("all_posts").alias("number_of_posts"), mean_half_up("module_grade").alias("average_grade"))
-        .filter(F.col("presentation_module").isNotNull())
-    )
-    scores = _per_student_r_squared(
-        rows, [*base_keys, "presentation_module", "module_nr_from_name", "user_id", "student_name"],
-        "presentation_module")
-    return base.join(scores, "presentation_module", "inner").select(
-        "presentation_module", "number_of_posts", "average_grade", "r_squared")
+    student_keys = [*base_keys, "presentation_module", "module_nr_from_name", "user_id", "student_name"]
+    return _report_frame(rows, base_keys, student_keys, "presentation_module")
 
 
 COURSE_MODULE_KEYS = ["course_key", "module_nr_from_name", "module_name"]
@@ -105,21 +116,16 @@ def course_module_frame(t: Tables) -> DataFrame:
 
     Students are told apart by name and grade only, so namesakes with equal grades merge.
     """
-    rows = course_module_rows(t)
-    base_keys = COURSE_MODULE_KEYS
-    base = (
-        rows.groupBy(*base_keys, "course_module")
-        .agg(F.sum("all_posts").alias("number_of_posts"), mean_half_up("module_grade").alias("average_grade"))
-        .filter(F.col("course_module").isNotNull())
-    )
-    scores = _per_student_r_squared(rows, COURSE_MODULE_STUDENT, "course_module")
-    return base.join(scores, "course_module", "inner").select(
-        "course_module", "number_of_posts", "average_grade", "r_squared")
+    return _report_frame(course_module_rows(t), COURSE_MODULE_KEYS, COURSE_MODULE_STUDENT, "course_module")
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Write a report as CSV with a header row (no index column); ``path`` must not exist."""
+def write_report(df: DataFrame, path: str) -> DataFrame:
+    """Write a report as CSV with a header row (no index column) and return it as read from there.
+
+    ``path`` must not exist yet.
+    """
     df.write.mode("errorifexists").option("header", True).csv(path)
+    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
 
 
 # --- queries over (spark, base_dir) ------------------------------------------------------
@@ -141,25 +147,19 @@ def module_forum_activities(spark: SparkSession, base_dir: str) -> DataFrame:
 def module_r_squared(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
     """Per course-run module r² of posts with module grade; written as CSV when a path is given."""
     out = module_scores(Tables(spark, base_dir))
-    if report_path:
-        write_report(out, report_path)
-    return out
+    return write_report(out, report_path) if report_path else out
 
 
 def presentation_module_report(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
     """Per course-run module: posts, mean grade and r²; written as CSV when a path is given."""
     out = presentation_module_frame(Tables(spark, base_dir))
-    if report_path:
-        write_report(out, report_path)
-    return out
+    return write_report(out, report_path) if report_path else out
 
 
 def course_module_report(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
     """Per course module across runs: posts, mean grade and r²; written as CSV when a path is given."""
     out = course_module_frame(Tables(spark, base_dir))
-    if report_path:
-        write_report(out, report_path)
-    return out
+    return write_report(out, report_path) if report_path else out
 
 
 def module_grade_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,5 +184,5 @@ def module_grade_trendlines(spark: SparkSession, base_dir: str) -> DataFrame:
     posts summed per student and grade, grade capped at 100), so the line and that r² agree.
     Per course module: n points, slope, intercept and r².
     """
-    points = _per_student(course_module_rows(Tables(spark, base_dir)), COURSE_MODULE_STUDENT, "course_module")
+    points = _scored(_student_points(course_module_rows(Tables(spark, base_dir)), COURSE_MODULE_STUDENT), "course_module")
     return trendlines(points, ["course_module"], "posts", "module_grade")

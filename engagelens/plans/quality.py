@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions import forum
 from ..functions.text import course_key_of_presentation
+from ..operators.spread import join_spread
+from ..sources.io import written
+from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables, column_names
 
 # Enrolment statuses the course provider records (compared exactly).
@@ -41,38 +44,41 @@ def quarantine_reasons(t: Tables) -> DataFrame:
         .when(mark < 0, F.lit("negative_mark"))
     )
     return (
-        t.enrolment.join(reg, "registration_id", "left")
-        .join(pres, "presentation_code", "left")
+        join_spread(t.enrolment.join(reg, "registration_id", "left"), pres, ["presentation_code"], "registration_id", "left")
         .select("registration_id", reason.alias("reason"))
     )
 
 
 def enrolment_quarantine(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Enrolments failing a check, with the first reason; appended to ``quarantine_path`` when given."""
+    """Enrolments failing a check, with the first reason, written to a quarantine table.
+
+    The table is ``quarantine_path``, which must not exist yet, or else a new folder under the shared
+    work folder; so a run never adds to the rows of another. Returns the written table.
+    """
     failing = quarantine_reasons(Tables(spark, base_dir)).filter(F.col("reason").isNotNull())
-    if quarantine_path:
-        failing.write.mode("append").parquet(quarantine_path)
-    return failing
+    return written(failing, quarantine_path or fresh_work_dir(spark, "enrolment-quarantine"))
 
 
 def unmatched_student_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per platform course: student activity rows and those with no enrolment to attach to."""
     t = Tables(spark, base_dir)
     runs = t.presentation.select("presentation_code", "vle_credential_id", "university_code").join(
-        F.broadcast(t.partner), ["vle_credential_id", "university_code"], "inner")
+        t.partner, ["vle_credential_id", "university_code"], "inner")
     enrolled = (
-        t.enrolment.join(runs, "presentation_code", "inner")
+        join_spread(t.enrolment, runs, ["presentation_code"], "registration_id")
         .select(F.col("la_university").alias("university"), F.col("vle_course_id").alias("course_id"),
                 F.col("vle_user_id").alias("user_id"))
         .dropna()
         .distinct()
         .withColumn("matched", F.lit(True))
     )
-    students = t.activities.filter(F.col("user_role") == "student").select("university", "course_id", "user_id")
+    keys = ["university", "course_id", "user_id"]
+    students = t.activities.filter(F.col("user_role") == "student").groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     return (
-        students.join(enrolled, ["university", "course_id", "user_id"], "left")
+        students.join(enrolled, keys, "left")
         .groupBy("university", "course_id")
-        .agg(F.count(F.lit(1)).alias("student_rows"), F.count_if(F.col("matched").isNull()).alias("unmatched_rows"))
+        .agg(F.sum("rows").alias("student_rows"),
+             F.sum(F.when(F.col("matched").isNull(), F.col("rows")).otherwise(0)).alias("unmatched_rows"))
     )
 
 

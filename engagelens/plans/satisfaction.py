@@ -43,9 +43,15 @@ def nps_top_bottom_courses(spark: SparkSession, base_dir: str, k: int = 20) -> D
     return top_and_bottom(ranked, k).select("end", "course_abbreviation", "r_squared", "rank")
 
 
-def nps_mark_trendline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Least-squares line of final mark on survey score over all matched responses."""
-    return trendlines(survey_marks(Tables(spark, base_dir)), [], "npsscore", "final_mark")
+def nps_mark_trendline(spark: SparkSession, base_dir: str, course: str | None = None) -> DataFrame:
+    """Least-squares line of final mark on survey score over all matched responses.
+
+    ``course`` keeps the courses whose key contains it.
+    """
+    marks = survey_marks(Tables(spark, base_dir))
+    if course:
+        marks = marks.filter(F.col("course_abbreviation").contains(course))
+    return trendlines(marks, [], "npsscore", "final_mark")
 
 
 def course_nps_summary(spark: SparkSession, base_dir: str) -> DataFrame:

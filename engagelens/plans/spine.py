@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import course_key
+from ..operators.spread import join_spread
 from ..sources.tables import Tables
 
 GRADED_STATUSES = ["Pass", "Fail"]  # enrolment statuses that carry a final mark
@@ -26,7 +27,7 @@ def completed_runs(t: Tables) -> DataFrame:
     pres = t.presentation.filter(F.col("product_life_cycle_status") == COMPLETED)
     partner = t.partner.select("vle_credential_id", "university_code", "la_university")
     return (
-        pres.join(F.broadcast(partner), ["vle_credential_id", "university_code"], "left")
+        pres.join(partner, ["vle_credential_id", "university_code"], "left")
         .select("presentation_code", "presentation_nr", "la_university")
     )
 
@@ -42,7 +43,7 @@ def spine(t: Tables, graded: bool = True) -> DataFrame:
         enrol = enrol.filter(F.col("status").isin(GRADED_STATUSES))
     reg = t.registration.withColumnRenamed("course_abbreviation", "course_abbr_raw")
     return (
-        enrol.join(completed_runs(t), "presentation_code", "inner")
+        join_spread(enrol, completed_runs(t), ["presentation_code"], "registration_id")
         .join(reg, "registration_id", "left")
         .withColumn("course_abbreviation", course_key("university_code", "course_abbr_raw"))
     )

@@ -55,3 +55,9 @@ def correlated_normal(spark: SparkSession, n: int = 1000, means: tuple[float, fl
         (F.lit(means[0]) + F.lit(stds[0]) * z1).alias("x"),
         (F.lit(means[1]) + F.lit(stds[1]) * (F.lit(rho) * z1 + F.lit(math.sqrt(1 - rho * rho)) * z2)).alias("y"),
     )
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a folder that must not exist yet and return it as read from there."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,8 +34,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage (``spark.checkpoint.dir``).
 
     On a cluster it must be configured, since a machine-local folder is not visible to
-    other executors. Only in local mode, when nothing is configured, is a fresh temporary
-    folder taken so that tests and single-machine runs work out of the box.
+    other executors. Only in local mode, when nothing is configured, is a folder inside
+    ``spark.sql.warehouse.dir`` taken, so that single-machine runs work out of the box.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,7 +47,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="engagelens-ckpt-"))
+    sc.setCheckpointDir(os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work"))
     return sc.getCheckpointDir()
 
 

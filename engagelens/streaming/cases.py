@@ -23,6 +23,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..plans.cases import COUNT_COLUMNS, running_balance
 from ..functions.dates import parse_day_month_year
@@ -34,6 +35,13 @@ CURVE_COLUMNS = ["area", "day", "new_cases", "new_recoveries", "new_deaths", "to
                  "total_deaths", "total_closed_cases", "active_cases"]
 
 
+CURVE_SCHEMA = (
+    "area STRING, day DATE, " + ", ".join(f"{c} BIGINT" for c in CURVE_COLUMNS[2:]))
+QUARANTINE_SCHEMA = (
+    "report_id BIGINT, area STRING, date STRING, day DATE, "
+    + ", ".join(f"{c} BIGINT" for c in COUNT_COLUMNS) + ", reported_at TIMESTAMP, error STRING")
+
+
 def parsed_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema_of("daily_counts"))
     if files_per_trigger:
@@ -56,7 +64,7 @@ def _refresh_curves(daily_path: str, curves_path: str, snapshot_every: int):
         days = latest_rows(spark, daily_path, ["area", "day"], schema).join(touched, "area", "left_semi")
         append_epoch(running_balance(days, ["area"]), curves_path, epoch)
         compact_if_due(spark, daily_path, ["area", "day"], epoch, snapshot_every, schema)
-        compact_if_due(spark, curves_path, ["area"], epoch, snapshot_every)
+        compact_if_due(spark, curves_path, ["area"], epoch, snapshot_every, StructType.fromDDL(CURVE_SCHEMA))
 
     return run
 
@@ -93,11 +101,11 @@ def start_case_curves_stream(spark: SparkSession, source: str, out_dir: str, ava
 
 def current_curves(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest per-area curves written by the stream."""
-    return latest_rows(spark, os.path.join(out_dir, "curves"), ["area"]).select(*CURVE_COLUMNS)
+    return latest_rows(spark, os.path.join(out_dir, "curves"), ["area"], StructType.fromDDL(CURVE_SCHEMA)).select(*CURVE_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    return spark.read.schema(StructType.fromDDL(QUARANTINE_SCHEMA)).parquet(os.path.join(out_dir, "quarantine"))
 
 
 def case_curves_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import forum
 from ..sources.tables import schema_of
@@ -19,6 +20,8 @@ from ..sources.session import fresh_work_dir
 from .upsert_log import SNAPSHOT_EVERY, append_epoch, compact_if_due, latest_rows, single_file_pattern
 
 KEYS = ["university", "course_id", "user_id"]
+TOTALS_SCHEMA = (
+    "university STRING, course_id BIGINT, user_id BIGINT, posts BIGINT, likes BIGINT, activity_rows BIGINT")
 
 
 def start_student_posts_stream(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
@@ -50,7 +53,7 @@ def start_student_posts_stream(spark: SparkSession, source: str, out_dir: str, a
 
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(spark, os.path.join(out_dir, "totals"), KEYS).select(
+    return latest_rows(spark, os.path.join(out_dir, "totals"), KEYS, StructType.fromDDL(TOTALS_SCHEMA)).select(
         *KEYS, "posts", "likes", "activity_rows")
 
 

@@ -84,10 +84,13 @@ def _key(row):
     return out
 
 
-def assert_same_rows(spark_df, sql: str, base_dir: str, rel: float = 1e-7, abs_tol: float = 1e-9):
+def assert_same_rows(spark_df, sql: str, base_dir: str, rel: float = 1e-7, abs_tol: float = 1e-9,
+                     views: dict | None = None):
     """The Spark result and the DuckDB result hold the same multiset of rows (floats within tolerance)."""
     got_pdf = spark_df.toPandas()
     con = duck_for(base_dir)
+    for name, df in (views or {}).items():
+        con.register(name, df.toArrow())
     exp_pdf = con.sql(sql).df()
     assert list(got_pdf.columns) == list(exp_pdf.columns), (list(got_pdf.columns), list(exp_pdf.columns))
     got = sorted([tuple(_norm(v) for v in r) for r in got_pdf.itertuples(index=False)], key=_key)

@@ -62,7 +62,7 @@ def test_planted_groups_are_closer(spark):
     seqs = item_sequences(df, "person", "course", out="items")
     from engagelens.operators.embeddings import fit_item_vectors
 
-    vecs = {r.word: np.array(r.vector) for r in fit_item_vectors(seqs, "person", "items", len(rows)).collect()}
+    vecs = {r.word: np.array(r.vector) for r in fit_item_vectors(seqs, "person", "items").collect()}
 
     def cos(a, b):
         return float(vecs[a] @ vecs[b] / np.linalg.norm(vecs[a]) / np.linalg.norm(vecs[b]))
@@ -160,3 +160,35 @@ def test_all_nearest_breaks_ties_of_repeated_vectors_by_id(spark):
             others = ids[ids != q]
             order = others[np.lexsort((others, -np.round(sims[q, others], 12)))][:6]
             assert [n for _, n in sorted(got[q])] == [q, *order.tolist()], (block_size, q)
+
+
+def test_no_frequent_token_and_long_sequences(spark):
+    from engagelens.operators.embeddings import fit_item_vectors, project_2d
+
+    rare = spark.createDataFrame([(1, ["a", "b"])], "person INT, items ARRAY<STRING>")
+    empty = fit_item_vectors(rare, "person", "items")
+    assert empty.columns == ["word", "vector"] and empty.count() == 0
+    assert project_2d(empty, "vector").count() == 0
+    # Past the thousandth token only these two words stand together.
+    long = spark.createDataFrame([(1, ["a"] * 1500 + ["b", "c"] * 20)], "person INT, items ARRAY<STRING>")
+    assert {r.word for r in fit_item_vectors(long, "person", "items").collect()} == {"a", "b", "c"}
+
+
+def test_neighbours_of_proportional_and_nan_vectors(spark):
+    from engagelens.operators.similarity import all_nearest
+
+    rows = [(i, [0.1 * i, 0.7 * i, 0.3 * i], 0) for i in range(1, 13)]
+    rows += [(i, [float("nan"), 1.0, 1.0], 0) for i in range(20, 32)]
+    found = all_nearest(spark.createDataFrame(rows, "id BIGINT, v ARRAY<DOUBLE>, label INT"), "id", "v", "label", block_size=4).collect()
+    assert {r.query_id for r in found} == set(range(1, 13)) == {r.neighbour_id for r in found}
+    assert len(found) == 12 * 11 and all(-1 <= r.similarity <= 1 for r in found)
+
+
+def test_saved_vectors_serve_search_and_map(spark, root, tmp_path):
+    base, path = os.path.join(root, "sf0.001"), str(tmp_path / "vectors")
+    saved = C.course_embeddings(spark, base, path)
+    code = saved.orderBy("course_code").first().course_code
+    near = C.similar_courses(spark, base, code, vectors_path=path).collect()
+    assert near[0].course_code == code and near[0].similarity == 1.0
+    assert C.course_map(spark, base, vectors_path=path).count() >= saved.count()
+    assert C.course_map(spark, base, course="no such title", vectors_path=path).count() == 0

@@ -8,6 +8,9 @@ import pytest
 
 from engagelens.plans import drivers as D
 from engagelens.plans import drivers_sql as S
+from engagelens.plans.engagement import engagement_extract
+from engagelens.plans.spine import spine
+from engagelens.sources.tables import Tables
 
 from .conftest import assert_same_rows
 
@@ -30,7 +33,12 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, root, folder, query, sql):
     base = os.path.join(root, folder)
-    assert_same_rows(query(spark, base), sql, base)
+    views = {}
+    if "FROM spine" in sql:
+        views["spine"] = spine(Tables(spark, base))
+    if "FROM engagement" in sql:
+        views["engagement"] = engagement_extract(spark, base)
+    assert_same_rows(query(spark, base), sql, base, views=views)
 
 
 def test_driver_r_squared_has_every_numeric_column(spark, root):

@@ -151,3 +151,12 @@ def test_equal_r_squared_values_tie_and_rank_by_key(spark):
     got = ranked_r_squared(df, "g", "x", "y").orderBy("rank").collect()
     assert [r["g"] for r in got] == ["a", "b", "c", "d", "e"]
     assert all(abs(r["r_squared"] - 1.0) < 1e-12 for r in got)
+
+
+def test_text_ending_in_a_line_break_is_rejected(spark):
+    from engagelens.functions.dates import parse_day_month_year, strict_int
+
+    df = spark.createDataFrame([("12", "05-MAR-20"), ("12\n", "05-MAR-20\n")], "n STRING, d STRING")
+    rows = df.select(strict_int("n").alias("n"), parse_day_month_year("d").alias("d")).collect()
+    assert rows[0].n == 12 and rows[0].d is not None
+    assert rows[1].n is None and rows[1].d is None

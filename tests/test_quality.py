@@ -66,3 +66,17 @@ def test_post_quantiles_rank_error(spark, root, folder):
             below = np.searchsorted(v, got, side="left") / len(v)
             at_most = np.searchsorted(v, got, side="right") / len(v)
             assert below <= q + 0.01 and at_most >= q - 0.01
+
+
+def test_quarantine_tables_are_written_once(spark, root, tmp_path):
+    from engagelens.plans.cases import case_reports_parsed
+    from engagelens.plans.quality import enrolment_quarantine
+
+    base = os.path.join(root, "odd")
+    for query, name in ((enrolment_quarantine, "enrolments"), (case_reports_parsed, "reports")):
+        path = str(tmp_path / name)
+        result = query(spark, base, path)
+        failing = result if name == "enrolments" else result.filter("error is not null")
+        assert spark.read.parquet(path).count() == failing.count()
+        with pytest.raises(Exception, match="already exists"):
+            query(spark, base, path)

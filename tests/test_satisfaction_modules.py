@@ -13,6 +13,7 @@ from engagelens.plans import modules as M
 from engagelens.plans import modules_sql as MS
 from engagelens.plans import satisfaction as N
 from engagelens.plans import satisfaction_sql as NS
+from engagelens.sources.tables import Tables
 
 from .conftest import assert_same_rows
 
@@ -34,7 +35,8 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, root, folder, query, sql):
     base = os.path.join(root, folder)
-    assert_same_rows(query(spark, base), sql, base)
+    views = {"survey_marks": N.survey_marks(Tables(spark, base))} if "FROM survey_marks" in sql else {}
+    assert_same_rows(query(spark, base), sql, base, views=views)
 
 
 def test_report_is_written_with_header(spark, root):

@@ -96,3 +96,16 @@ def test_upsert_table_compacts_and_tolerates_reruns(spark):
     assert _rows(U._current(spark, path, None).select("epoch").distinct()) == [(1,), (2,)]
     U.compact_if_due(spark, path, ["k"], 3, every=2)  # not due
     assert U.last_snapshot(spark, path) == 1
+
+
+def test_streams_without_a_usable_row_give_empty_tables(spark, tmp_path):
+    from engagelens.sources.tables import schema_of
+    from engagelens.streaming import posts as SP
+
+    reports = spark.createDataFrame([(1, "North", "no date", 1, 1, 1, None)], schema_of("daily_counts"))
+    reports.coalesce(1).write.parquet(str(tmp_path / "daily_counts.parquet"))
+    none = [None] * (len(schema_of("activities")) - 1)
+    spark.createDataFrame([("Uni", *none)], schema_of("activities")).coalesce(1).write.parquet(str(tmp_path / "activities.parquet"))
+    curves = SC.case_curves_stream(spark, str(tmp_path))
+    assert curves.columns == SC.CURVE_COLUMNS and curves.count() == 0
+    assert SP.student_posts_stream(spark, str(tmp_path)).count() == 0
