@@ -6,8 +6,9 @@ once. In the others, a string's identifier is refined from the identifiers that
 and at later offsets: those of 8 bytes give those of 16, these give 32, these the full length.
 Sorting by the last identifiers brings equal strings together, and the smallest document keeps its copy.
 
-Overlapping strings of one bucket travel as one piece of text, which is much smaller than an
-entry for every suffix.
+Neighbouring strings of one bucket form a piece of text. A piece that an earlier document holds
+as a whole is settled by its fingerprint; only the others travel as text and are refined. This is much
+smaller than an entry for every suffix.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import SLICE_BYTES, column, saved, slices, table, utf8
-from .words import mix
+from .common import SLICE_BYTES, column, slices, table, utf8
+from .words import mix, ranges
 
 LENGTH = 50  # bytes that have to repeat
 GRAM = 16
@@ -61,81 +62,116 @@ def _filed(data: np.ndarray, ends: np.ndarray, length: int):
 
 
 def _grams(batches: Iterator[pa.RecordBatch], shards: int, length: int) -> Iterator[pa.RecordBatch]:
-    """For every shard of buckets, which of them each document of a slice uses."""
+    """For every shard of buckets, the pieces that each document of a slice files there."""
     for batch in batches:
         for part in slices(batch, 2, 4 * SLICE_BYTES):
-            used = []
+            grams, pieces, texts, before = [], [], [], 0
             for few in slices(part, 2):
-                bucket, text, _, _ = _filed(*utf8(few.column(2)), length)
-                used.append((bucket >> np.uint64(32), text.astype(np.uint64), few.num_rows))
-            before = np.cumsum([0, *(n for _, _, n in used)])
-            gram = np.concatenate([g for g, _, _ in used])
-            text = np.concatenate([t + np.uint64(n) for (_, t, _), n in zip(used, before)])
-            both = np.unique(text << np.uint64(32) | gram)
-            gram, text = both.astype(np.uint32), (both >> np.uint64(32)).astype(np.int64)
+                data, ends = utf8(few.column(2))
+                bucket, text, first, last = _filed(data, ends, length)
+                grams.append((bucket >> np.uint64(32)).astype(np.uint32))
+                pieces.append(ranges(data, first, last + length))
+                texts.append(text + before)
+                before += few.num_rows
+            gram, piece, text = (np.concatenate(v) for v in (grams, pieces, texts))
             shard = gram % np.uint32(shards)
-            keys, hashes = (part.column(k).to_numpy() for k in (0, 1))
+            keys, ids = (part.column(k).to_numpy() for k in (0, 1))
             for s in range(shards):
                 own = np.flatnonzero(shard == s)
                 if len(own):
                     docs, count = np.unique(text[own], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([s], pa.int32()), pa.array([keys[docs]], pa.list_(pa.int64())),
-                         pa.array([hashes[docs]], pa.list_(pa.int64())), pa.array([count.astype(np.int32)], pa.list_(pa.int32())),
-                         pa.array([gram[own].tobytes()], pa.binary())],
-                        names=["shard", "keys", "hashes", "counts", "gram"],
+                         pa.array([ids[docs]], pa.list_(pa.int64())), pa.array([count.astype(np.int32)], pa.list_(pa.int32())),
+                         pa.array([gram[own].tobytes()], pa.binary()), pa.array([_short(piece[own])], pa.binary())],
+                        names=["shard", "keys", "ids", "counts", "gram", "piece"],
                     )
 
 
+def _short(pieces: np.ndarray) -> bytes:
+    """Six bytes of each fingerprint; with its bucket that is enough to tell pieces apart."""
+    return pieces.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The buckets that several different texts use, for each of these."""
+    """For each document, the pieces that an earlier one holds too, and those still open.
+
+    Open is the first copy of every piece in a bucket that several documents fill with different pieces.
+    """
     found: dict[int, list[tuple]] = {}
     for batch in batches:
         for row in range(batch.num_rows):
-            keys, hashes, counts = (batch.column(k)[row].values.to_numpy() for k in (1, 2, 3))
+            lists = [batch.column(k)[row].values.to_numpy().copy() for k in (1, 2, 3)]
             gram = np.frombuffer(batch.column(4)[row].as_buffer(), np.uint32).copy()
-            found.setdefault(batch.column(0)[row].as_py(), []).append((gram, keys.copy(), hashes.copy(), counts.copy()))
+            piece = np.zeros((len(gram), 8), np.uint8)
+            piece[:, 2:] = np.frombuffer(batch.column(5)[row].as_buffer(), np.uint8).reshape(-1, 6)
+            found.setdefault(batch.column(0)[row].as_py(), []).append((gram, piece.view(np.uint64).ravel(), *lists))
     for shard in list(found):
-        gram, keys, hashes, counts = (np.concatenate(v) for v in zip(*found.pop(shard)))
+        gram, piece, keys, ids, counts = (np.concatenate(v) for v in zip(*found.pop(shard)))
         row = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
-        order = np.argsort(gram, kind="stable")
-        ordered, text = gram[order], hashes[row[order]]
-        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        several = np.minimum.reduceat(text, starts) < np.maximum.reduceat(text, starts)
-        kept = np.sort(order[np.repeat(several, np.diff(np.append(starts, len(gram))))])
+        order = np.lexsort((ids[row], piece, gram))
+        gram, piece, row = gram[order], piece[order], row[order]
+        doc = ids[row]
+        new_gram = np.append(True, gram[1:] != gram[:-1])[:len(gram)]
+        new_piece = new_gram.copy()
+        new_piece[1:] |= piece[1:] != piece[:-1]
+        of_piece, of_gram = np.cumsum(new_piece) - 1, np.cumsum(new_gram) - 1
+        settled = doc > doc[new_piece][of_piece]
+        starts = np.flatnonzero(new_gram)
+        several = (np.add.reduceat(new_piece, starts, dtype=np.int64) > 1) & (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))
+        kept = np.flatnonzero(settled | several[of_gram])
+        kept = kept[np.argsort(row[kept], kind="stable")]
         docs, first = np.unique(row[kept], return_index=True)
-        offsets = pa.array(np.append(first, len(kept)).astype(np.int32))
-        lists = pa.ListArray.from_arrays(offsets, pa.array(gram[kept].view(np.int32)))
-        yield pa.RecordBatch.from_arrays([pa.array(keys[docs]), lists], names=["_key", "grams"])
+        # The lowest bit, unused so far, tells settled pieces from open ones.
+        codes = piece[kept] | settled[kept].astype(np.uint64)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(kept)).astype(np.int32)), pa.array(codes.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([pa.array(keys[docs]), lists], names=["_key", "codes"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text of each run of strings whose bucket other documents use too."""
+    """Settled stretches of each document (without text), and its open pieces with their text."""
+    names = ["bucket", "id", "_key", "start", "stop", "piece"]
     for batch in batches:
         for part in slices(batch, 2):
             data, ends = utf8(part.column(2))
             bucket, text, first, last = _filed(data, ends, length)
             lists = part.column(3)
-            sizes = np.diff(lists.offsets.to_numpy())
-            wanted = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes) << np.uint64(32)
-            wanted = np.unique(wanted | lists.flatten().to_numpy().view(np.uint32))
-            if len(wanted) == 0 or len(bucket) == 0:
-                continue
-            own = text.astype(np.uint64) << np.uint64(32) | bucket >> np.uint64(32)
-            at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own)
-            if len(at) == 0:
+            owner = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(lists.offsets.to_numpy()))
+            known = lists.flatten().to_numpy().view(np.uint64)
+            if len(known) == 0 or len(bucket) == 0:
                 continue
-            size = last[at] + length - first[at]
-            stops = np.cumsum(size)
-            held = data[np.arange(stops[-1]) + np.repeat(first[at] - stops + size, size)]
-            offsets = pa.py_buffer(np.concatenate(([0], stops)).astype(np.int32))
-            rows = pa.array(text[at])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[at].view(np.int64)), part.column(0).take(rows), part.column(1).take(rows),
-                 pa.array((first[at] - ends[text[at]]).astype(np.int32)),
-                 pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(held)])],
-                names=["bucket", "id", "_key", "start", "piece"],
-            )
+            stop = last + length
+            low = np.uint64(0xFFFF)
+            code = mix((known & ~low) + owner * _STEP)
+            order = np.argsort(code)
+            own = mix((ranges(data, first, stop) & ~low) + text.astype(np.uint64) * _STEP)
+            place = order[np.minimum(np.searchsorted(code, own, sorter=order), len(code) - 1)]
+            here = code[place] == own
+            settled = here & ((known[place] & np.uint64(1)) == 1)
+
+            def rows(at, begin, end, bucket_of, texts):
+                which = pa.array(text[at])
+                shift = ends[text[at]]
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(bucket_of.view(np.int64)), part.column(0).take(which), part.column(1).take(which),
+                     pa.array((begin - shift).astype(np.int32)), pa.array((end - shift).astype(np.int32)), texts], names=names)
+
+            at = np.flatnonzero(settled)
+            if len(at):
+                # Pieces that overlap or touch make one stretch.
+                new = np.ones(len(at), bool)
+                new[1:] = (first[at[1:]] > stop[at[:-1]]) | (text[at[1:]] != text[at[:-1]])
+                heads = np.flatnonzero(new)
+                tails = np.append(heads[1:], len(at)) - 1
+                yield rows(at[heads], first[at[heads]], stop[at[tails]], bucket[at[heads]], pa.nulls(len(heads), pa.binary()))
+            at = np.flatnonzero(here & ~settled)
+            if len(at):
+                size = stop[at] - first[at]
+                stops = np.cumsum(size)
+                held = data[np.arange(stops[-1]) + np.repeat(first[at] - stops + size, size)]
+                offsets = pa.py_buffer(np.concatenate(([0], stops)).astype(np.int32))
+                texts = pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(held)])
+                yield rows(at, first[at], stop[at], bucket[at], texts)
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -145,12 +181,15 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     are remembered with the first document that holds them.
     """
     open_bucket, seen, seen_doc = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        step = max(1, int(batch.num_rows * PIECE_BYTES / max(batch.column(4).nbytes, 1)))
+    for rows in batches:
+        batch = rows.filter(rows.column(5).is_valid())
+        done = rows.filter(rows.column(5).is_null())
+        yield pa.RecordBatch.from_arrays([done.column(k) for k in (2, 3, 4)], names=["_key", "first", "last"])
+        step = max(1, int(batch.num_rows * PIECE_BYTES / max(batch.column(5).nbytes, 1)))
         for begin in range(0, batch.num_rows, step):
             part = batch.slice(begin, step)
             bucket = part.column(0).to_numpy()
-            data, ends = utf8(part.column(4).cast(pa.large_binary()).view(pa.large_string()))
+            data, ends = utf8(part.column(5).cast(pa.large_binary()).view(pa.large_string()))
             ids = _refined(_refined(_refined(_bytes8(data), 8), 16), length - 32)
             row = np.repeat(np.arange(part.num_rows), np.diff(ends))[:len(ids)]
             at = np.flatnonzero(np.arange(len(ids)) + length <= ends[1:][row])
@@ -177,9 +216,8 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             last = np.append(first[1:], len(hit)) - 1
             own = row[hit[first]]
             shift = part.column(3).to_numpy()[own] - ends[own]
-            rows = pa.array(own)
             yield pa.RecordBatch.from_arrays(
-                [part.column(2).take(rows), pa.array((at[hit[first]] + shift).astype(np.int32)),
+                [part.column(2).take(pa.array(own)), pa.array((at[hit[first]] + shift).astype(np.int32)),
                  pa.array((at[hit[last]] + length + shift).astype(np.int32))],
                 names=["_key", "first", "last"],
             )
@@ -200,29 +238,22 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = rows.filter(column(doc_id).isNotNull())
     size = named.agg(F.sum(F.octet_length(column(text)))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
-    grams = named.select("_key", F.xxhash64(column(text)).alias("hash"), column(text)).mapInArrow(
+    grams = named.select("_key", column(doc_id).cast("long").alias("id"), column(text)).mapInArrow(
         lambda b: _grams(b, shards, length),
-        "shard INT, keys ARRAY<BIGINT>, hashes ARRAY<BIGINT>, counts ARRAY<INT>, gram BINARY",
-    )
-    shared = grams.repartition(shards, "shard").mapInArrow(_shared, "_key BIGINT, grams ARRAY<INT>")
-    # A whole text that also is an earlier document's needs no search: all of it goes.
-    texts = named.filter(F.octet_length(column(text)) >= length).select(
-        "_key", column(doc_id).cast("long").alias("id"), F.sha2(column(text).cast("binary"), 256).alias("whole")
+        "shard INT, keys ARRAY<BIGINT>, ids ARRAY<BIGINT>, counts ARRAY<INT>, gram BINARY, piece BINARY",
     )
-    first = texts.groupBy("whole").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
-    copies = saved(texts.join(first, "whole").filter("id > first_id").select("_key").distinct(), "copies")
-    buckets = shared.groupBy("_key").agg(F.flatten(F.collect_list("grams")).alias("grams")).join(copies, "_key", "left_anti")
+    shared = grams.repartition(shards, "shard").mapInArrow(_shared, "_key BIGINT, codes ARRAY<BIGINT>")
+    known = shared.groupBy("_key").agg(F.flatten(F.collect_list("codes")).alias("codes"))
     # Both joins with the texts deal them out alike, so Spark moves the texts only once.
-    searched = rows.join(buckets, "_key").select(column(doc_id).cast("long").alias("id"), "_key", column(text), "grams")
+    searched = rows.join(known, "_key").select(column(doc_id).cast("long").alias("id"), "_key", column(text), "codes")
     pieces = searched.mapInArrow(
-        lambda b: _pieces(b, length), "bucket BIGINT, id BIGINT, _key BIGINT, start INT, piece BINARY"
+        lambda b: _pieces(b, length), "bucket BIGINT, id BIGINT, _key BIGINT, start INT, stop INT, piece BINARY"
     )
     spans = pieces.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(
         lambda b: _repeated(b, length), "_key BIGINT, first INT, last INT"
     )
     found = spans.groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("removed"))
-    everything = F.array(F.struct(F.lit(0).alias("first"), F.lit(2**31 - 1).alias("last")))
-    return rows.join(found.unionByName(copies.withColumn("removed", everything)), "_key", "left").drop("_key")
+    return rows.join(found, "_key", "left").drop("_key")
 
 
 def remove_spans(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -79,3 +79,11 @@ def runs(words: np.ndarray, length: int) -> np.ndarray:
         out *= _ODD
         out += words[k:k + n]
     return mix(out)
+
+
+def ranges(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Fingerprints of byte ranges of one text buffer; equal bytes give equal values wherever they stand."""
+    _grow(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers[:len(data)], out=sums[1:])
+    return mix((sums[stop] - sums[first]) * _inverses[first])
