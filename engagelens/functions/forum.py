@@ -28,11 +28,27 @@ EXCLUDED_FORUM_NAMES = ["small-group", "small group", "graded", "practical exerc
 ORIENTATION = "orientation"
 
 
+# What an activity's name has to hold (any of the first) and to avoid (all of the second) under each rule.
+NAME_RULES = {
+    "class_wide": (CLASS_WIDE_NAMES, []),
+    "driver": (DISCUSSION_NAMES, EXCLUDED_FORUM_NAMES),
+    "module_strict": (DISCUSSION_NAMES, [*EXCLUDED_FORUM_NAMES, ORIENTATION]),
+    "module_broad": (BROAD_FORUM_NAMES, [*EXCLUDED_FORUM_NAMES, ORIENTATION]),
+}
+
+
+def accepts_name(rule: str, name: str = "activity_name") -> Column:
+    """Whether a name alone meets a rule's naming conditions; NULL for a NULL name."""
+    wanted, avoided = NAME_RULES[rule]
+    accepted = contains_any(name, wanted)
+    return accepted & contains_none(name, avoided) if avoided else accepted
+
+
 def class_wide() -> Column:
     """Student rows of class-wide forums outside orientation modules (any activity type)."""
     return (
         (F.col("user_role") == "student")
-        & contains_any("activity_name", CLASS_WIDE_NAMES)
+        & accepts_name("class_wide")
         & contains_none("module_name", [ORIENTATION])
     )
 
@@ -47,8 +63,7 @@ def driver(roles: list[str] | None = None) -> Column:
     return (
         _forum_type()
         & F.col("user_role").isin(roles)
-        & contains_any("activity_name", DISCUSSION_NAMES)
-        & contains_none("activity_name", EXCLUDED_FORUM_NAMES)
+        & accepts_name("driver")
     )
 
 

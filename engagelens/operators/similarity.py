@@ -101,11 +101,11 @@ def all_nearest(vectors: DataFrame, id_col: str, vec: str, label_col: str, k: in
                        F.explode(F.sequence("home", F.lit(blocks - 1))).alias("second"))
     # Both sides derive from ``base``; names of their own keep the two cogrouped inputs apart.
     right = base.select(F.col("id").alias("other_id"), F.col("unit").alias("other_unit"), F.col("label").alias("other_label"),
-                        "dim", F.explode(F.sequence(F.lit(0), "home")).alias("first"), F.col("home").alias("second"))
+                        F.col("dim").alias("other_dim"), F.explode(F.sequence(F.lit(0), "home")).alias("first"), F.col("home").alias("second"))
     schema = "query_id BIGINT, neighbour_id BIGINT, similarity DOUBLE, label INT"
     partial = (
         left.groupBy("dim", "first", "second")
-        .cogroup(right.groupBy("dim", "first", "second"))
+        .cogroup(right.groupBy("other_dim", "first", "second"))
         .applyInPandas(_block_top_k(k), schema)
     )
     best = Window.partitionBy("query_id").orderBy(order_key("similarity").desc(), F.col("neighbour_id"))

@@ -115,6 +115,30 @@ def late_case_reports(spark: SparkSession, base_dir: str, threshold_hours: float
     )
 
 
+def area_case_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area and calendar day: cases of the last seven days, their growth within a week and doubling time.
+
+    Days without a report count 0 cases. The weekly sum starts on an area's seventh day, growth needs a
+    positive sum a week earlier, and a doubling time needs growth above 1; all are NULL before that.
+    """
+    reports = usable_reports(parse_reports(Tables(spark, base_dir).daily_counts))
+    sums = daily_sums(reports, ["area"]).select("area", "day", F.lit(True).alias("reported"), "new_cases")
+    spans = sums.groupBy("area").agg(F.min("day").alias("start"), F.max("day").alias("end"))
+    calendar = spans.select("area", "start", F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 DAY"))).alias("day"))
+    by_day = Window.partitionBy("area").orderBy("day")
+    week = F.when(F.datediff("day", "start") >= 6, F.sum("new_cases").over(by_day.rowsBetween(-6, 0)))
+    growth = F.when(F.col("earlier") > 0, F.col("cases_7d") / F.col("earlier"))
+    return (
+        calendar.join(sums, ["area", "day"], "left")
+        .withColumns({"reported": F.coalesce("reported", F.lit(False)), "new_cases": F.coalesce("new_cases", F.lit(0))})
+        .withColumn("cases_7d", week)
+        .withColumn("earlier", F.lag("cases_7d", 7).over(by_day))
+        .withColumn("growth", growth)
+        .withColumn("doubling_days", F.when(F.col("growth") > 1, 7 * F.log(F.lit(2.0)) / F.log("growth")))
+        .select("area", "day", "reported", "new_cases", "cases_7d", "growth", "doubling_days")
+    )
+
+
 def missing_report_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar days inside each area's reporting span with no report for that area."""
     reports = usable_reports(parse_reports(Tables(spark, base_dir).daily_counts)).select("area", "day")

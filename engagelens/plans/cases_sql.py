@@ -80,3 +80,24 @@ cal AS (SELECT area, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) A
 SELECT area, day FROM cal
 WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.area = cal.area AND u.day = cal.day)
 """
+
+AREA_CASE_TREND = f"""
+WITH {PARSED_CTE},
+sums AS (SELECT area, day, CAST(sum(coalesce(new_cases, 0)) AS BIGINT) AS new_cases FROM usable GROUP BY area, day),
+calendar AS (
+  SELECT area, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM sums GROUP BY area
+),
+weeks AS (
+  SELECT c.area, c.day, (SELECT CAST(sum(s.new_cases) AS BIGINT) FROM sums s
+                         WHERE s.area = c.area AND s.day BETWEEN c.day - 6 AND c.day) AS total
+  FROM calendar c WHERE EXISTS (SELECT 1 FROM calendar e WHERE e.area = c.area AND e.day = c.day - 6)
+),
+growing AS (
+  SELECT c.area, c.day, s.day IS NOT NULL AS reported, coalesce(s.new_cases, 0) AS new_cases,
+         CASE WHEN w.day IS NOT NULL THEN coalesce(w.total, 0) END AS cases_7d,
+         CASE WHEN e.total > 0 THEN coalesce(w.total, 0) / e.total END AS growth
+  FROM calendar c LEFT JOIN sums s ON s.area = c.area AND s.day = c.day
+  LEFT JOIN weeks w ON w.area = c.area AND w.day = c.day LEFT JOIN weeks e ON e.area = c.area AND e.day = c.day - 7
+)
+SELECT *, CASE WHEN growth > 1 THEN 7 * ln(2) / ln(growth) END AS doubling_days FROM growing
+"""

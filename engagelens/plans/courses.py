@@ -14,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.stats import order_key
 from ..functions.text import course_key, course_token
 from ..operators.embeddings import complete, fit_item_vectors, item_sequences, most_common_dimension, project_2d
+from ..operators.ranking import rank_rows
 from ..operators.similarity import all_nearest, nearest_to
+from ..sources.io import written
 from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables
 
@@ -116,7 +119,11 @@ def course_co_enrolment(spark: SparkSession, base_dir: str) -> DataFrame:
     many rows shrink map-side; each course is then paired with the later ones of the person, one row
     at a time, and the pairs are counted with partial aggregation before the shuffle.
     """
-    held = person_tokens(Tables(spark, base_dir)).distinct()
+    return shared_people(person_tokens(Tables(spark, base_dir)).distinct())
+
+
+def shared_people(held: DataFrame) -> DataFrame:
+    """People holding both courses of each pair, from distinct ``(person_code, course_code)`` rows."""
     per_person = held.groupBy("person_code").agg(F.sort_array(F.collect_list("course_code")).alias("cs"))
     pairs = per_person.select("cs", F.posexplode("cs").alias("at", "course_a")).select(
         "course_a", F.explode(F.slice("cs", F.col("at") + 2, F.size("cs"))).alias("course_b"))
@@ -162,6 +169,31 @@ def course_map(spark: SparkSession, base_dir: str, university: str | None = None
     return out.filter(F.col("university") == university) if university else out
 
 
+def saved_vector_course_search(spark: SparkSession, base_dir: str, course_code: str | None = None, k: int = 10,
+                               vectors_path: str | None = None) -> DataFrame:
+    """Every course with its ``k`` nearest courses (rank 0 is the course itself) and their map coordinates.
+
+    Searches the vectors saved at ``vectors_path``; without it they are trained and saved once first.
+    ``course_code`` keeps the rows of one course; an unknown code has none.
+    """
+    saved = load_course_vectors(spark, vectors_path) if vectors_path else course_embeddings(spark, base_dir)
+    # Numbered by code, so that equally similar courses come in the order of their codes.
+    numbered = rank_rows(saved.select("course_code", "vector"), [F.col("course_code")], "id")
+    nearest = all_nearest(numbered.withColumn("label", F.lit(None).cast("int")), "id", "vector", "label", k)
+    found = written(nearest.drop("label"), fresh_work_dir(spark, "nearest-courses"))
+    labels = code_labels(Tables(spark, base_dir)).select("course_code", "course_abbreviation")
+    courses = project_2d(numbered, "vector").join(labels, "course_code", "left")
+    query = courses.select(F.col("id").alias("query_id"), F.col("course_code").alias("query_code"),
+                           F.col("course_abbreviation").alias("query_course"))
+    neighbour = courses.select(F.col("id").alias("neighbour_id"), F.col("course_code").alias("neighbour_code"),
+                               F.col("course_abbreviation").alias("neighbour_course"), "x", "y")
+    if course_code is not None:
+        query = query.filter(F.col("query_code") == course_code)
+    return found.join(query, "query_id").join(neighbour, "neighbour_id").select(
+        "query_code", "query_course", "rank", "neighbour_code", "neighbour_course",
+        order_key("similarity").alias("similarity"), "x", "y")
+
+
 def embedding_neighbours(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For every stored vector: itself and its ``k`` most cosine-similar vectors, ranked."""
     emb = Tables(spark, base_dir).embeddings

@@ -71,3 +71,25 @@ SELECT query_id, rank, neighbour_id, similarity, label FROM ranked WHERE rank <=
 UNION ALL
 SELECT vec_id, 0, vec_id, 1.0, label FROM ok
 """
+
+PERSON_COURSE_RECOMMENDATIONS = f"""
+WITH {OPP}, {CATALOGUE},
+held AS (SELECT DISTINCT person_code, course_code FROM tokens),
+people AS (SELECT course_code, count(*) AS n FROM held GROUP BY course_code),
+shared AS (
+  SELECT a.course_code AS a, b.course_code AS b, count(*) AS n FROM held a JOIN held b USING (person_code)
+  WHERE a.course_code <> b.course_code GROUP BY ALL
+),
+scored AS (
+  SELECT h.person_code, s.b AS course_code, round(sum(s.n / sqrt(pa.n * pb.n)), 6) AS score
+  FROM held h JOIN shared s ON s.a = h.course_code
+  JOIN people pa ON pa.course_code = s.a JOIN people pb ON pb.course_code = s.b
+  WHERE NOT EXISTS (SELECT 1 FROM held o WHERE o.person_code = h.person_code AND o.course_code = s.b) GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY person_code ORDER BY score DESC, course_code) AS INTEGER) AS rank FROM scored
+),
+labels AS (SELECT course_code, min(course_abbreviation) AS course_abbreviation FROM catalogue GROUP BY course_code)
+SELECT person_code, rank, course_code, course_abbreviation, score
+FROM ranked LEFT JOIN labels USING (course_code) WHERE rank <= 10
+"""

@@ -28,7 +28,7 @@ def survey_marks(t: Tables) -> DataFrame:
         spine(t, graded=False)
         .filter(F.col("final_mark").isNotNull() & F.col("university").isNotNull())
         .join(scores, ["la_university", "vle_course_id", "vle_user_id"], "inner")
-        .select("course_abbreviation", "final_mark", "npsscore")
+        .select("course_abbreviation", "subject_vertical", "final_mark", "npsscore")
     )
 
 

@@ -11,6 +11,8 @@ sort-merge join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +24,20 @@ GRADED_STATUSES = ["Pass", "Fail"]  # enrolment statuses that carry a final mark
 COMPLETED = "Completed"  # course-run life-cycle status of finished runs
 
 
-def completed_runs(t: Tables) -> DataFrame:
-    """Completed course runs with their platform university name (NULL when the partner is unknown)."""
-    pres = t.presentation.filter(F.col("product_life_cycle_status") == COMPLETED)
-    partner = t.partner.select("vle_credential_id", "university_code", "la_university")
+def platform_runs(presentation: DataFrame, partner: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Course runs with their platform university name (NULL when the partner is unknown)."""
+    partner = partner.select("vle_credential_id", "university_code", "la_university")
     return (
-        pres.join(partner, ["vle_credential_id", "university_code"], "left")
-        .select("presentation_code", "presentation_nr", "la_university")
+        presentation.join(partner, ["vle_credential_id", "university_code"], "left")
+        .select("presentation_code", "presentation_nr", "la_university", *keep)
     )
 
 
+def completed_runs(t: Tables) -> DataFrame:
+    """Completed course runs with their platform university name."""
+    return platform_runs(t.presentation.filter(F.col("product_life_cycle_status") == COMPLETED), t.partner)
+
+
 def spine(t: Tables, graded: bool = True) -> DataFrame:
     """Enrolments on completed runs with a platform user and course id.
 

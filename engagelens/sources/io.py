@@ -41,15 +41,18 @@ def preview(df: DataFrame, n: int = 20) -> None:
 
 
 def correlated_normal(spark: SparkSession, n: int = 1000, means: tuple[float, float] = (50.0, 50.0),
-                      stds: tuple[float, float] = (50.0 / 3, 50.0 / 3), rho: float = 0.8,
-                      seed: int = 0, partitions: int = 1) -> DataFrame:
+                      stds: tuple[float, float] = (50.0 / 3, 50.0 / 3), rho: float = 0.8, seed: int = 0) -> DataFrame:
     """Bivariate normal sample ``(x, y)`` with correlation ``rho``, for comparing real scatter plots.
 
-    ``y = my + sy·(rho·z1 + sqrt(1 - rho²)·z2)``. The partition count is fixed because a seeded
-    ``randn`` depends on the partitioning.
+    ``y = my + sy·(rho·z1 + sqrt(1 - rho²)·z2)``. Each point comes from a hash of its number and the seed (by
+    the Box-Muller transform), so the sample does not depend on how the work is divided.
     """
-    draws = spark.range(0, n, numPartitions=partitions).select(
-        F.randn(seed).alias("z1"), F.randn(seed + 1).alias("z2"))
+    def uniform(draw: int):  # strictly between 0 and 1
+        bits = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed), F.lit(draw)), 12)
+        return (bits.cast("double") + 0.5) / float(1 << 52)
+
+    radius, angle = F.sqrt(-2 * F.log(uniform(1))), 2 * math.pi * uniform(2)
+    draws = spark.range(n).select((radius * F.cos(angle)).alias("z1"), (radius * F.sin(angle)).alias("z2"))
     z1, z2 = F.col("z1"), F.col("z2")
     return draws.select(
         (F.lit(means[0]) + F.lit(stds[0]) * z1).alias("x"),
