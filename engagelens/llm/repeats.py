@@ -7,8 +7,9 @@ and at later offsets: those of 8 bytes give those of 16, these give 32, these th
 Sorting by the last identifiers brings equal strings together, and the smallest document keeps its copy.
 
 Neighbouring strings of one bucket form a piece of text. A piece that an earlier document holds
-as a whole is settled by its fingerprint; only the others travel as text and are refined. This is much
-smaller than an entry for every suffix.
+as a whole is settled by its fingerprint. Two other pieces can only share a string if they also agree on
+the 16 bytes before or after their q-gram; those that do travel as text and are refined. This is
+much smaller than an entry for every suffix.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from .words import mix, ranges
 LENGTH = 50  # bytes that have to repeat
 GRAM = 16
 SHARD_BYTES = 48 << 20  # text whose q-grams one task compares
+REPLY_ROWS = 1 << 16  # rows that a task hands over at a time
 PIECE_BYTES = 8 << 20  # text pieces compared at a time inside a task
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,9 +44,9 @@ def _bytes8(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64).ravel()
 
 
-def _filed(data: np.ndarray, ends: np.ndarray, length: int):
+def _filed(data: np.ndarray, ends: np.ndarray, length: int, grams: np.ndarray):
     """Runs of strings in the same bucket: (bucket, text, first start, last start) as arrays."""
-    smallest = _refined(_bytes8(data), GRAM - 8)
+    smallest = grams
     span, width = 1, length - GRAM + 1
     while 2 * span <= width:
         smallest = np.minimum(smallest[:max(len(smallest) - span, 0)], smallest[span:])
@@ -61,30 +63,57 @@ def _filed(data: np.ndarray, ends: np.ndarray, length: int):
     return bucket[first], text[first], at[first], at[last]
 
 
+def _sides(grams: np.ndarray, bucket: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """Two short fingerprints for each piece: of the 16 bytes before its q-gram and of those after it.
+
+    Both are 0 if the q-gram occurs more than once in the piece, and never otherwise. A string that two
+    pieces share holds their q-gram and 34 bytes or more around it if its length is 50, so at least 16 on one
+    side; shorter strings cannot promise that, and their pieces get 0 too.
+    """
+    sides = np.zeros((len(bucket), 2), np.uint16)
+    if length < 3 * GRAM - 1 or len(bucket) == 0:
+        return sides
+    width = length - GRAM
+    times, place = np.zeros(len(bucket), np.int32), np.zeros(len(bucket), np.int64)
+    for step in range(2 * width + 1):
+        at = first + step
+        hit = (at <= last + width) & (grams[np.minimum(at, len(grams) - 1)] == bucket)
+        times += hit
+        place[hit] = at[hit]
+    # A longer run than this holds the q-gram more than once.
+    once = np.flatnonzero((times == 1) & (last - first <= width))
+    for side, shift in enumerate((-GRAM, GRAM)):
+        near = grams[np.clip(place[once] + shift, 0, len(grams) - 1)]
+        sides[once, side] = np.maximum(near & np.uint64(0xFFFF), np.uint64(1))
+    return sides
+
+
 def _grams(batches: Iterator[pa.RecordBatch], shards: int, length: int) -> Iterator[pa.RecordBatch]:
     """For every shard of buckets, the pieces that each document of a slice files there."""
     for batch in batches:
-        for part in slices(batch, 2, 4 * SLICE_BYTES):
-            grams, pieces, texts, before = [], [], [], 0
-            for few in slices(part, 2):
-                data, ends = utf8(few.column(2))
-                bucket, text, first, last = _filed(data, ends, length)
+        for part in slices(batch, 1, 4 * SLICE_BYTES):
+            grams, pieces, sides, texts, before = [], [], [], [], 0
+            for few in slices(part, 1):
+                data, ends = utf8(few.column(1))
+                every = _refined(_bytes8(data), GRAM - 8)
+                bucket, text, first, last = _filed(data, ends, length, every)
+                sides.append(_sides(every, bucket, first, last, length))
                 grams.append((bucket >> np.uint64(32)).astype(np.uint32))
                 pieces.append(ranges(data, first, last + length))
                 texts.append(text + before)
                 before += few.num_rows
-            gram, piece, text = (np.concatenate(v) for v in (grams, pieces, texts))
+            gram, piece, side, text = (np.concatenate(v) for v in (grams, pieces, sides, texts))
             shard = gram % np.uint32(shards)
-            keys, ids = (part.column(k).to_numpy() for k in (0, 1))
+            ids = part.column(0).to_numpy()
             for s in range(shards):
                 own = np.flatnonzero(shard == s)
                 if len(own):
                     docs, count = np.unique(text[own], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([s], pa.int32()), pa.array([keys[docs]], pa.list_(pa.int64())),
-                         pa.array([ids[docs]], pa.list_(pa.int64())), pa.array([count.astype(np.int32)], pa.list_(pa.int32())),
-                         pa.array([gram[own].tobytes()], pa.binary()), pa.array([_short(piece[own])], pa.binary())],
-                        names=["shard", "keys", "ids", "counts", "gram", "piece"],
+                        [pa.array([s], pa.int32()), pa.array([ids[docs]], pa.list_(pa.int64())),
+                         pa.array([count.astype(np.int32)], pa.list_(pa.int32())), pa.array([gram[own].tobytes()], pa.binary()),
+                         pa.array([_short(piece[own])], pa.binary()), pa.array([side[own].tobytes()], pa.binary())],
+                        names=["shard", "ids", "counts", "gram", "piece", "sides"],
                     )
 
 
@@ -93,39 +122,50 @@ def _short(pieces: np.ndarray) -> bytes:
     return pieces.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
 
 
+def _several(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether other documents have the same key, for each entry."""
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
+    mixed = np.minimum.reduceat(doc[order], starts) < np.maximum.reduceat(doc[order], starts)
+    found = np.empty(len(key), bool)
+    found[order] = np.repeat(mixed, np.diff(np.append(starts, len(key))))
+    return found
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document, the pieces that an earlier one holds too, and those still open.
 
-    Open is the first copy of every piece in a bucket that several documents fill with different pieces.
+    Open is the first copy of a piece if the first copy of another piece, in another document, may share a
+    string with it.
     """
     found: dict[int, list[tuple]] = {}
     for batch in batches:
         for row in range(batch.num_rows):
-            lists = [batch.column(k)[row].values.to_numpy().copy() for k in (1, 2, 3)]
-            gram = np.frombuffer(batch.column(4)[row].as_buffer(), np.uint32).copy()
+            lists = [batch.column(k)[row].values.to_numpy().copy() for k in (1, 2)]
+            gram = np.frombuffer(batch.column(3)[row].as_buffer(), np.uint32).copy()
             piece = np.zeros((len(gram), 8), np.uint8)
-            piece[:, 2:] = np.frombuffer(batch.column(5)[row].as_buffer(), np.uint8).reshape(-1, 6)
-            found.setdefault(batch.column(0)[row].as_py(), []).append((gram, piece.view(np.uint64).ravel(), *lists))
+            piece[:, 2:] = np.frombuffer(batch.column(4)[row].as_buffer(), np.uint8).reshape(-1, 6)
+            sides = np.frombuffer(batch.column(5)[row].as_buffer(), np.uint16).reshape(-1, 2).copy()
+            found.setdefault(batch.column(0)[row].as_py(), []).append((gram, piece.view(np.uint64).ravel(), sides, *lists))
     for shard in list(found):
-        gram, piece, keys, ids, counts = (np.concatenate(v) for v in zip(*found.pop(shard)))
-        row = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
-        order = np.lexsort((ids[row], piece, gram))
-        gram, piece, row = gram[order], piece[order], row[order]
-        doc = ids[row]
-        new_gram = np.append(True, gram[1:] != gram[:-1])[:len(gram)]
-        new_piece = new_gram.copy()
-        new_piece[1:] |= piece[1:] != piece[:-1]
-        of_piece, of_gram = np.cumsum(new_piece) - 1, np.cumsum(new_gram) - 1
-        settled = doc > doc[new_piece][of_piece]
-        starts = np.flatnonzero(new_gram)
-        several = (np.add.reduceat(new_piece, starts, dtype=np.int64) > 1) & (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))
-        kept = np.flatnonzero(settled | several[of_gram])
-        kept = kept[np.argsort(row[kept], kind="stable")]
-        docs, first = np.unique(row[kept], return_index=True)
+        gram, piece, sides, ids, counts = (np.concatenate(v) for v in zip(*found.pop(shard)))
+        doc = np.repeat(ids, counts)
+        order = np.lexsort((doc, piece, gram))
+        gram, piece, sides, doc = gram[order], piece[order], sides[order], doc[order]
+        new_piece = np.append(True, (gram[1:] != gram[:-1]) | (piece[1:] != piece[:-1]))
+        settled = doc > doc[new_piece][np.cumsum(new_piece) - 1]
+        first = np.flatnonzero(~settled)
+        bucket, own = gram[first].astype(np.uint64) << np.uint64(16), doc[first]
+        may_share = _several(bucket | sides[first, 0], own) | _several(bucket | sides[first, 1], own)
+        # A piece with its q-gram in several places may share a string with any other of the bucket.
+        unclear = np.isin(gram[first], gram[first][sides[first, 0] == 0])
+        may_share[unclear] |= _several(bucket, own)[unclear]
+        kept = np.sort(np.concatenate((np.flatnonzero(settled), first[may_share])))
         # The lowest bit, unused so far, tells settled pieces from open ones.
         codes = piece[kept] | settled[kept].astype(np.uint64)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(kept)).astype(np.int32)), pa.array(codes.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([pa.array(keys[docs]), lists], names=["_key", "codes"])
+        for begin in range(0, len(kept), REPLY_ROWS):
+            part = slice(begin, begin + REPLY_ROWS)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[kept[part]]), pa.array(codes[part].view(np.int64))], names=["id", "code"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -134,7 +174,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     for batch in batches:
         for part in slices(batch, 2):
             data, ends = utf8(part.column(2))
-            bucket, text, first, last = _filed(data, ends, length)
+            bucket, text, first, last = _filed(data, ends, length, _refined(_bytes8(data), GRAM - 8))
             lists = part.column(3)
             owner = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(lists.offsets.to_numpy()))
             known = lists.flatten().to_numpy().view(np.uint64)
@@ -184,7 +224,7 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     for rows in batches:
         batch = rows.filter(rows.column(5).is_valid())
         done = rows.filter(rows.column(5).is_null())
-        yield pa.RecordBatch.from_arrays([done.column(k) for k in (2, 3, 4)], names=["_key", "first", "last"])
+        yield pa.RecordBatch.from_arrays([done.column(k) for k in (1, 2, 3, 4)], names=["id", "_key", "first", "last"])
         step = max(1, int(batch.num_rows * PIECE_BYTES / max(batch.column(5).nbytes, 1)))
         for begin in range(0, batch.num_rows, step):
             part = batch.slice(begin, step)
@@ -217,9 +257,9 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             own = row[hit[first]]
             shift = part.column(3).to_numpy()[own] - ends[own]
             yield pa.RecordBatch.from_arrays(
-                [part.column(2).take(pa.array(own)), pa.array((at[hit[first]] + shift).astype(np.int32)),
+                [part.column(1).take(pa.array(own)), part.column(2).take(pa.array(own)), pa.array((at[hit[first]] + shift).astype(np.int32)),
                  pa.array((at[hit[last]] + length + shift).astype(np.int32))],
-                names=["_key", "first", "last"],
+                names=["id", "_key", "first", "last"],
             )
 
 
@@ -234,26 +274,30 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if not 32 <= length <= 64:
         raise ValueError("length must be from 32 to 64")
     kept = [c for c in docs.columns if c.lower() != "removed"]
-    rows = docs.select(F.xxhash64(column(doc_id), column(text)).alias("_key"), *[column(c) for c in kept])
+    # Rows meet by a hash of their id, which is never null; the second hash tells rows with the same id apart.
+    number = column(doc_id).cast("long")
+    rows = docs.select(F.xxhash64(number).alias("_doc"), F.xxhash64(number, column(text)).alias("_key"), *[column(c) for c in kept])
     named = rows.filter(column(doc_id).isNotNull())
     size = named.agg(F.sum(F.octet_length(column(text)))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
-    grams = named.select("_key", column(doc_id).cast("long").alias("id"), column(text)).mapInArrow(
+    grams = named.select(number.alias("id"), column(text)).mapInArrow(
         lambda b: _grams(b, shards, length),
-        "shard INT, keys ARRAY<BIGINT>, ids ARRAY<BIGINT>, counts ARRAY<INT>, gram BINARY, piece BINARY",
+        "shard INT, ids ARRAY<BIGINT>, counts ARRAY<INT>, gram BINARY, piece BINARY, sides BINARY",
     )
-    shared = grams.repartition(shards, "shard").mapInArrow(_shared, "_key BIGINT, codes ARRAY<BIGINT>")
-    known = shared.groupBy("_key").agg(F.flatten(F.collect_list("codes")).alias("codes"))
+    shared = grams.repartition(shards, "shard").mapInArrow(_shared, "id BIGINT, code BIGINT")
+    known = shared.groupBy(F.xxhash64("id").alias("_doc")).agg(F.collect_list("code").alias("codes"))
     # Both joins with the texts deal them out alike, so Spark moves the texts only once.
-    searched = rows.join(known, "_key").select(column(doc_id).cast("long").alias("id"), "_key", column(text), "codes")
+    searched = rows.join(known, "_doc").select(number.alias("id"), "_key", column(text), "codes")
     pieces = searched.mapInArrow(
         lambda b: _pieces(b, length), "bucket BIGINT, id BIGINT, _key BIGINT, start INT, stop INT, piece BINARY"
     )
     spans = pieces.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(
-        lambda b: _repeated(b, length), "_key BIGINT, first INT, last INT"
+        lambda b: _repeated(b, length), "id BIGINT, _key BIGINT, first INT, last INT"
     )
-    found = spans.groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("removed"))
-    return rows.join(found, "_key", "left").drop("_key")
+    found = spans.groupBy(F.xxhash64("id").alias("_doc")).agg(F.collect_list(F.struct("_key", "first", "last")).alias("_spans"))
+    own = F.transform(F.filter("_spans", lambda span: span["_key"] == F.col("_key")),
+                      lambda span: F.struct(span["first"].alias("first"), span["last"].alias("last")))
+    return rows.join(found, "_doc", "left").select(*[column(c) for c in kept], F.when(F.size(own) > 0, own).alias("removed"))
 
 
 def remove_spans(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
