@@ -143,7 +143,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{i: 1 for i in range(2, 41)}, **{i: 100 for i in range(101, 160)}}
 
 
-def test_repeated_bytes(docs, none, rows):
+def check_repeated_bytes(docs, rows):
     first = {}
     for i, text in sorted((r[0], (r[1] or "").encode()) for r in rows if r[0] is not None):
         for at in range(len(text) - 49):
@@ -157,9 +157,25 @@ def test_repeated_bytes(docs, none, rows):
             if first[text[at:at + 50]] < r.doc_id:
                 gone[at:at + 50] = True
         assert bytes(r.kept) == bytes(np.frombuffer(text, np.uint8)[~gone]) and r.n_removed == gone.sum()
+
+
+def test_repeated_bytes(docs, none, rows):
+    check_repeated_bytes(docs, rows)
     assert repeats.repeated_spans(none).count() == 0
 
 
+def test_repeated_bytes_at_edges_and_in_periodic_texts(spark):
+    texts = []
+    for size in (49, 50, 51, 60):  # a passage at the start, the end and in the middle, just long enough or not
+        passage = words(20)[:size]
+        texts += [passage, passage + words(9), words(9) + passage, words(12) + passage + words(12)]
+    for period in ("a", "ab", "abcdefg ", words(4)[:17], words(5)[:23]):  # each q-gram occurs many times
+        texts += [(period * 90)[:n] for n in (50, 83, 200)] + [words(6) + (period * 90)[3:95] + words(6)]
+    _dice.shuffle(texts)
+    rows = [(i // 2 if i % 9 == 0 else i, text) for i, text in enumerate(texts)]  # some ids stand twice
+    check_repeated_bytes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3), rows)
+
+
 def test_languages(spark, docs, none, rows):
     dutch, greek = ["het een van de", "een huis en de boom"], ["το σπίτι και", "η θάλασσα είναι"]
     labelled = [(t * 20, lang) for lang, texts in (("nl", dutch), ("el", greek)) for t in texts] + [(None, "nl"), ("x", None)]
