@@ -1,27 +1,28 @@
 """URL filter: listed rules first, then a ratio of two character language models.
 
 One model learns from URLs that a rule allows, the other from those that a rule blocks. Each is a
-variable-order Markov model: a character is predicted from the longest context that is frequent
-enough, and every order is smoothed by the next shorter one. The mean difference of
+variable-order Markov model: a character is predicted from the longest context in which it was
+seen, and every order is smoothed by the next shorter one. The mean difference of
 log-likelihood per character, against a threshold calibrated on URLs held back from training,
-judges the URLs without a rule. All steps are DataFrame operations.
+judges the URLs without a rule. All steps are DataFrame operations, and the models keep every
+sequence of characters, so they grow with the input and are joined by shuffles.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import column, saved, table, without
 
 ORDER = 4  # characters of context at most
 SMOOTHING = 4.0  # weight of the next shorter context, in characters seen
-# A context with its next character is kept if it makes up this share of a class's characters. So at
-# most 1 / SHARE of them exist for each order and class, however long the input: safe to broadcast.
-SHARE = 1 / 16384
+# Sequences that make up this share of all characters, as "https" does, are looked up by broadcast: at
+# most 1 / COMMON of them exist, and in a shuffle each would send its rows to one task.
+COMMON = 1 / 4096
+STEPS = 2.0**32  # gains are multiples of 1 / STEPS, so that their sums are exact in any order
 ALPHABET = 128  # the shortest context expects each of so many characters alike
 
 
@@ -66,63 +67,60 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def _characters(urls: DataFrame) -> DataFrame:
-    """One row for each character of ``said``, with its contexts of length 0 to ORDER as c0, c1, ..."""
+    """One row for each character of ``said``: ``gram`` is the character after its ORDER predecessors."""
     padded = F.concat(F.lit("^" * ORDER), "said", F.lit("$"))
-    at = urls.withColumn("_padded", padded).withColumn("_at", F.explode(F.sequence(F.lit(ORDER + 1), F.length("_padded"))))
-    grams = {f"c{k}": F.substr("_padded", F.col("_at") - k, F.lit(k + 1)) for k in range(ORDER + 1)}
-    return at.withColumns(grams).drop("_padded", "_at")
+    at = urls.withColumn("_padded", padded).withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("said") + 1)))
+    return at.withColumn("gram", F.substr("_padded", F.col("_at"), F.lit(ORDER + 1))).drop("_padded", "_at", "said")
 
 
 def train(urls: DataFrame) -> DataFrame:
-    """Learn from rows with ``said`` (text) and ``good`` (boolean): the gain of each known sequence.
+    """The gain of every sequence in ``said``, learned from the rows whose ``good`` is true or false.
 
-    Returns ``gram`` (context and character) and ``gain``, the difference of its log-probabilities
-    under the two models.
+    Rows to be judged are given as well, with a null in ``good``: they teach nothing, but their
+    sequences are in the result. Returns ``gram`` (ORDER characters and the next one), ``n`` (how
+    often it occurs) and ``gain``, the difference of its log-probabilities under the two models. Where
+    neither model has seen a sequence, its longest known ending counts.
     """
-    grams = F.explode(F.array(*[F.col(f"c{k}") for k in range(ORDER + 1)]))
-    seen = _characters(urls).select("good", grams.alias("gram"))
-    counted = seen.groupBy("gram").agg(
-        F.count_if("good").cast("double").alias("good"), F.count_if(~F.col("good")).cast("double").alias("bad")
-    )
-    sizes = counted.filter(F.length("gram") == 1).agg(F.sum("good"), F.sum("bad")).first()
-    good_size, bad_size = (float(s or 0.0) for s in sizes)
-    kept = saved(counted.filter((F.col("good") > good_size * SHARE) | (F.col("bad") > bad_size * SHARE)), "url-grams")
-    context = F.substr("gram", F.lit(1), F.length("gram") - 1)
-    totals = kept.groupBy(context.alias("context")).agg(F.sum("good").alias("good_all"), F.sum("bad").alias("bad_all"))
-    known = kept.withColumn("context", context).join(F.broadcast(totals), "context")
-
-    def smoothed(count, total, shorter):
-        return (F.col(count) + SMOOTHING * shorter) / (F.col(total) + SMOOTHING)
-
-    # From the shortest context on, each order leans on the one before.
-    level = known.filter(F.length("gram") == 1).select(
-        "gram", smoothed("good", "good_all", F.lit(1 / ALPHABET)).alias("p_good"),
-        smoothed("bad", "bad_all", F.lit(1 / ALPHABET)).alias("p_bad"),
-    )
-    levels = [level]
-    for k in range(1, ORDER + 1):
-        shorter = level.select(F.col("gram").alias("_tail"), F.col("p_good").alias("_good"), F.col("p_bad").alias("_bad"))
-        own = known.filter(F.length("gram") == k + 1).withColumn("_tail", F.substr("gram", F.lit(2), F.length("gram")))
-        level = own.join(F.broadcast(shorter), "_tail").select(
-            "gram", smoothed("good", "good_all", F.col("_good")).alias("p_good"),
-            smoothed("bad", "bad_all", F.col("_bad")).alias("p_bad"),
+    counted = saved(_characters(urls).groupBy("gram").agg(
+        F.count_if("good").cast("double").alias("good"), F.count_if(~F.col("good")).cast("double").alias("bad"),
+        F.count("*").alias("n"),
+    ), "url-grams")
+    seen = F.col("good") + F.col("bad") > 0
+    same_context = Window.partitionBy("context")
+
+    def smoothed(count, shorter):
+        return F.when(seen, (F.col(count) + SMOOTHING * shorter) / (F.col(f"{count}_all") + SMOOTHING)).otherwise(shorter)
+
+    # From the shortest context on, each order leans on the one before. A window or a key of these joins
+    # holds sequences that differ in one character, so it has no more rows than there are characters.
+    level = None
+    for k in range(ORDER + 1):
+        ending = F.substr("gram", F.lit(ORDER + 1 - k), F.lit(k + 1))
+        own = counted.groupBy(ending.alias("gram")).agg(*[F.sum(c).alias(c) for c in ("good", "bad", "n")]) if k < ORDER else counted
+        own = own.withColumn("context", F.substr("gram", F.lit(1), F.lit(k))).withColumns(
+            {f"{c}_all": F.sum(c).over(same_context) for c in ("good", "bad")}
         )
-        levels.append(level)
-    everything = reduce(DataFrame.unionByName, levels)
-    return saved(everything.select("gram", F.log(F.col("p_good") / F.col("p_bad")).alias("gain")), "url-model")
+        if level is None:
+            own = own.withColumns({"_good": F.lit(1 / ALPHABET), "_bad": F.lit(1 / ALPHABET)})
+        else:
+            shorter = level.select(F.col("gram").alias("_tail"), F.col("p_good").alias("_good"), F.col("p_bad").alias("_bad"))
+            own = own.withColumn("_tail", F.substr("gram", F.lit(2), F.lit(k))).join(shorter, "_tail")
+        level = own.select("gram", "n", smoothed("good", F.col("_good")).alias("p_good"), smoothed("bad", F.col("_bad")).alias("p_bad"))
+    gain = F.round(F.log(F.col("p_good") / F.col("p_bad")) * STEPS) / STEPS
+    return saved(level.select("gram", "n", gain.alias("gain")), "url-model")
 
 
 def score(urls: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``gain`` to rows with ``said``: the mean difference of log-likelihood per character.
 
-    Each character is judged in its longest known context. The rows need distinct ``_row`` values.
+    The model must have been given these rows. They need distinct ``_row`` values.
     """
     rows = _characters(urls.select("_row", "said"))
-    for k in range(ORDER + 1):
-        part = model.filter(F.length("gram") == k + 1).select(F.col("gram").alias(f"c{k}"), F.col("gain").alias(f"g{k}"))
-        rows = rows.join(F.broadcast(part), f"c{k}", "left")
-    gain = F.coalesce(*[F.col(f"g{k}") for k in range(ORDER, -1, -1)], F.lit(0.0))
-    return rows.groupBy("_row").agg(F.avg(gain).alias("gain"))
+    size = model.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(model.filter(F.col("n") > size * COMMON).select("gram", "gain"))
+    others = rows.join(common, "gram", "left_anti").join(model.filter(F.col("n") <= size * COMMON), "gram")
+    gains = rows.join(common, "gram").select("_row", "gain").unionByName(others.select("_row", "gain"))
+    return gains.groupBy("_row").agg(F.avg("gain").alias("gain"))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
@@ -157,10 +155,10 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: list[Rule] | None = No
         "rule": F.col("_found.rule"), "verdict": F.col("_found.verdict"),
         "said": F.lower(F.coalesce("_url", F.lit(""))),
     }).drop("_found", "_url")
-    ruled = rows.filter("rule is not null").select("_row", "said", (F.col("verdict") == "allow").alias("good"))
     fold = F.crc32(F.col("said").cast("binary")) % 4 == 0
-    model = train(ruled.filter(~fold))
-    check = ruled.filter(fold)
+    good = F.col("verdict") == "allow"
+    model = train(rows.select("said", F.when(~fold, good).alias("good")))
+    check = rows.filter(F.col("rule").isNotNull() & fold).select("_row", "said", good.alias("good"))
     threshold = calibrated_threshold(score(check, model).join(check, "_row"))
     open_rows = score(rows.filter("rule is null"), model)
     return rows.join(open_rows, "_row", "left").withColumn(

@@ -6,9 +6,11 @@ the names of result columns. The words in them are made up for these tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -217,6 +219,34 @@ def test_urls(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_models_keep_rare_sequences(spark):
+    common = [(f"http://shop.org/page/{i % 10}", i % 2 == 0) for i in range(3000)]
+    rows = [*common, ("http://quiz.org/", True), ("http://quit.org/", False), ("http://quiz.net/", None)]
+    found = {r.gram: r for r in urls.train(spark.createDataFrame(rows, "said STRING, good BOOLEAN")).collect()}
+    seen = {True: Counter(), False: Counter(), None: Counter()}
+    for said, good in rows:
+        text = "^^^^" + said + "$"
+        for at in range(4, len(text)):
+            seen[good].update(text[at - k:at + 1] for k in range(5))
+    context = {good: Counter() for good in seen}
+    for good, counts in seen.items():
+        for gram, n in counts.items():
+            context[good][gram[:-1]] += n
+
+    def chance(gram, good):
+        if not gram:
+            return 1 / 128
+        shorter = chance(gram[1:], good)
+        if not seen[True][gram] + seen[False][gram]:
+            return shorter
+        return (seen[good][gram] + 4 * shorter) / (context[good][gram[:-1]] + 4)
+
+    assert set(found) == {g for counts in seen.values() for g in counts if len(g) == 5}
+    for gram, r in found.items():
+        assert r.gain == pytest.approx(math.log(chance(gram, True) / chance(gram, False)), abs=1e-8)
+    assert found["/quiz"].gain > 0.5 and found["/quit"].gain < -0.5
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
