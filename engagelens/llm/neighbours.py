@@ -6,6 +6,9 @@ the differences in rank) ranks candidates without comparing vectors. Inverted fi
 pivot, hold the rank that the pivot has for every vector; a query adds up the files of its own
 pivots. The best candidates are then ranked again by their exact inner product.
 
+Directions are seen from the centre of the data. Many text models give vectors that all point
+roughly the same way; seen from zero, they would meet all pivots in much the same order.
+
 Vectors and queries are packed into blocks of fixed size, and every query block meets every index
 block once, so no group grows with the data and no vector is left out.
 """
@@ -20,11 +23,11 @@ from pyspark.sql import functions as F
 from .common import column, table
 
 PIVOTS = 256
-NEAR_COPY = 0.8  # cosine from which two vectors are too much alike to both be pivots
+NEAR_COPY = 0.8  # cosine, seen from the centre, from which two vectors are too much alike to both be pivots
 POSTED = 128  # nearest pivots that describe a vector
 BLOCK = 4096  # vectors in an index block
 QUERY_BLOCK = 512
-RERANKED = 0.15  # share of an index block (10 k vectors at least) whose exact products a query computes
+RERANKED = 0.15  # share of an index block (10 k vectors at least, and ties) whose exact products a query computes
 
 
 def _usable(vector: Column) -> Column:
@@ -33,29 +36,38 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """Up to ``count`` vectors that point in clearly different directions.
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1. They are scaled by their largest component first, so no square overflows."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` clearly different directions, seen from the centre of all; and that centre.
 
     They are taken from the ``8 * count`` vectors with the smallest hashes, in a part of the table
     that is also chosen by hash. Without a distance between them, a large group of near copies
-    would hold many pivots that all say the same.
+    would hold many pivots that all say the same. The centre is the mean direction of the same vectors.
     """
     parts = 1 + vectors.count() // (100 * count)
     mark = F.xxhash64("vector")
     few = vectors.filter(F.pmod(F.shiftright(mark, 20), F.lit(parts)) == 0)
     rows = few.groupBy(mark.alias("mark")).agg(F.first("vector").alias("vector")).orderBy("mark").limit(8 * count).collect()
     found = np.array([r.vector for r in rows])
-    pointed = found / np.linalg.norm(found, axis=1, keepdims=True)
+    pointed = _directions(found)
+    centre = pointed.mean(0)
+    seen = pointed - centre
+    seen /= np.maximum(np.linalg.norm(seen, axis=1, keepdims=True), 1e-12)
     chosen: list[int] = []
     for i in range(len(found)):
-        if len(chosen) < count and (pointed[chosen] @ pointed[i]).max(initial=-1.0) < NEAR_COPY:
+        if len(chosen) < count and (seen[chosen] @ seen[i]).max(initial=-1.0) < NEAR_COPY:
             chosen.append(i)
-    return found[chosen].astype(np.float32)
+    return seen[chosen].astype(np.float32), centre
 
 
-def _ranks(vectors: np.ndarray, pivots: np.ndarray, posted: int) -> tuple[np.ndarray, np.ndarray]:
+def _ranks(vectors: np.ndarray, pivots: np.ndarray, centre: np.ndarray, posted: int) -> tuple[np.ndarray, np.ndarray]:
     """The nearest pivots of each vector in order, and each pivot's rank (``posted`` if not among them)."""
-    order = np.argsort(-(vectors.astype(np.float32) @ pivots.T), axis=1, kind="stable")[:, :posted]
+    order = np.argsort(-((_directions(vectors) - centre).astype(np.float32) @ pivots.T), axis=1, kind="stable")[:, :posted]
     ranks = np.full((len(vectors), len(pivots)), posted, np.int16)
     np.put_along_axis(ranks, order, np.arange(order.shape[1], dtype=np.int16)[None], 1)
     return order, ranks
@@ -96,7 +108,7 @@ def nearest(
     if size is None:
         return vectors.sparkSession.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
     found, asked = (df.filter(F.size("vector") == size.n) for df in (found, asked))
-    pivots = vectors.sparkSession.sparkContext.broadcast(choose_pivots(found))
+    known = vectors.sparkSession.sparkContext.broadcast(choose_pivots(found))
     index, blocks = _packed(found, BLOCK, "block")
     packed, _ = _packed(asked, QUERY_BLOCK, "part")
     meetings = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(index, "block")
@@ -106,7 +118,7 @@ def nearest(
             for row in range(batch.num_rows):
                 ids, own = _unpack(batch.column("block_rows")[row])
                 query_ids, asked_for = _unpack(batch.column("part_rows")[row])
-                yield _search_block(ids, own, query_ids, asked_for, pivots.value, k, reranked)
+                yield _search_block(ids, own, query_ids, asked_for, *known.value, k, reranked)
 
     best = meetings.select("block_rows", "part_rows").repartition(blocks).mapInArrow(search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -114,7 +126,7 @@ def nearest(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _search_block(ids, own, query_ids, asked_for, pivots, k, reranked) -> pa.RecordBatch:
+def _search_block(ids, own, query_ids, asked_for, pivots, centre, k, reranked) -> pa.RecordBatch:
     # Of equal vectors only the k + 1 smallest ids can be among a query's k nearest.
     _, same = np.unique(own, axis=0, return_inverse=True)
     by_vector = np.argsort(same.ravel(), kind="stable")
@@ -122,18 +134,17 @@ def _search_block(ids, own, query_ids, asked_for, pivots, k, reranked) -> pa.Rec
     kept = np.sort(by_vector[np.arange(len(ids)) - first <= k])
     ids, own = ids[kept], own[kept]
     posted = min(POSTED, len(pivots))
-    files = np.ascontiguousarray(_ranks(own, pivots, posted)[1].T)  # one inverted file for each pivot
-    orders, _ = _ranks(asked_for, pivots, posted)
+    files = np.ascontiguousarray(_ranks(own, pivots, centre, posted)[1].T)  # one inverted file for each pivot
+    orders, _ = _ranks(asked_for, pivots, centre, posted)
     # Ranks of pivots that only the other vector holds are counted through each vector's total.
     wanted = min(len(ids), max(10 * k, int(len(ids) * reranked)))
-    place = np.arange(len(ids))
     out_query, out_id, out_score = [], [], []
     outside = (posted - files).sum(0, dtype=np.int32)
     steps = np.arange(posted, dtype=np.int16)[:, None]
     for query_id, query, order in zip(query_ids, asked_for, orders):
         held = files[order]
         footrule = np.abs(held - steps).sum(0, dtype=np.int32) + outside - (posted - held).sum(0, dtype=np.int32)
-        near = place if wanted == len(ids) else np.argpartition(footrule.astype(np.int64) * len(ids) + place, wanted - 1)[:wanted]
+        near = np.flatnonzero(footrule <= np.partition(footrule, wanted - 1)[wanted - 1])  # with all that tie at the cut
         near = near[ids[near] != query_id]
         score = (own[near] * query).sum(1)
         top = np.lexsort((ids[near], -score))[:k]

@@ -265,3 +265,20 @@ def test_neighbours_recall_and_odd_vectors(spark):
         hits += len({r[1] for r in own} & set(best.tolist()))
     assert hits / (75 * 20) >= 0.9
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("dimensions", [32, 1])
+def test_neighbours_of_vectors_that_point_the_same_way(spark, dimensions):
+    rng = np.random.default_rng(3)
+    vectors = np.full((3000, 32), 3.0)
+    vectors[:, :dimensions] += rng.normal(size=(3000, dimensions))  # with one, few pivots differ and most footrules tie
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    found = neighbours.nearest(table, table.filter("vec_id % 50 == 0"), k=20).collect()
+    hits = 0
+    for q in range(0, 3000, 50):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        least = np.sort(scores)[-20]
+        hits += sum(r.score >= least - 1e-12 for r in found if r.query_id == q)
+    assert hits / (60 * 20) >= 0.9
