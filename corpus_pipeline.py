@@ -1,7 +1,7 @@
 """Clean a text corpus for model training, one stage after the other.
 
 Every stage takes the documents that its predecessor kept and returns those it keeps, with the same
-columns; the last one returns their tokens.
+columns; the last one returns their tokens and the text decoded from them.
 """
 
 from __future__ import annotations
@@ -42,9 +42,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's id, language, source and token ids."""
+    """Each document's id, language, source and token ids, and the text that the ids decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode.encode_texts(docs, model, keep=["doc_id", "lang", "source"])
+    return encode.decode_texts(encode.encode_texts(docs, model, keep=["doc_id", "lang", "source"]), model)
 
 
 STAGES = [

@@ -73,6 +73,6 @@ def decode_texts(df: DataFrame, model_path: str, ids: str = "token_ids", text: s
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: its token ids."""
+    """Per document: its token ids, and the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_texts(table(spark, sf_dir, "documents"), path, keep=["doc_id"])
+    return decode_texts(encode_texts(table(spark, sf_dir, "documents"), path, keep=["doc_id"]), path)

@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from engagelens.llm import decontaminate, encode, language_id, line_dedup, near_duplicates, neighbours, quality, repeats
 from engagelens.llm import token_counts, urls
 from engagelens.llm.components import connected_components
@@ -74,6 +75,15 @@ def test_encoding_counts_and_round_trip(docs, none, rows):
     assert encode.encode_texts(none, model_path()).count() == token_counts.count_tokens(none, model_path()).count() == 0
 
 
+def test_encoded_documents_are_decoded_too(spark, docs, rows, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(model_path()))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    texts = Counter((r[0], r[1]) for r in rows)
+    assert Counter((r.doc_id, r.decoded) for r in encode.encoded_documents(spark, str(tmp_path)).collect()) == texts
+    labelled = docs.selectExpr("doc_id", "text", "'en' AS lang", "'web' AS source")
+    assert Counter((r.doc_id, r.decoded) for r in corpus_pipeline.to_tokens(spark, labelled, "").collect()) == texts
+
+
 def test_benchmark_passages(spark, docs, none, rows):
     whole = rows[20][1].split("\n")[0]
     items = [(7, whole), (10, whole), (8, "Two WORDS"), (9, None), (11, ""), (None, words(12)), (7, whole)]
