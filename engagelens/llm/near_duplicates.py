@@ -58,7 +58,7 @@ def _sketches(texts: pa.Array, shingle: int) -> list[pa.Array]:
     keys = np.zeros((len(sets), BANDS), np.uint64)
     for row in range(ROWS):
         keys = mix(keys + minima[:, row::ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    signature = (minima >> np.uint32(24)).astype(np.uint8)
+    signature = minima.astype(np.uint8)  # the low bits: the high ones of a large set's minima are all zero
     offsets = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS)
     return [
         pa.array(sizes), pa.array(totals[0].view(np.int64)), pa.array(totals[1].view(np.int64)),

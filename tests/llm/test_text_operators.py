@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -149,6 +150,13 @@ def test_near_duplicates(docs, none, rows):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_signatures_of_long_unrelated_texts_differ():
+    long = words(5000)
+    signatures = near_duplicates._sketches(pa.array([long, words(5000), long + " end"]), 5)[4].to_pylist()
+    first, other, near = (np.frombuffer(s, np.uint8) for s in signatures)
+    assert np.mean(first == other) < 0.1 and np.mean(first == near) > 0.9
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3), (2, 1)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT")).collect()}
