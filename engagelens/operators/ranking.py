@@ -46,6 +46,30 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Dat
     )
 
 
+def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "position", size: str = "n") -> DataFrame:
+    """Add each row's 0-based BIGINT position within its group, and the number of rows in the group.
+
+    ``groups`` may be empty: the whole table is then one group. Null group values are equal to each
+    other. The rows of a large group stay spread over many tasks: each sorted partition counts its own
+    part of a group, and only these counts meet.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "numbered")
+    df.orderBy(*groups, *order).withColumn("_pos", F.monotonically_increasing_id()).write.parquet(path)
+    placed = spark.read.parquet(path).withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
+    names = [f"_group{k}" for k in range(len(groups))]
+    parts = placed.groupBy(F.col("_part").alias("_own"), *[F.col(g).alias(k) for g, k in zip(groups, names)]).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*names).orderBy("_own").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).withColumn(
+        size, F.sum("_rows").over(Window.partitionBy(*names)))
+    same = F.col("_part") == F.col("_own")
+    for group, key in zip(groups, names):
+        same &= F.col(group).eqNullSafe(F.col(key))
+    return placed.join(parts, same).withColumn(name, F.col("_before") + F.col("_pos") - F.col("_first")).select(
+        *df.columns, name, size)
+
+
 def top_and_bottom(ranked: DataFrame, k: int, rank_col: str = "rank", end_col: str = "end") -> DataFrame:
     """Rows ranked 1..k tagged 'top' and the last k ranks tagged 'bottom' (a row may be both)."""
     total = ranked.count()
