@@ -9,6 +9,7 @@ from the sequences opened last.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,32 +24,66 @@ from .common import column, slices, table
 LENGTH = 4096  # tokens of a sequence
 GROUP_TOKENS = 1 << 21  # a group is packed when it holds so many; bounds the memory of a task
 _PIECES = "start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
-_KNOWN_WORDS = 1 << 18  # words whose ids a task remembers; beyond, it starts over
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")  # one word for the tokenizer, then at most one mark
+_KNOWN_WORDS = 1 << 18  # words whose ids a task remembers; beyond, it forgets those not met again
 
 Piece = tuple[int, int, int]  # document, first token, number of tokens
 
 
 class WordIds:
-    """Token ids of whole texts, as little-endian 32-bit numbers, for a tokenizer that drops white space.
+    """Token ids of whole texts, as little-endian 32-bit numbers, for a tokenizer that drops white space and case.
 
     Such a tokenizer never looks across a space or line break, so each word is encoded once and its ids
-    are looked up from then on.
+    are looked up from then on. Most new words are plain letters with at most a mark behind them; their
+    letters are encoded together, and the tokens that end a word tell them apart.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        self._ends_word = np.zeros(self._library.get_vocab_size(), bool)
+        self._ends_word[[i for token, i in self._library.get_vocab().items() if token.endswith("</w>")]] = True
+        self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _learn_letters(self, runs: list[str]) -> None:
+        ids = np.array(self._library.encode(" ".join(runs), add_special_tokens=False).ids, "<u4")
+        ends, data = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist(), ids.tobytes()
+        self._words.update(zip(runs, (data[i:j] for i, j in zip([0, *ends], ends)), strict=True))
+
+    def _learn(self, words: list[str]) -> None:
+        other, marked, letters = [], [], set()
+        for word in words:
+            plain = _PLAIN.fullmatch(word)
+            if plain:
+                run, mark = plain.groups()
+                run = run.lower()
+                letters.add(run)
+                if mark or run != word:
+                    marked.append((word, run, mark))
+            else:
+                other.append(word)
+        letters -= self._words.keys()
+        if letters:
+            self._learn_letters(list(letters))
+        other += {mark for *_, mark in marked} - self._words.keys()
+        for word, found in zip(other, self._library.encode_batch_fast(other, add_special_tokens=False)):
+            self._words[word] = np.array(found.ids, "<u4").tobytes()
+        for word, run, mark in marked:
+            self._words[word] = self._words[run] + self._words[mark]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > _KNOWN_WORDS:
-            self._known = {}
-        new = list(set().union(*words) - self._known.keys())
-        for word, found in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, own)) for own in words]
+        if len(self._words) > _KNOWN_WORDS:
+            self._older, self._words = self._words, {}
+        new = set().union(*words) - self._words.keys()
+        known = new & self._older.keys()
+        self._words.update((word, self._older[word]) for word in known)
+        new -= known
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(self._words.__getitem__, own)) for own in words]
 
 
 @lru_cache(maxsize=1)
