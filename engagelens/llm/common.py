@@ -34,6 +34,12 @@ def without(df: DataFrame, names) -> DataFrame:
     return df.select(*[column(c) for c in df.columns if c.lower() not in taken])
 
 
+def set_aside(df: DataFrame, used: list[str]) -> tuple[DataFrame, list[Column]]:
+    """The frame with all columns but the used ones under names that clash with nothing, and how to select all back."""
+    held = {c: c if c in used else f"set_aside_{k}" for k, c in enumerate(df.columns)}
+    return df.select(*[column(c).alias(new) for c, new in held.items()]), [column(new).alias(c) for c, new in held.items()]
+
+
 def column(name: str) -> Column:
     """A column by its exact name, dots and spaces included."""
     return F.col("`" + name.replace("`", "``") + "`")

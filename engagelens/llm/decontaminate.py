@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import column, saved, table, utf8, with_columns_from_text
+from .common import column, saved, set_aside, table, utf8, with_columns_from_text
 from .words import ALPHANUMERIC, fingerprints, runs
 
 WINDOW = 10  # consecutive words of an item that make a match
@@ -194,8 +194,8 @@ def _merged(spans):
 
 def without_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The documents that repeat no passage of a benchmark item, with their own columns."""
-    found = find_benchmark_passages(docs, items, text)
-    return found.filter(F.size("hit_spans") == 0).select(*[column(c) for c in docs.columns])
+    renamed, own_columns = set_aside(docs, [text])
+    return find_benchmark_passages(renamed, items, text).filter(F.size("hit_spans") == 0).select(*own_columns)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

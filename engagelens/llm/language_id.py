@@ -108,8 +108,8 @@ def _spans(scores: np.ndarray) -> list[tuple[int, int, int]]:
     gain = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
     lowest = np.minimum(np.minimum.accumulate(gain, axis=0), 0.0)
     lowest[1:], lowest[0] = lowest[:-1].copy(), 0.0
-    if (gain - lowest).max() <= SWITCH_PENALTY:
-        return [(0, len(scores), best)]  # no stretch of words gains enough to pay for a change
+    if (gain - lowest).max() <= SWITCH_PENALTY / 2:
+        return [(0, len(scores), best)]  # not even two such stretches would pay for the change between them
     totals, came_from = scores[0].tolist(), []
     for row in scores[1:].tolist():
         top = max(totals)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import column, saved, table, utf8, with_columns_from_text
+from .common import column, saved, slices, table, utf8, with_columns_from_text
 from .components import connected_components
 from .words import SPACED, fingerprints, mix, runs
 
@@ -129,7 +129,8 @@ def _alike_signatures(batches: Iterator[pa.RecordBatch], least: float) -> Iterat
 
 def _confirmed_links(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links that hold on the full sets; of each connected part, those to its first member."""
-    for ids, sets in _groups(batches, lambda texts: shingle_sets(texts, shingle)):
+    parts = (part for batch in batches for part in slices(batch, 2))
+    for ids, sets in _groups(parts, lambda texts: shingle_sets(texts, shingle)):
         sizes = np.array([len(s) for s in sets])
         _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner = np.repeat(np.arange(len(sets)), sizes)
