@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelens.llm import decontaminate, encode, language_id, line_dedup, near_duplicates
-from engagelens.llm.common import saved, table
+from engagelens.llm.common import saved, set_aside, table
 
 SURE = 0.5  # share of a document's letters that its language must have
 
@@ -20,14 +20,16 @@ SURE = 0.5  # share of a document's letters that its language must have
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows; those without letters or a main language go."""
     model = language_id.train(docs.filter(~language_id.held_out()))
-    found = language_id.identify(docs.withColumn("_kept", F.struct(*docs.columns)), model, keep=["_kept", "text"])
-    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= SURE)).select("_kept.*")
+    renamed, own_columns = set_aside(docs, ["text"])
+    found = language_id.identify(renamed, model)
+    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= SURE)).select(*own_columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of three lines that stand in earlier ones; emptied documents go."""
-    left = line_dedup.remove_repeated_lines(docs)
-    kept = left.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
+    renamed, own_columns = set_aside(docs, ["doc_id", "text"])
+    left = line_dedup.remove_repeated_lines(renamed)
+    kept = left.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines"))).select(*own_columns)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
