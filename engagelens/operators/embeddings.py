@@ -1,21 +1,30 @@
-"""Item sequences, skip-gram item vectors and 2-D projections, on Spark ML.
+"""Item sequences, skip-gram item vectors and 2-D projections.
 
-``item_sequences`` builds one token list per entity with one shuffle. ``fit_item_vectors``
-trains Spark ML's skip-gram ``Word2Vec``; its vocabulary and vectors live on the driver, so
-the vocabulary must be bounded (a course catalogue is). ``project_2d`` centres vectors and
-projects them on the first two principal components with Spark ML's distributed PCA.
+``item_sequences`` builds one token list per entity with one shuffle. ``fit_item_vectors`` learns skip-gram
+vectors from how often items stand near each other, a table that no longer grows with the number of
+sequences. ``project_2d`` centres vectors and projects them on the first two principal components with Spark
+ML's distributed PCA.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA, StandardScaler, Word2Vec
+from hashlib import sha256
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tasks that train side by side, the same for every corpus size. One makes a seeded run repeat exactly;
-# more are faster on a large corpus, but the order in which their partial models are added then varies.
-PARTITIONS = 1
+from ..sources.io import written
+from ..sources.session import fresh_work_dir
+
+NEGATIVES = 5  # weight of the items that do not stand nearby, against those that do
+SAMPLE = 512  # such items that a round looks at; all of them if there are no more
+DECAY = 0.02  # pull of every vector towards zero
+NEWTON_STEPS = 4
+_VECTOR = "word STRING, vector ARRAY<DOUBLE>"
 
 
 def item_sequences(df: DataFrame, entity: str, token: str, out: str = "items") -> DataFrame:
@@ -23,32 +32,101 @@ def item_sequences(df: DataFrame, entity: str, token: str, out: str = "items") -
     return df.groupBy(entity).agg(F.sort_array(F.collect_list(token)).alias(out))
 
 
+def neighbour_counts(sequences: DataFrame, items: str, window: int) -> DataFrame:
+    """How often ``context`` stands within ``window`` places of ``word``, over all sequences."""
+
+    def beside(word: Column, at: Column) -> Column:
+        before = F.slice(items, F.greatest(at - window, F.lit(0)) + 1, F.least(at, F.lit(window)))
+        return F.transform(F.concat(before, F.slice(items, at + 2, window)), lambda c: F.struct(word.alias("word"), c.alias("context")))
+
+    pairs = sequences.select(F.inline(F.flatten(F.transform(items, beside))))
+    return pairs.groupBy("word", "context").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _start_vector(word: str, size: int, seed: int) -> list[float]:
+    """A random vector that depends on the word and the seed only."""
+    dice = np.random.default_rng(list(sha256(f"{seed} {word}".encode()).digest()))
+    return (dice.normal(size=size) / np.sqrt(size)).tolist()
+
+
+def _best_vector(near: np.ndarray, weight: np.ndarray, far: np.ndarray, far_weight: np.ndarray) -> np.ndarray:
+    """The vector that best tells the items nearby (weights adding up to 1) from those drawn at large."""
+    both = np.concatenate([near, far])
+    pull = np.concatenate([weight, np.zeros(len(far))])
+    total = np.concatenate([weight, NEGATIVES * far_weight])
+    vector = np.zeros(both.shape[1])
+    for _ in range(NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-np.clip(both @ vector, -30, 30)))
+        slope = both.T @ (pull - total * chance) - DECAY * vector
+        bend = (both * (total * np.maximum(chance * (1 - chance), 0.05))[:, None]).T @ both
+        vector = vector + np.linalg.solve(bend + DECAY * np.eye(len(vector)), slope)
+    return vector
+
+
+def _solver(far: np.ndarray, far_weight: np.ndarray):
+    """The step that turns one word's rows (``context``, ``n``, ``vector``) into its best vector."""
+
+    def solve(own):
+        near = own.filter(own["vector"].is_valid()).sort_by("context")
+        times, vectors = near["n"].to_numpy().astype(float), np.array(near["vector"].to_pylist()).reshape(-1, far.shape[1])
+        best = _best_vector(vectors, times / max(times.sum(), 1), far, far_weight)
+        return pa.table({"word": own["word"].slice(0, 1), "vector": pa.array([best.tolist()], pa.list_(pa.float64()))})
+
+    return solve
+
+
 def fit_item_vectors(
     sequences: DataFrame,
-    entity: str,
     items: str,
     size: int = 100,
     window: int = 2,
     min_count: int = 10,
-    epochs: int = 5,
+    rounds: int = 3,
     seed: int = 23,
-    partitions: int = PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Train skip-gram vectors; returns ``(word, vector ARRAY<DOUBLE>)`` for tokens seen ``min_count``+ times.
+    """Learn skip-gram vectors; returns ``(word, vector ARRAY<DOUBLE>)`` for tokens seen ``min_count``+ times.
+
+    A word's vector should have a large product with those of the items it stands near, and a small one with
+    items drawn at large. Words and contexts have vectors of their own. In each round all words find
+    their best vectors for the contexts as they are, and then all contexts theirs for the words. Within a
+    half round no vector depends on another, so any number of tasks (``partitions``, by default one per core)
+    shares the work and gives exactly the same vectors. A task holds the vectors of one word's neighbours.
 
-    The corpus is dealt by ``entity`` to ``partitions`` training tasks and sorted within them. Sequences
-    of any length are used whole. Without a token that is frequent enough the result is empty.
+    Sequences of any length are used whole. Without a token that is frequent enough the result is empty.
     """
-    words = sequences.select(F.explode(items).alias("word")).groupBy("word").count()
-    if words.filter(F.col("count") >= min_count).isEmpty():
-        return sequences.sparkSession.createDataFrame([], "word STRING, vector ARRAY<DOUBLE>")
-    longest = sequences.agg(F.max(F.size(items))).first()[0]
-    corpus = sequences.select(entity, items).repartition(partitions, entity).sortWithinPartitions(entity)
-    model = Word2Vec(
-        vectorSize=size, windowSize=window, minCount=min_count, maxIter=epochs, seed=seed,
-        numPartitions=partitions, maxSentenceLength=longest, inputCol=items, outputCol="_unused",
-    ).fit(corpus)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    spark = sequences.sparkSession
+    tokens = sequences.select(F.explode(items).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("times"))
+    words = written(tokens.filter(F.col("times") >= min_count), fresh_work_dir(spark, "frequent-items"))
+    if words.isEmpty():
+        return spark.createDataFrame([], _VECTOR)
+    frequent = neighbour_counts(sequences.select(items), items, window).join(words.select("word"), "word", "left_semi")
+    frequent = frequent.join(words.select(F.col("word").alias("context")), "context", "left_semi")
+    pairs = written(frequent, fresh_work_dir(spark, "item-pairs"))
+    tasks = partitions or spark.sparkContext.defaultParallelism
+
+    def started(batches):
+        for batch in batches:
+            names = batch.column(0)
+            vectors = pa.array([_start_vector(w, size, seed) for w in names.to_pylist()], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([names, vectors], names=["word", "vector"])
+
+    vectors = written(words.select("word").mapInArrow(started, _VECTOR), fresh_work_dir(spark, "item-vectors"))
+    # A word alone in all its sequences has no neighbours; it learns from the items at large only.
+    alone = words.join(pairs, "word", "left_anti").select("word", F.lit(None).cast("string").alias("context"), F.lit(0).cast("long").alias("n"))
+    pairs = pairs.select("word", "context", "n").unionByName(alone)
+    for half in range(2 * rounds - 1):
+        # Frequent items are more likely to be drawn; the draw depends on the words and the seed only.
+        dice = (F.pmod(F.xxhash64("word", F.lit(seed + half)), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
+        draw = words.select("word", (-F.log(dice) / F.pow("times", F.lit(0.75))).alias("late"), "times").orderBy("late", "word").limit(SAMPLE)
+        drawn = sorted(draw.join(vectors, "word").select("word", "times", "vector").collect())  # at most SAMPLE rows
+        far = np.array([row.vector for row in drawn])
+        share = np.array([float(row.times) for row in drawn]) ** (0.75 if len(drawn) < SAMPLE else 0)
+
+        solve = _solver(far, share / share.sum())
+        near = pairs.join(vectors.withColumnRenamed("word", "context"), "context", "left").repartition(tasks, "word")
+        vectors = written(near.groupBy("word").applyInArrow(solve, _VECTOR), fresh_work_dir(spark, "item-vectors"))
+    return vectors
 
 
 def complete(vec: str) -> Column:

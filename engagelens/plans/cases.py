@@ -21,6 +21,7 @@ from ..sources.io import written
 from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables
 
+SETTLED_DAYS = 60  # after so many days, a day's reports count as complete
 COUNT_COLUMNS = ["new_cases", "new_recoveries", "new_deaths"]
 TOTAL_COLUMNS = ["total_cases", "total_recoveries", "total_deaths"]
 
@@ -145,3 +146,35 @@ def missing_report_days(spark: SparkSession, base_dir: str) -> DataFrame:
     spans = reports.groupBy("area").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     calendar = spans.select("area", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day"))
     return calendar.join(reports.distinct(), ["area", "day"], "left_anti")
+
+
+def case_nowcast(spark: SparkSession, base_dir: str, as_of: str = "2021-06-30") -> DataFrame:
+    """The daily cases as they were known at the end of ``as_of``, with an estimate of those still to be reported.
+
+    Days of at least SETTLED_DAYS before tell which share of a day's cases arrives within how many days. A later
+    day's known cases are divided by the share that should have arrived by now. ``final_cases`` are those
+    that all reports give, for comparison.
+    """
+    now = F.to_date(F.lit(as_of))
+    reports = usable_reports(parse_reports(Tables(spark, base_dir).daily_counts))
+    arrived = F.date_from_unix_date(F.floor(F.unix_micros("reported_at") / 86_400_000_000).cast("int"))
+    reports = reports.select("day", arrived.alias("arrived"), F.coalesce("new_cases", F.lit(0)).alias("cases")).filter(F.col("day") <= now)
+    by_delay = reports.groupBy("day", "arrived").agg(F.sum("cases").alias("cases"), F.count(F.lit(1)).alias("reports"))
+    known = F.col("arrived") <= now
+    days = by_delay.groupBy("day").agg(
+        F.sum(F.when(known, F.col("cases"))).alias("known_cases"), F.sum("cases").alias("final_cases")
+    ).filter("known_cases is not null").withColumn("waited", F.datediff(now, "day"))
+    settled = by_delay.filter(known & (F.col("day") <= F.date_sub(now, SETTLED_DAYS))).groupBy(
+        F.datediff("arrived", "day").alias("waited")).agg(F.sum("cases").alias("settled"))
+    # One row per day and per length of delay: bounded by the calendar.
+    both = days.unionByName(settled, allowMissingColumns=True)
+    within = Window.orderBy("waited").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    every = Window.partitionBy()
+    share = F.when(F.sum("settled").over(every) > 0, F.coalesce(F.sum("settled").over(within), F.lit(0)) / F.sum("settled").over(every))
+    estimated = F.when(F.col("share_reported") > 0, F.col("known_cases") / F.col("share_reported")).otherwise(F.col("known_cases"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        both.withColumn("share_reported", share).filter(F.col("day").isNotNull()).withColumn("estimated_cases", estimated.cast("double"))
+        .withColumns({"total_known": F.sum("known_cases").over(so_far), "total_estimated": F.sum("estimated_cases").over(so_far)})
+        .select("day", "known_cases", "share_reported", "estimated_cases", "total_known", "total_estimated", "final_cases")
+    )

@@ -79,7 +79,7 @@ def code_labels(t: Tables) -> DataFrame:
 def vectors(t: Tables, min_count: int = 10, seed: int = 23) -> DataFrame:
     """Trained course vectors ``(course_code, occurrences, vector)`` for tokens seen ``min_count``+ times."""
     counts = token_counts(t)
-    trained = fit_item_vectors(sequences(t), "person_code", "courses", min_count=min_count, seed=seed)
+    trained = fit_item_vectors(sequences(t), "courses", min_count=min_count, seed=seed)
     return trained.join(counts.select("course_code", "occurrences"), trained["word"] == counts["course_code"]) \
         .select("course_code", "occurrences", "vector")
 

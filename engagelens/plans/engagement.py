@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import forum
 from ..functions.stats import r_squared
 from ..functions.text import student_name
+from ..operators.bands import value_bands
 from ..operators.cleaning import cap, fill_missing
 from ..operators.quantiles import quartile_means
 from ..operators.correlation import (
@@ -27,6 +28,9 @@ from ..operators.correlation import (
     slice_trendlines,
     trendlines,
 )
+from ..operators.resampling import REDRAWS, r_squared_intervals
+from ..sources.io import written
+from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables
 from .spine import spine
 
@@ -218,3 +222,22 @@ def course_posts_mark_quartiles(spark: SparkSession, base_dir: str) -> DataFrame
                          "final_mark", quartile="posts_quartile")
     return out.select("course_abbreviation", "posts_quartile", "n", F.col("min_number_of_posts").alias("min_posts"),
                       F.col("max_number_of_posts").alias("max_posts"), "mean_final_mark")
+
+
+def course_r_squared_intervals(spark: SparkSession, base_dir: str, redraws: int = REDRAWS, seed: int = 1) -> DataFrame:
+    """Per course: r² of posts with mark, and the range it takes in 95% of cases when the students are drawn anew."""
+    course = "course_abbreviation"
+    rows = written(engagement(Tables(spark, base_dir)).select(course, "vle_user_id", "number_of_posts", "final_mark"),
+                   fresh_work_dir(spark, "course-engagement"))
+    per_student = rows.select(course, "vle_user_id").distinct().groupBy(course).agg(F.count(F.lit(1)).alias("students"))
+    found = rows.groupBy(course).agg(F.count(F.lit(1)).alias("n"), r_squared("number_of_posts", "final_mark").alias("r_squared"))
+    limits = r_squared_intervals(rows, course, "vle_user_id", "number_of_posts", "final_mark", redraws, seed)
+    defined = F.col("r_squared").isNotNull()
+    return found.join(per_student, course).join(limits, course).select(
+        course, "n", "students", "r_squared", F.when(defined, F.col("low")).alias("low"), F.when(defined, F.col("high")).alias("high"))
+
+
+def course_post_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per course: the one to four bands of forum posts between which final marks differ most."""
+    found = value_bands(engagement(Tables(spark, base_dir)), "course_abbreviation", "number_of_posts", "final_mark")
+    return found.withColumnsRenamed({"from_x": "from_posts", "to_x": "to_posts", "average": "average_mark"})

@@ -74,7 +74,8 @@ def validation_error(method: str) -> Column:
 
 
 def _div(a: Column, b: int) -> Column:
-    return F.call_function("div", a, F.lit(b))
+    """Whole-number division that rounds down, for negative numbers too."""
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
 def with_birth_outputs(df: DataFrame, p: str) -> DataFrame:
@@ -110,16 +111,16 @@ def with_thirty_day_birth(df: DataFrame, p: str = "thirty_") -> DataFrame:
     a, m, d = _v("age_years"), _v("age_months"), _v("age_days")
     df = df.withColumn(f"{p}n0", (Y * 10000 + M * 100 + D) - (a * 10000 + m * 100 + d))
     n0 = F.col(f"{p}n0")
-    df = df.withColumn(f"{p}n1", F.when((n0 % 100 == 0) | (n0 % 100 > 30), n0 - 70).otherwise(n0))
+    df = df.withColumn(f"{p}n1", F.when((F.pmod(n0, F.lit(100)) == 0) | (F.pmod(n0, F.lit(100)) > 30), n0 - 70).otherwise(n0))
     n1 = F.col(f"{p}n1")
-    df = df.withColumn(f"{p}mm", _div(n1, 100) % 100)
+    df = df.withColumn(f"{p}mm", F.pmod(_div(n1, 100), F.lit(100)))
     mm = F.col(f"{p}mm")
     df = df.withColumn(f"{p}n2", F.when((mm == 0) | (mm > 12), n1 - 8800).otherwise(n1))
     n2 = F.col(f"{p}n2")
     df = df.withColumns({
         f"{p}year": _div(n2, 10000).cast("int"),
-        f"{p}month": (_div(n2, 100) % 100).cast("int"),
-        f"{p}day": (n2 % 100).cast("int"),
+        f"{p}month": F.pmod(_div(n2, 100), F.lit(100)).cast("int"),
+        f"{p}day": F.pmod(n2, F.lit(100)).cast("int"),
     })
     return with_birth_outputs(df, p)
 
@@ -215,6 +216,22 @@ def all_methods(records: DataFrame) -> DataFrame:
     return staged.select("id", F.inline(F.array(*rows)))
 
 
+def age_rules(records: DataFrame) -> DataFrame:
+    """Per record with usable dates and age: how far each way of counting back misses the typed birth date.
+
+    A stone mason or clerk worked out the age from the two dates; the rule that leads from the age back to the
+    birth date is the one that was used. Both do for many dates.
+    """
+    staged = with_exact_age(with_thirty_day_birth(with_calendar_birth(parse_fields(records), "cal_"), "thirty_"), "exact_")
+    usable = staged.filter(validation_error("B").isNull() & validation_error("D").isNull() & ~F.col("exact_bad_dates"))
+    birth = make_date_if_exists(_v("birth_year"), _v("birth_month"), _v("birth_day"))
+    found = usable.select("id", birth.alias("birth_date"), F.datediff("cal_date", birth).alias("calendar_off"),
+                          F.datediff("thirty_date", birth).alias("thirty_day_off"))
+    calendar, thirty_day = (F.coalesce(F.col(c) == 0, F.lit(False)) for c in ("calendar_off", "thirty_day_off"))
+    rule = F.when(calendar & thirty_day, "both").when(calendar, "calendar").when(thirty_day, "thirty_day").otherwise("neither")
+    return found.withColumn("rule", rule)
+
+
 # --- queries over (spark, base_dir) ------------------------------------------------------
 
 
@@ -278,3 +295,8 @@ def lifespan_age_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", _v("age_years").alias("typed_years"), _v("age_months").alias("typed_months"),
         _v("age_days").alias("typed_days"), F.col("x_years").alias("years"), F.col("x_months").alias("months"),
         F.col("x_days").alias("days"))
+
+
+def inscription_age_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each record's age at death was worked out by calendar months or by thirty-day months."""
+    return age_rules(Tables(spark, base_dir).lifespans)

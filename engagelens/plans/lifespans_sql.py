@@ -60,11 +60,11 @@ calp AS (
 _THIRTY = f"""
 t0 AS (SELECT *, (v_death_year * 10000 + v_death_month * 100 + v_death_day)
                  - (v_age_years * 10000 + v_age_months * 100 + v_age_days) AS n0 FROM parsed),
-t1 AS (SELECT *, CASE WHEN n0 % 100 = 0 OR n0 % 100 > 30 THEN n0 - 70 ELSE n0 END AS n1 FROM t0),
-t2 AS (SELECT *, CASE WHEN (n1 // 100) % 100 = 0 OR (n1 // 100) % 100 > 12 THEN n1 - 8800 ELSE n1 END AS n2
+t1 AS (SELECT *, CASE WHEN (((n0) % 100 + 100) % 100) = 0 OR (((n0) % 100 + 100) % 100) > 30 THEN n0 - 70 ELSE n0 END AS n1 FROM t0),
+t2 AS (SELECT *, CASE WHEN (((CAST(floor((n1) / 100.0) AS BIGINT)) % 100 + 100) % 100) = 0 OR (((CAST(floor((n1) / 100.0) AS BIGINT)) % 100 + 100) % 100) > 12 THEN n1 - 8800 ELSE n1 END AS n2
        FROM t1),
-thirty AS (SELECT id, {_error('8')} AS error, CAST(n2 // 10000 AS INTEGER) AS y,
-                  CAST((n2 // 100) % 100 AS INTEGER) AS m, CAST(n2 % 100 AS INTEGER) AS d FROM t2)"""
+thirty AS (SELECT id, {_error('8')} AS error, CAST(floor(n2 / 10000.0) AS INTEGER) AS y,
+                  CAST((((CAST(floor((n2) / 100.0) AS BIGINT)) % 100 + 100) % 100) AS INTEGER) AS m, CAST((((n2) % 100 + 100) % 100) AS INTEGER) AS d FROM t2)"""
 
 
 def _birth_select(src: str) -> str:

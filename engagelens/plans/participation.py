@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import forum
+from ..functions.stats import ols_slope, r_squared
 from ..functions.text import course_key_of_presentation
 from ..sources.tables import Tables
 
@@ -57,3 +58,53 @@ def module_drop_off(spark: SparkSession, base_dir: str) -> DataFrame:
         "course_abbreviation", "module_nr", "participants", "active",
         (F.col("active") / F.col("participants")).alias("share_active"),
         "dropped", (F.col("dropped") / F.col("active")).alias("drop_rate"))
+
+
+def time_to_next_course(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long students stay away before their next course, by customer tribe and subject.
+
+    A product-limit estimate: at each length at which someone returned, the share of those still away who stay
+    away longer. Students who have not returned yet count for as long as they have been seen to be away.
+    """
+    t = Tables(spark, base_dir)
+    group = ["customer_tribe", "subject_vertical"]
+    started = t.enrolment.filter(F.col("vle_user_id").isNotNull()).select("registration_id", "vle_user_id").join(
+        t.registration.select("registration_id", F.col("presentation_start_date").alias("start"), *group), "registration_id")
+    spells = started.select("vle_user_id", "start", *group).distinct()
+    starts = spells.groupBy("vle_user_id", "start").agg(F.collect_list(F.struct(*group)).alias("groups"))
+    following = F.lead("start").over(Window.partitionBy("vle_user_id").orderBy("start"))
+    latest = started.agg(F.max("start").alias("latest"))
+    away = starts.withColumn("next", following).crossJoin(F.broadcast(latest)).select(
+        F.datediff(F.coalesce("next", "latest"), "start").alias("days"), F.col("next").isNotNull().alias("back"), F.inline("groups"))
+    lengths = away.groupBy(*group, "days").agg(F.count(F.lit(1)).alias("spells"), F.count_if("back").alias("returned"))
+    # Lengths in days are bounded by the calendar, however many students there are.
+    longest_first = Window.partitionBy(*group).orderBy(F.col("days").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    shortest_first = Window.partitionBy(*group).orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    ended = lengths.withColumn("at_risk", F.sum("spells").over(longest_first)).filter("returned > 0")
+    share = F.product(1 - F.col("returned") / F.col("at_risk")).over(shortest_first)
+    return ended.withColumn("share_away", share).select(*group, "days", "at_risk", "returned", "share_away")
+
+
+def module_posts_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether students post more before better module grades or after them: five rows, gaps -2 to 2 modules.
+
+    Grades and posts are taken as differences from the student's own means in the course, so that keen
+    students do not count as a link between the two. Each grade meets the posts ``gap`` modules later.
+    """
+    t = Tables(spark, base_dir)
+    student, module = ["user_id", "course_id"], ["course_id", "course_module_id"]
+    grades = t.module_grades.filter(F.col("module_grade").isNotNull()).groupBy(*student, "course_module_id").agg(
+        F.avg(F.least("module_grade", F.lit(100.0))).alias("grade"))
+    posts = t.activities.filter(forum.module_strict()).groupBy(*student, "course_module_id").agg(F.sum("all_posts").alias("posts"))
+    numbers = t.activities.groupBy(*module).agg(F.min("module_nr_from_name").alias("number")).filter("number is not null")
+    own = Window.partitionBy(*student)
+    # Rounded, since a student's equal values can differ from their mean by rounding noise.
+    rows = grades.join(posts, [*student, "course_module_id"], "left").join(numbers, module).fillna(0, ["posts"]).select(
+        *student, "number", *[F.round(F.col(c) - F.avg(c).over(own), 9).alias(c) for c in ("grade", "posts")])
+    gaps = F.explode(F.array(*map(F.lit, range(-2, 3)))).alias("gap")
+    wanted = rows.select(*student, "number", "grade", gaps).withColumn("number", F.col("number") + F.col("gap"))
+    pairs = wanted.join(rows.select(*student, "number", "posts"), [*student, "number"])
+    found = pairs.groupBy("gap").agg(F.count(F.lit(1)).alias("n"), ols_slope("posts", "grade").alias("marks_per_post"),
+                                     r_squared("posts", "grade").alias("r_squared"))
+    every = spark.range(-2, 3).select(F.col("id").cast("int").alias("gap"))
+    return every.join(found, "gap", "left").fillna(0, ["n"])

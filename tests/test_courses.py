@@ -62,11 +62,13 @@ def test_planted_groups_are_closer(spark):
     seqs = item_sequences(df, "person", "course", out="items")
     from engagelens.operators.embeddings import fit_item_vectors
 
-    vecs = {r.word: np.array(r.vector) for r in fit_item_vectors(seqs, "person", "items").collect()}
+    vecs = {r.word: np.array(r.vector) for r in fit_item_vectors(seqs, "items").collect()}
 
     def cos(a, b):
         return float(vecs[a] @ vecs[b] / np.linalg.norm(vecs[a]) / np.linalg.norm(vecs[b]))
 
+    again = fit_item_vectors(seqs.repartition(5), "items", partitions=3).collect()
+    assert {r.word: r.vector for r in again} == {w: v.tolist() for w, v in vecs.items()}
     within = np.mean([cos("G1", "G2"), cos("H1", "H2"), cos("G3", "G4"), cos("H3", "H4")])
     across = np.mean([cos("G1", "H1"), cos("G2", "H2"), cos("G3", "H3"), cos("G4", "H4")])
     assert within > across
@@ -166,12 +168,12 @@ def test_no_frequent_token_and_long_sequences(spark):
     from engagelens.operators.embeddings import fit_item_vectors, project_2d
 
     rare = spark.createDataFrame([(1, ["a", "b"])], "person INT, items ARRAY<STRING>")
-    empty = fit_item_vectors(rare, "person", "items")
+    empty = fit_item_vectors(rare, "items")
     assert empty.columns == ["word", "vector"] and empty.count() == 0
     assert project_2d(empty, "vector").count() == 0
     # Past the thousandth token only these two words stand together.
     long = spark.createDataFrame([(1, ["a"] * 1500 + ["b", "c"] * 20)], "person INT, items ARRAY<STRING>")
-    assert {r.word for r in fit_item_vectors(long, "person", "items").collect()} == {"a", "b", "c"}
+    assert {r.word for r in fit_item_vectors(long, "items").collect()} == {"a", "b", "c"}
 
 
 def test_neighbours_of_proportional_and_nan_vectors(spark):
