@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.layout import neighbour_map
 from ..operators.spread import join_spread
 from ..sources.io import written
 from ..sources.session import fresh_work_dir
@@ -56,3 +57,13 @@ def person_course_recommendations(spark: SparkSession, base_dir: str, k: int = 1
             F.struct("rank", F.col("candidate").alias("course_code"), "course_abbreviation", "score")).alias("offers"))
     )
     return join_spread(people, offers, ["courses"], "person_code").select("person_code", F.inline("offers"))
+
+
+def course_neighbour_map(spark: SparkSession, base_dir: str, seed: int = 7) -> DataFrame:
+    """A map of all courses that anyone holds, on which courses that share people lie close together."""
+    t = Tables(spark, base_dir)
+    held = written(person_tokens(t).distinct(), fresh_work_dir(spark, "held-courses"))
+    similar = course_similarities(held).withColumnsRenamed({"course_code": "item", "candidate": "other"})
+    places = neighbour_map(held.select(F.col("course_code").alias("item")).distinct(), similar, seed=seed)
+    labels = code_labels(t).select(F.col("course_code").alias("item"), "course_abbreviation")
+    return places.join(labels, "item", "left").select(F.col("item").alias("course_code"), "course_abbreviation", "x", "y")
