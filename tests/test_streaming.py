@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
+import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from engagelens.plans import cases as C
+from engagelens.plans import engagement as E
 from engagelens.streaming import cases as SC
+from engagelens.streaming import courses as SR
 from engagelens.streaming import posts as SP
 from engagelens.streaming import upsert_log as U
 from engagelens.sources.tables import read_table
@@ -75,6 +80,46 @@ def test_posts_stream_matches_batch_sum(spark, root):
     assert _rows(got) == _rows(expected)
 
 
+def _ranking(df):
+    return {r.course_abbreviation: (r.n, r["rank"], r.r_squared and round(r.r_squared, 9)) for r in df.collect()}
+
+
+@pytest.mark.parametrize("first", ["activities", "enrolment"])
+def test_course_ranking_stream_equals_batch_after_restarts(spark, root, first):
+    base = os.path.join(root, "odd")
+    work = tempfile.mkdtemp(prefix="stream-")
+    second = "enrolment" if first == "activities" else "activities"
+    staged = {}
+    for name in (first, second):
+        mixed = read_table(spark, base, name).withColumn("_o", F.xxhash64(F.lit(first), "*"))
+        staged[name] = _land(mixed, os.path.join(work, "staged", name), 2, "_o")
+        os.makedirs(os.path.join(work, name))
+    for step, (name, part) in enumerate([(first, 0), (second, 0), (second, 1), (first, 1)]):
+        os.rename(staged[name][part], os.path.join(work, name, f"batch-{part}"))
+        if step:  # both folders hold files from the second step on
+            SR.start_student_changes(spark, os.path.join(work, "activities", "*"), os.path.join(work, "enrolment", "*"), base,
+                                     os.path.join(work, "out"), files_per_trigger=1).awaitTermination()
+            if step > 1:
+                SR.start_course_ranking(spark, os.path.join(work, "out")).awaitTermination()
+    found = _ranking(SR.current_ranking(spark, os.path.join(work, "out")))
+    assert len(found) > 5 and found == _ranking(E.course_r_squared(spark, base))
+
+
+def test_r_squared_of_sums_equals_the_correlation_and_knows_constant_columns(spark):
+    cases = {"line": ([0, 1, 5], [50.1, 60.1, 100.1]), "cloud": ([3, 0, 0, 9], [71.3, 20.0, 99.9, 64.2]),
+             "same posts": ([7, 7, 7], [1.0, 2.0, 3.0]), "same marks": ([1, 2, 4], [33.3, 33.3, 33.3]), "one": ([4], [50.0])}
+    rows = []
+    for name, (x, marks) in cases.items():
+        y = [round(m * SR.MARK_UNITS) for m in marks]
+        products = [sum(a * b for a, b in zip(*pair)) for pair in ((x, x), (y, y), (x, y))]
+        rows.append((name, *map(Decimal, (len(x), sum(x), sum(y), *products))))
+    sums = spark.createDataFrame(rows, SR.CHANGES)
+    found = {r[0]: r[1] for r in sums.select("course_abbreviation", SR.r_squared_of_sums()).collect()}
+    for name in ("line", "cloud"):
+        assert found.pop(name) == pytest.approx(np.corrcoef(*cases[name])[0, 1] ** 2, abs=1e-12)
+    assert set(found.values()) == {None}
+
+
 def test_upsert_table_compacts_and_tolerates_reruns(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
     schema = "k string, v long"
