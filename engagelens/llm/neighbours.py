@@ -4,13 +4,15 @@ A vector is described by the order in which it meets its nearest pivots. Vectors
 together meet them in nearly the same order, so the footrule distance of two orders (the sum of
 the differences in rank) ranks candidates without comparing vectors. Inverted files, one for each
 pivot, hold the rank that the pivot has for every vector; a query adds up the files of its own
-pivots. The best candidates are then ranked again by their exact inner product.
+pivots. A long vector can have a larger product than a closer one, so candidates are ranked by their
+length times the cosine that their footrule distance suggests. The best ones are then ranked again by
+their exact inner product.
 
 Directions are seen from the centre of the data. Many text models give vectors that all point
 roughly the same way; seen from zero, they would meet all pivots in much the same order.
 
-Vectors and queries are packed into blocks of fixed size, and every query block meets every index
-block once, so no group grows with the data and no vector is left out.
+Vectors and queries are packed into blocks of fixed size. Each index block goes to one task, and the
+query blocks pass through it one after the other, so no group grows with the data and no vector is left out.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ BLOCK = 4096  # vectors in an index block
 QUERY_BLOCK = 512
 RERANKED = 0.15  # share of an index block (10 k vectors at least, and ties) whose exact products a query computes
 
+PROBES = 256  # vectors of an index block whose cosines show a query what a footrule distance means
+
 
 def _usable(vector: Column) -> Column:
     """Whether a vector has only finite components, and one that is not zero."""
@@ -73,11 +77,11 @@ def _ranks(vectors: np.ndarray, pivots: np.ndarray, centre: np.ndarray, posted:
     return order, ranks
 
 
-def _packed(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """Rows of ``size`` vectors or so, numbered by ``name``, each with its vectors as one array."""
+def _packed(vectors: DataFrame, size: int, dealt_by: Column) -> tuple[DataFrame, int]:
+    """Rows of ``size`` vectors or so: a number, and the vectors as one array."""
     blocks = 1 + vectors.count() // size
-    numbered = vectors.withColumn(name, F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).cast("int"))
-    return numbered.groupBy(name).agg(F.array_sort(F.collect_list(F.struct("id", "vector"))).alias(f"{name}_rows")), blocks
+    numbered = vectors.withColumn("number", F.pmod(dealt_by, F.lit(blocks)).cast("int"))
+    return numbered.groupBy("number").agg(F.array_sort(F.collect_list(F.struct("id", "vector"))).alias("rows")), blocks
 
 
 def _unpack(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +99,8 @@ def nearest(
     ``queries`` has the columns of ``vectors``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``, ties by smaller id. Vectors that are null, zero or hold a null or non-finite
     component take no part, nor do those without an id or with a length other than the most
-    common one. A query never finds rows with its own id. Repeated rows are found like others.
+    common one. A query never finds rows with its own id. Repeated rows are found like others, but rows of
+    ``queries`` with one id are one query; should their vectors differ, the smallest counts.
     """
     def clean(df):
         return df.select(column(vec_id).cast("long").alias("id"), column(vector).cast("array<double>").alias("vector")).filter(
@@ -109,51 +114,76 @@ def nearest(
         return vectors.sparkSession.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
     found, asked = (df.filter(F.size("vector") == size.n) for df in (found, asked))
     known = vectors.sparkSession.sparkContext.broadcast(choose_pivots(found))
-    index, blocks = _packed(found, BLOCK, "block")
-    packed, _ = _packed(asked, QUERY_BLOCK, "part")
-    meetings = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(index, "block")
+    index, blocks = _packed(found, BLOCK, F.monotonically_increasing_id())
+    packed, _ = _packed(asked.groupBy("id").agg(F.min("vector").alias("vector")), QUERY_BLOCK, F.xxhash64("id"))
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    meetings = index.select(F.col("number").alias("block"), F.lit(-1).alias("part"), "rows").unionByName(
+        packed.select(everywhere.alias("block"), F.col("number").alias("part"), "rows"))
 
     def search(batches):
+        block = None
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids, own = _unpack(batch.column("block_rows")[row])
-                query_ids, asked_for = _unpack(batch.column("part_rows")[row])
-                yield _search_block(ids, own, query_ids, asked_for, *known.value, k, reranked)
-
-    best = meetings.select("block_rows", "part_rows").repartition(blocks).mapInArrow(search, schema)
+            for part, rows in zip(batch.column("part").to_pylist(), batch.column("rows")):
+                if part < 0:  # an index block comes before its queries
+                    block = _Block(*_unpack(rows), *known.value, k, reranked)
+                else:
+                    yield block.search(*_unpack(rows))
+
+    placed = meetings.repartition(2 * blocks, "block").sortWithinPartitions("block", "part")
+    best = placed.select("part", "rows").mapInArrow(search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _search_block(ids, own, query_ids, asked_for, pivots, centre, k, reranked) -> pa.RecordBatch:
-    # Of equal vectors only the k + 1 smallest ids can be among a query's k nearest.
-    _, same = np.unique(own, axis=0, return_inverse=True)
-    by_vector = np.argsort(same.ravel(), kind="stable")
-    first = np.searchsorted(same.ravel()[by_vector], same.ravel()[by_vector])
-    kept = np.sort(by_vector[np.arange(len(ids)) - first <= k])
-    ids, own = ids[kept], own[kept]
-    posted = min(POSTED, len(pivots))
-    files = np.ascontiguousarray(_ranks(own, pivots, centre, posted)[1].T)  # one inverted file for each pivot
-    orders, _ = _ranks(asked_for, pivots, centre, posted)
-    # Ranks of pivots that only the other vector holds are counted through each vector's total.
-    wanted = min(len(ids), max(10 * k, int(len(ids) * reranked)))
-    out_query, out_id, out_score = [], [], []
-    outside = (posted - files).sum(0, dtype=np.int32)
-    steps = np.arange(posted, dtype=np.int16)[:, None]
-    for query_id, query, order in zip(query_ids, asked_for, orders):
-        held = files[order]
-        footrule = np.abs(held - steps).sum(0, dtype=np.int32) + outside - (posted - held).sum(0, dtype=np.int32)
-        near = np.flatnonzero(footrule <= np.partition(footrule, wanted - 1)[wanted - 1])  # with all that tie at the cut
-        near = near[ids[near] != query_id]
-        score = (own[near] * query).sum(1)
-        top = np.lexsort((ids[near], -score))[:k]
-        out_query.append(np.full(len(top), query_id))
-        out_id.append(ids[near][top])
-        out_score.append(score[top])
-    arrays = [np.concatenate(a) if a else np.zeros(0) for a in (out_query, out_id, out_score)]
-    kinds = (np.int64, np.int64, np.float64)
-    return pa.RecordBatch.from_arrays([pa.array(a.astype(t)) for a, t in zip(arrays, kinds)], names=["query_id", "vec_id", "score"])
+class _Block:
+    """The inverted files of an index block, ready for queries."""
+
+    def __init__(self, ids, own, pivots, centre, k, reranked):
+        # Of equal vectors only the k + 1 smallest ids can be among a query's k nearest.
+        _, same = np.unique(own, axis=0, return_inverse=True)
+        by_vector = np.argsort(same.ravel(), kind="stable")
+        first = np.searchsorted(same.ravel()[by_vector], same.ravel()[by_vector])
+        kept = np.sort(by_vector[np.arange(len(ids)) - first <= k])
+        self.ids, self.own = ids[kept], own[kept]
+        self.pivots, self.centre, self.k = pivots, centre, k
+        self.posted = min(POSTED, len(pivots))
+        self.files = np.ascontiguousarray(_ranks(self.own, pivots, centre, self.posted)[1].T)  # one for each pivot
+        # Ranks of pivots that only the other vector holds are counted through each vector's total.
+        self.outside = (self.posted - self.files).sum(0, dtype=np.int32)
+        self.wanted = min(len(self.ids), max(10 * k, int(len(self.ids) * reranked)))
+        scaled = np.linalg.norm(self.own / np.abs(self.own).max(), axis=1)
+        # In steps of one percent, so that vectors of one length tie whatever their rounding.
+        self.lengths = np.exp2(np.round(np.log2(np.maximum(scaled, 1e-300)) * 64) / 64)
+        self.probes = np.linspace(0, len(self.ids) - 1, min(len(self.ids), PROBES)).astype(int)
+        self.probed = _directions(self.own[self.probes])
+
+    def _promise(self, footrule: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        """Each vector's length times its likely cosine: a line through the cosines of some vectors."""
+        apart, cosine = footrule[self.probes].astype(float), self.probed @ direction
+        spread = apart - apart.mean()
+        slope = min(0.0, (spread @ cosine) / max(spread @ spread, 1e-12))
+        return self.lengths * (cosine.mean() + slope * (footrule - apart.mean()))
+
+    def search(self, query_ids, asked_for) -> pa.RecordBatch:
+        orders, _ = _ranks(asked_for, self.pivots, self.centre, self.posted)
+        steps = np.arange(self.posted, dtype=np.int16)[:, None]
+        out_query, out_id, out_score = [], [], []
+        for query_id, query, direction, order in zip(query_ids, asked_for, _directions(asked_for), orders):
+            held = self.files[order]
+            footrule = np.abs(held - steps).sum(0, dtype=np.int32) + self.outside - (self.posted - held).sum(0, dtype=np.int32)
+            promise = self._promise(footrule, direction)
+            near = np.flatnonzero(promise >= np.partition(promise, -self.wanted)[-self.wanted])  # with all that tie at the cut
+            near = near[self.ids[near] != query_id]
+            score = (self.own[near] * query).sum(1)
+            top = np.lexsort((self.ids[near], -score))[:self.k]
+            out_query.append(np.full(len(top), query_id))
+            out_id.append(self.ids[near][top])
+            out_score.append(score[top])
+        arrays = [np.concatenate(a) if a else np.zeros(0) for a in (out_query, out_id, out_score)]
+        kinds = (np.int64, np.int64, np.float64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(a.astype(t)) for a, t in zip(arrays, kinds)], names=["query_id", "vec_id", "score"])
 
 
 def embedding_searches(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -300,3 +300,23 @@ def test_neighbours_of_vectors_that_point_the_same_way(spark, dimensions):
         least = np.sort(scores)[-20]
         hits += sum(r.score >= least - 1e-12 for r in found if r.query_id == q)
     assert hits / (60 * 20) >= 0.9
+
+
+@pytest.mark.parametrize("spread", [0.25, 1.0])
+def test_neighbours_of_vectors_with_unequal_lengths(spark, spread):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(4000, 32))
+    vectors *= (np.exp(spread * rng.normal(size=4000)) / np.linalg.norm(vectors, axis=1))[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([*rows, rows[100]], "vec_id BIGINT, embedding ARRAY<DOUBLE>")  # a repeated query row
+    found = neighbours.nearest(table, table.filter("vec_id % 50 == 0"), k=20).collect()
+    hits = 0
+    for q in range(0, 4000, 50):
+        own = [r for r in found if r.query_id == q]
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len({r.vec_id for r in own} & set(np.argsort(-scores)[:20].tolist()))
+        assert sorted(r["rank"] for r in own) == list(range(1, 21))
+        if q == 100:
+            assert len({r.vec_id for r in own}) == 20
+    assert hits / (80 * 20) >= 0.9
