@@ -150,7 +150,7 @@ class _Block:
         self.posted = min(POSTED, len(pivots))
         self.files = np.ascontiguousarray(_ranks(self.own, pivots, centre, self.posted)[1].T)  # one for each pivot
         # Ranks of pivots that only the other vector holds are counted through each vector's total.
-        self.outside = (self.posted - self.files).sum(0, dtype=np.int32)
+        self.outside = (self.posted - self.files).sum(0, dtype=np.int32) - self.posted**2
         self.wanted = min(len(self.ids), max(10 * k, int(len(self.ids) * reranked)))
         scaled = np.linalg.norm(self.own / np.abs(self.own).max(), axis=1)
         # In steps of one percent, so that vectors of one length tie whatever their rounding.
@@ -158,9 +158,9 @@ class _Block:
         self.probes = np.linspace(0, len(self.ids) - 1, min(len(self.ids), PROBES)).astype(int)
         self.probed = _directions(self.own[self.probes])
 
-    def _promise(self, footrule: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        """Each vector's length times its likely cosine: a line through the cosines of some vectors."""
-        apart, cosine = footrule[self.probes].astype(float), self.probed @ direction
+    def _promise(self, footrule: np.ndarray, cosine: np.ndarray) -> np.ndarray:
+        """Each vector's length times its likely cosine, from a line through those of the probes."""
+        apart = footrule[self.probes].astype(float)
         spread = apart - apart.mean()
         slope = min(0.0, (spread @ cosine) / max(spread @ spread, 1e-12))
         return self.lengths * (cosine.mean() + slope * (footrule - apart.mean()))
@@ -169,10 +169,13 @@ class _Block:
         orders, _ = _ranks(asked_for, self.pivots, self.centre, self.posted)
         steps = np.arange(self.posted, dtype=np.int16)[:, None]
         out_query, out_id, out_score = [], [], []
-        for query_id, query, direction, order in zip(query_ids, asked_for, _directions(asked_for), orders):
+        cosines = _directions(asked_for) @ self.probed.T  # all at once: small products keep idle threads busy
+        for query_id, query, cosine, order in zip(query_ids, asked_for, cosines, orders):
             held = self.files[order]
-            footrule = np.abs(held - steps).sum(0, dtype=np.int32) + self.outside - (self.posted - held).sum(0, dtype=np.int32)
-            promise = self._promise(footrule, direction)
+            differences = np.abs(held - steps)
+            differences += held  # sums of up to 2 * POSTED ** 2 fit into 16 bits
+            footrule = differences.view(np.uint16).sum(0, dtype=np.uint16) + self.outside
+            promise = self._promise(footrule, cosine)
             near = np.flatnonzero(promise >= np.partition(promise, -self.wanted)[-self.wanted])  # with all that tie at the cut
             near = near[self.ids[near] != query_id]
             score = (self.own[near] * query).sum(1)
