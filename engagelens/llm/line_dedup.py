@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .common import column, table, without
 
 WINDOW = 3
+BLANK = " \t\r\f\v"
 
 
 def remove_repeated_lines(
@@ -32,7 +33,7 @@ def remove_repeated_lines(
     # A window's fingerprint holds its lines' lengths and contents; blank windows give null.
     found = F.transform(
         F.sequence(F.lit(1), F.size("_lines") - window + 1),
-        lambda i: F.when(F.trim(F.array_join(F.slice("_lines", i, window), "")) != "", F.xxhash64(F.slice("_lines", i, window))),
+        lambda i: F.when(F.btrim(F.array_join(F.slice("_lines", i, window), ""), F.lit(BLANK)) != "", F.xxhash64(F.slice("_lines", i, window))),
     )
     windows = (
         rows.select("_id", "_hash", lines.alias("_lines")).filter(F.size("_lines") >= window)

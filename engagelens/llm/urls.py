@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import column, saved, table, without
+from .common import column, saved, table
 
 ORDER = 4  # characters of context at most
 SMOOTHING = 4.0  # weight of the next shorter context, in characters seen
@@ -124,12 +124,17 @@ def score(urls: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
-    """The gain that best separates good from bad rows: both kinds of error count by their share."""
+    """The gain that best separates good from bad rows: both kinds of error count by their share.
+
+    Without rows of both kinds it is 0.
+    """
     cell = F.round(F.greatest(F.least("gain", F.lit(5.0)), F.lit(-5.0)), 2)
     cells = scored.groupBy(cell.alias("cell")).agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
     ).orderBy("cell").collect()  # at most 1001 rows
-    good, bad = (max(1, sum(c[k] for c in cells)) for k in ("good", "bad"))
+    good, bad = (sum(c[k] for c in cells) for k in ("good", "bad"))
+    if not good or not bad:
+        return 0.0
     best, threshold, lost, stopped = -1.0, 0.0, 0, 0
     for lower, upper in zip(cells, cells[1:]):
         lost, stopped = lost + lower["good"], stopped + lower["bad"]
@@ -144,26 +149,30 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: list[Rule] | None = No
     The rule that fits best decides; without one, the models do. A null URL, or one without
     ``://``, has an empty host and path; it is judged by the models from its text, and a null or
     empty text has gain 0. Repeated rows are judged alike. Without examples of both kinds
-    every gain is 0 and the verdict ``allow``. Existing columns with these names are replaced.
+    every gain is 0 and the verdict ``allow``. Existing columns with these names are replaced. All
+    columns are written to the work folder once, so select those you need first.
     """
     new = ["host", "path", "rule", "verdict", "gain"]
-    marked = pages.withColumns({"_url": column(url), "_row": F.monotonically_increasing_id()})
+    kept = {c: f"set_aside_{k}" for k, c in enumerate(pages.columns) if c.lower() not in new}
     host, path = url_parts(F.col("_url"))
-    rows = without(marked, new).withColumns({"host": host, "path": path})
-    rows = rows.withColumn("_found", matching_rule(F.col("host"), F.col("path"), RULES if rules is None else rules))
-    rows = rows.withColumns({
-        "rule": F.col("_found.rule"), "verdict": F.col("_found.verdict"),
-        "said": F.lower(F.coalesce("_url", F.lit(""))),
-    }).drop("_found", "_url")
+    rows = pages.select(column(url).alias("_url"), *[column(c).alias(own) for c, own in kept.items()])
+    rows = rows.withColumns({"host": host, "path": path, "said": F.lower(F.coalesce("_url", F.lit("")))})
+    found = matching_rule(F.col("host"), F.col("path"), RULES if rules is None else rules)
+    rows = rows.withColumns({"rule": found["rule"], "verdict": found["verdict"], "_row": F.monotonically_increasing_id()})
+    rows = saved(rows.drop("_url"), "url-rows")  # a row keeps its number, whatever is computed again
     fold = F.crc32(F.col("said").cast("binary")) % 4 == 0
     good = F.col("verdict") == "allow"
-    model = train(rows.select("said", F.when(~fold, good).alias("good")))
-    check = rows.filter(F.col("rule").isNotNull() & fold).select("_row", "said", good.alias("good"))
-    threshold = calibrated_threshold(score(check, model).join(check, "_row"))
-    open_rows = score(rows.filter("rule is null"), model)
-    return rows.join(open_rows, "_row", "left").withColumn(
-        "verdict", F.coalesce("verdict", F.when(F.col("gain") >= threshold, "allow").otherwise("block"))
-    ).drop("_row", "said")
+    taught = rows.filter(~fold).agg(F.count_if(good).alias("good"), F.count_if(~good).alias("bad")).first()
+    if taught["good"] and taught["bad"]:
+        model = train(rows.select("said", F.when(~fold, good).alias("good")))
+        check = rows.filter(F.col("rule").isNotNull() & fold).select("_row", "said", good.alias("good"))
+        threshold = calibrated_threshold(score(check, model).join(check, "_row"))
+        rows = rows.join(score(rows.filter(F.col("rule").isNull() & (F.col("said") != "")), model), "_row", "left")
+    else:
+        threshold, rows = 0.0, rows.withColumn("gain", F.lit(None).cast("double"))
+    judged = rows.withColumn("gain", F.when(F.col("rule").isNull(), F.coalesce("gain", F.lit(0.0))))
+    judged = judged.withColumn("verdict", F.coalesce("verdict", F.when(F.col("gain") >= threshold, "allow").otherwise("block")))
+    return judged.select(*[F.col(own).alias(c) for c, own in kept.items()], *new)
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -132,6 +132,23 @@ def _shingles(text, size):
     return {tuple(own[i:i + size]) for i in range(max(len(own) - size + 1, min(len(own), 1)))}
 
 
+def test_repeated_lines_equal_a_plain_search(spark):
+    dice = random.Random(8)
+    texts = ["\n".join(dice.choice(["a", "b", "c", "\r", " \t"]) for _ in range(dice.randint(0, 12))) for _ in range(60)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        lines, lost = text.split("\n"), set()
+        for at in range(len(lines) - 2):
+            window = tuple(lines[at:at + 3])
+            if "".join(window).strip():
+                lost |= {at, at + 1, at + 2} if window in seen else set()
+                seen.add(window)
+        expected[i] = ("\n".join(line for at, line in enumerate(lines) if at not in lost), len(lines), len(lost))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = line_dedup.remove_repeated_lines(docs).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in found} == expected
+
+
 def test_near_duplicates(docs, none, rows):
     named = {r[0]: _shingles(r[1], 3) for r in rows if r[0] is not None}
     expected = {i: i for i in named}
@@ -237,6 +254,21 @@ def test_urls(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_without_examples_of_both_kinds_or_without_text(spark):
+    good = [(f"https://site{i}.org/read/{i}", "kept", i) for i in range(40)]
+    bad = [(f"http://x{i}.example.org/es/buy-{i}", "kept", i) for i in range(40)]
+    open_ones = [("http://shop.net/es/buy-3", "kept", 1), (None, None, None), ("", "kept", 2)]
+    schema = "url STRING, said STRING, _row INT"
+    for taught in (good, bad, []):
+        found = urls.judge_urls(spark.createDataFrame([*taught, *open_ones], schema)).filter("rule is null").collect()
+        assert [(r.verdict, r.gain) for r in found] == [("allow", 0.0)] * 3
+    found = urls.judge_urls(spark.createDataFrame([*good, *bad, *open_ones], schema))
+    assert found.columns == ["url", "said", "_row", "host", "path", "rule", "verdict", "gain"]
+    rows = {r.url: r for r in found.collect()}
+    assert rows[None].gain == rows[""].gain == 0 and rows[open_ones[0][0]].verdict == "block"
+    assert sorted(tuple(r)[:3] for u, r in rows.items() if u) == sorted([*good, *bad, open_ones[0]])
+
+
 def test_url_models_keep_rare_sequences(spark):
     common = [(f"http://shop.org/page/{i % 10}", i % 2 == 0) for i in range(3000)]
     rows = [*common, ("http://quiz.org/", True), ("http://quit.org/", False), ("http://quiz.net/", None)]
