@@ -1,7 +1,8 @@
 """Language identification with labelled spans for texts that mix languages.
 
-Words are scored per language by their letter trigrams, learned from labelled documents. The
-script of a word narrows the languages it may belong to. A Viterbi pass over the words, with a
+Words are scored per language by their letter trigrams, learned from labelled documents; scripts
+with thousands of letters, such as Han, by single letters. The script of a word narrows the
+languages it may belong to. A Viterbi pass over the words, with a
 penalty for changing the language, then labels the spans; the language with the most letters
 names the document.
 """
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from .common import column, remainder, slices, table, with_columns_from_text
 
-BUCKETS = 1 << 16  # of letter trigrams
 SWITCH_PENALTY = 12.0  # log-likelihood that another language has to gain before it takes over
 RARE_SCRIPT = 0.001  # a language is a candidate for a script with at least this share of its letters
 _SLICE = 1 << 20
@@ -29,11 +29,13 @@ _SCRIPTS = [
     (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"), (0x40000, "other"),
 ]
 SCRIPT_NAMES = sorted({name for _, name in _SCRIPTS})
+_LARGE_SCRIPTS = ["han", "hangul", "other"]  # their trigrams would be too many to learn
 _tables: dict[str, np.ndarray] = {}
 
 
 def _letters() -> dict[str, np.ndarray]:
-    """Per code point: its lower-case letter (0 if it is no letter) and the number of its script."""
+    """Per code point: its lower-case letter (0 if it is no letter), the number of its script, and
+    the letter again if its script is small enough for trigrams."""
     if not _tables:
         lower = np.zeros(0x110000, np.uint32)
         for code in range(0x110000):
@@ -46,46 +48,59 @@ def _letters() -> dict[str, np.ndarray]:
         script = np.zeros(0x110000, np.uint8)
         for (first, name), last in zip(_SCRIPTS, [*starts[1:], 0x110000]):
             script[first:last] = number[name]
-        _tables.update(lower=lower, script=script)
+        large = np.isin(script, [number[name] for name in _LARGE_SCRIPTS])
+        _tables.update(lower=lower, script=script, joined=np.where(large, 0, lower).astype(np.int64))
     return _tables
 
 
 def _trigrams(texts: list[str | None]):
-    """For the letters of all texts: trigram bucket, script, and where words and texts begin."""
+    """For the letters of all texts: trigram, script, and where words and texts begin.
+
+    A trigram is one number made of a letter and its two neighbours, 21 bits each. A letter of a large
+    script stands alone, and so does its neighbour on that side.
+    """
     known = _letters()
     codes = np.frombuffer(" ".join(t or "" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.cumsum([len(t or "") + 1 for t in texts])
-    folded = known["lower"][codes]
-    before, after = np.zeros_like(folded), np.zeros_like(folded)
-    before[1:], after[:-1] = folded[:-1], folded[1:]
+    folded, joined = known["lower"][codes], known["joined"][codes]
+    trigram = folded.astype(np.int64)
+    trigram[1:] |= np.where(joined[1:] > 0, joined[:-1], 0) << 21
+    trigram[:-1] |= np.where(joined[:-1] > 0, joined[1:], 0) << 42
     at = np.flatnonzero(folded)
-    mixed = folded[at] * np.uint32(0x9E3779B1) + before[at] * np.uint32(0x85EBCA77) + after[at] * np.uint32(0xC2B2AE3D)
-    mixed ^= mixed >> np.uint32(15)
-    bucket = (mixed * np.uint32(0x2C1B3C6D)) >> np.uint32(16)
-    words = np.flatnonzero(before[at] == 0)
+    begins = np.ones(len(folded), bool)
+    begins[1:] = folded[:-1] == 0
     letters_from = np.searchsorted(at, np.concatenate(([0], ends)))
-    return bucket, known["script"][codes[at]], words, letters_from
+    return trigram[at], known["script"][codes[at]], np.flatnonzero(begins[at]), letters_from
 
 
 class LanguageModel:
     """Log-probabilities of letter trigrams, and the candidate languages of each script."""
 
-    def __init__(self, languages: list[str], counts: np.ndarray, scripts: np.ndarray):
+    def __init__(self, languages: list[str], trigrams: np.ndarray, counts: np.ndarray, scripts: np.ndarray):
         self.languages = languages
-        smooth = counts + 0.5
-        self.scores = np.log(smooth / smooth.sum(0)).astype(np.float32)  # bucket x language
+        self.trigrams = trigrams  # sorted
+        smooth = counts + np.float32(0.5)
+        # Trigram x language. The last row is for trigrams nobody taught, which speak for no language.
+        self.scores = np.zeros((len(trigrams) + 1, len(languages)), np.float32)
+        self.scores[:-1] = np.log(smooth / smooth.sum(0, dtype=np.float64))
         share = scripts / np.maximum(scripts.sum(0), 1)  # script x language
         self.candidates = share >= RARE_SCRIPT
         self.candidates[~self.candidates.any(1)] = True  # a script nobody taught: every language may have it
 
+    def rows(self, trigrams: np.ndarray) -> np.ndarray:
+        """The row of ``scores`` for each trigram."""
+        place = np.searchsorted(self.trigrams, trigrams)
+        found = np.append(self.trigrams, -1)[place] == trigrams
+        return np.where(found, place, len(self.trigrams))
+
     def label(self, texts: list[str | None]) -> list[tuple[str, float, list]]:
         """For each text: its language, the share of letters in it, and the spans of words."""
-        bucket, script, words, letters_from = _trigrams(texts)
-        if not self.languages or len(bucket) == 0:
+        trigrams, script, words, letters_from = _trigrams(texts)
+        if not self.languages or len(trigrams) == 0:
             return [("und", 0.0, [])] * len(texts)
-        scores = np.add.reduceat(self.scores[bucket], words, axis=0)
+        scores = np.add.reduceat(self.scores[self.rows(trigrams)], words, axis=0)
         scores[~self.candidates[script[words]]] -= 1000.0
-        sizes = np.diff(np.append(words, len(bucket)))
+        sizes = np.diff(np.append(words, len(trigrams)))
         words_from = np.searchsorted(words, letters_from)
         out = []
         for first, last in zip(words_from[:-1], words_from[1:]):
@@ -125,35 +140,48 @@ def _spans(scores: np.ndarray) -> list[tuple[int, int, int]]:
     return [(0, end, state), *reversed(spans)]
 
 
+def _added(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their counts, with further keys counted in."""
+    new, times = np.unique(keys, return_counts=True)
+    every, place = np.unique(np.concatenate((known[0], new)), return_inverse=True)
+    counts = np.zeros(len(every), np.int64)
+    np.add.at(counts, place, np.concatenate((known[1], times)))
+    return every, counts
+
+
 def train(labelled: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
-    """Learn from every row with a text and a language. The model has a fixed size per language."""
+    """Learn from every row with a text and a language; without any, the model knows no language.
+
+    Every trigram that occurs is kept. Their number is bounded by the spellings of the languages
+    taught, not by the rows, so the counts fit on the driver.
+    """
 
     def count(batches):
-        totals: dict[str, np.ndarray] = {}
+        nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for part in slices(batch, 0, _SLICE):
                 texts, languages = part.column(0).to_pylist(), part.column(1).to_pylist()
                 for name in set(languages):
-                    own = [t for t, l in zip(texts, languages) if l == name]
-                    bucket, script, _, _ = _trigrams(own)
-                    found = totals.setdefault(name, np.zeros(BUCKETS + len(SCRIPT_NAMES), np.int64))
-                    found[:BUCKETS] += np.bincount(bucket, minlength=BUCKETS)
-                    found[BUCKETS:] += np.bincount(script, minlength=len(SCRIPT_NAMES))
-        for name, found in totals.items():
-            at = np.flatnonzero(found)
+                    trigrams, script, _, _ = _trigrams([t for t, l in zip(texts, languages) if l == name])
+                    # Scripts are counted under the numbers below zero.
+                    totals[name] = _added(totals.get(name, nothing), np.concatenate((trigrams, -1 - script.astype(np.int64))))
+        for name, (keys, counts) in totals.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(at), pa.string()), pa.array(at.astype(np.int32)), pa.array(found[at])],
-                names=["language", "at", "n"],
+                [pa.array([name] * len(keys), pa.string()), pa.array(keys), pa.array(counts)], names=["language", "key", "n"]
             )
 
     rows = labelled.select(column(text).alias("t"), column(language).alias("l")).dropna()
-    totals = rows.mapInArrow(count, "language STRING, at INT, n BIGINT").groupBy("language", "at").agg(F.sum("n").alias("n"))
+    totals = rows.mapInArrow(count, "language STRING, key BIGINT, n BIGINT").groupBy("language", "key").agg(F.sum("n").alias("n"))
     found = totals.toArrow()
-    languages = sorted(set(found.column("language").to_pylist()))
-    counts = np.zeros((BUCKETS + len(SCRIPT_NAMES), len(languages)))
-    which = np.searchsorted(languages, found.column("language").to_pylist()) if languages else []
-    counts[found.column("at").to_numpy(), np.asarray(which, int)] = found.column("n").to_numpy()
-    return LanguageModel(languages, counts[:BUCKETS], counts[BUCKETS:])
+    languages, which = np.unique(np.array(found.column("language").to_pylist(), object), return_inverse=True)
+    trained, place = np.unique(found.column("key").to_numpy(), return_inverse=True)
+    counts = np.zeros((len(trained), len(languages)), np.float32)
+    counts[place, which] = found.column("n").to_numpy()
+    first = int(np.searchsorted(trained, 0))
+    scripts = np.zeros((len(SCRIPT_NAMES), len(languages)))
+    scripts[-1 - trained[:first]] = counts[:first]
+    return LanguageModel(languages.tolist(), trained[first:], counts[first:], scripts)
 
 
 def identify(df: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ the names of result columns. The words in them are made up for these tests.
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -225,6 +226,41 @@ def test_languages(spark, docs, none, rows):
     assert language_id.identify(docs, model).count() == len(rows) and language_id.identify(none, model).count() == 0
 
 
+def test_language_spans_equal_the_best_of_all_labellings():
+    rng = np.random.default_rng(6)
+    for trial in range(300):
+        scores = rng.normal(scale=rng.choice([2, 6, 12]), size=(rng.integers(1, 7), 3)).astype(np.float32)
+
+        def worth(labels):
+            changes = sum(a != b for a, b in itertools.pairwise(labels))
+            return sum(float(s[k]) for s, k in zip(scores, labels)) - language_id.SWITCH_PENALTY * changes
+
+        spans = language_id._spans(scores)
+        found = [k for first, last, k in spans for _ in range(first, last)]
+        assert len(found) == len(scores) and [s[0] for s in spans[1:]] == [s[1] for s in spans[:-1]]
+        assert worth(found) == pytest.approx(max(map(worth, itertools.product(range(3), repeat=len(scores)))), abs=1e-3)
+
+
+def test_language_models_tell_all_trigrams_of_large_alphabets_apart(spark):
+    dice = random.Random(9)
+    letters = [chr(c) for c in [*range(0x61, 0x7B), *range(0xE0, 0xF7), *range(0x430, 0x450), *range(0x3041, 0x3091)]]
+    han = [chr(c) for c in range(0x4E00, 0x5E00)]
+    texts = {name: " ".join("".join(dice.choices(letters, k=6)) for _ in range(20_000)) + " ".join(dice.sample(han, 2000)) for name in "ab"}
+    model = language_id.train(spark.createDataFrame([(t, name) for name, t in texts.items()], "text STRING, lang STRING"))
+    seen = {name: Counter() for name in texts}
+    for name, text in texts.items():
+        for word in re.findall(r"\w+", text):
+            for at, letter in enumerate(word):
+                near = [word[i] if 0 <= i < len(word) and letter < "\u4e00" > word[i] else "" for i in (at - 1, at + 1)]
+                seen[name][near[0], letter, near[1]] += 1
+    assert len(model.trigrams) == len(seen["a"] | seen["b"]) > 1 << 16
+    total = {name: sum(counts.values()) + len(model.trigrams) / 2 for name, counts in seen.items()}
+    for before, letter, after in dice.sample(sorted(seen["a"]), 500):
+        key = ord(letter) + (ord(before or "\0") << 21) + (ord(after or "\0") << 42)
+        own = [math.log((seen[name][before, letter, after] + 0.5) / total[name]) for name in "ab"]
+        assert model.scores[model.rows(np.array([key]))[0]].tolist() == pytest.approx(own, abs=1e-4)
+
+
 def test_quality_learns_from_labels(spark, docs, none, rows):
     texts = [(i, words(60) if i % 2 else " ".join(f"{w.upper()}!!" for w in words(60).split())) for i in range(300)]
     seen = quality.text_features(spark.createDataFrame(texts, "doc_id BIGINT, text STRING"), keep=["doc_id"])
