@@ -5,8 +5,10 @@ of minima; sets that agree on all minima of a band become candidates. Their whol
 drop most chance meetings, and the rest is confirmed on the full sets. Components of confirmed
 links are the groups of near copies.
 
-Documents with equal sets count as one from the start. Large candidate groups are split into
-blocks that meet in pairs, and a block reports no more links than it has members.
+Documents with equal sets count as one from the start. A large candidate group is split into
+blocks, and its smallest document joins each of them; that settles a group of near copies. Only
+members that stay apart from the main part of their group then meet all others, block by block.
+A block reports no more links than it has members.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import column, saved, slices, table, utf8, with_columns_from_text
@@ -153,6 +155,45 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch], shingle: int, percent: i
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[part[linked]])], names=["a", "b"])
 
 
+def _links(met: DataFrame, classes: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) among the nodes of each meeting, enough to connect all that belong together."""
+    signed = met.join(classes.select("node", "signature"), "node").select("meeting", "node", "signature")
+    least = percent / 100 - SIGNATURE_SLACK
+    alike = signed.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
+        lambda batches: _alike_signatures(batches, least), "part BIGINT, members ARRAY<BIGINT>"
+    )
+    candidates = alike.groupBy("part").agg(F.first("members").alias("members")).select("part", F.explode("members").alias("node"))
+    compared = candidates.join(source, F.col("node") == F.col("doc_id")).select("part", "node", "text")
+    return compared.repartition("part").sortWithinPartitions("part").mapInArrow(
+        lambda batches: _confirmed_links(batches, shingle, percent), "a BIGINT, b BIGINT"
+    )
+
+
+def _block(count: str, seed: int) -> tuple[Column, Column]:
+    """How many blocks a number of members needs, and the block of a node among them."""
+    blocks = F.ceil(F.col(count) / BLOCK).cast("int")
+    return blocks, F.pmod(F.xxhash64("node", F.lit(seed)), blocks).cast("int")
+
+
+def _every(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def _meetings_left(banded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Meetings of the members of large bands that are not yet connected with the band's main part."""
+    placed = banded.filter(F.col("n") > BLOCK).join(groups, "node", "left").select("band", "n", "node", F.coalesce("component", "node").alias("component"))
+    parts = placed.groupBy("band", "n", "component").agg(F.count("node").alias("size"))
+    main = parts.groupBy("band", "n").agg(F.max(F.struct("size", "component")).alias("main")).filter("main.size < n")
+    main = main.select("band", F.col("main.component").alias("main"), (F.col("n") - F.col("main.size")).alias("apart"))
+    blocks, own = _block("n", 0)
+    blocks_apart, own_apart = _block("apart", 1)
+    # Each block of members apart meets each block of the whole band, which holds them as well.
+    met = F.transform(_every(blocks_apart), lambda i: F.struct(i.alias("i"), own.alias("j")))
+    met_apart = F.transform(_every(blocks), lambda j: F.struct(own_apart.alias("i"), j.alias("j")))
+    all_met = F.when(F.col("component") == F.col("main"), met).otherwise(F.array_union(met, met_apart))
+    return placed.join(main, "band").select("node", "band", F.explode(all_met).alias("pair")).select("node", F.xxhash64("band", "pair.i", "pair.j").alias("meeting"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -170,25 +211,17 @@ def near_duplicate_groups(
     same = ["n_shingles", "set_a", "set_b"]
     classes = saved(known.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "classes")
 
-    # Bands shared by several nodes; each node then meets the others in blocks of bounded size.
+    # Bands shared by several nodes, with the smallest of them.
     banded = classes.select("node", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.count("node").alias("n")).filter("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    met = banded.join(crowded, "band").withColumn("blocks", blocks).withColumn("own", own)
-    pairs = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))))
-    met = met.select("node", "band", pairs.alias("pair")).select("node", F.xxhash64("band", "pair.i", "pair.j").alias("meeting"))
-    signed = met.join(classes.select("node", "signature"), "node").select("meeting", "node", "signature")
-    least = percent / 100 - SIGNATURE_SLACK
-    alike = signed.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
-        lambda batches: _alike_signatures(batches, least), "part BIGINT, members ARRAY<BIGINT>"
-    )
-    candidates = alike.groupBy("part").agg(F.first("members").alias("members")).select("part", F.explode("members").alias("node"))
-    compared = candidates.join(source, F.col("node") == F.col("doc_id")).select("part", "node", "text")
-    links = compared.repartition("part").sortWithinPartitions("part").mapInArrow(
-        lambda batches: _confirmed_links(batches, shingle, percent), "a BIGINT, b BIGINT"
-    )
-    groups = connected_components(links)
+    crowded = banded.groupBy("band").agg(F.count("node").alias("n"), F.min("node").alias("lowest")).filter("n > 1")
+    banded = saved(banded.join(crowded, "band"), "bands")
+    blocks, own = _block("n", 0)
+    met = F.when(F.col("node") == F.col("lowest"), _every(blocks)).otherwise(F.array(own))
+    met = banded.select("node", "band", F.explode(met).alias("block")).select("node", F.xxhash64("band", "block").alias("meeting"))
+    groups = connected_components(_links(met, classes, source, shingle, percent))
+    if not banded.filter(F.col("n") > BLOCK).isEmpty():
+        links = _links(_meetings_left(banded, groups), classes, source, shingle, percent)
+        groups = connected_components(groups.toDF("a", "b").union(links))
     named = classes.join(groups, "node", "left")
     named = named.select(*same, F.coalesce("component", "node").alias("component_id"))
     out = sketched.select("doc_id", *same).join(named, same, "left")

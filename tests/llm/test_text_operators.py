@@ -168,6 +168,35 @@ def test_near_duplicates(docs, none, rows):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_near_duplicates_in_groups_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    texts = []
+    for _ in range(3):  # texts that drift: each is close to the next ones only, and all share a long passage
+        drift, passage = words(90).split(), words(150)
+        texts += [f"{passage} {' '.join(drift[at:at + 40])}" for at in range(0, 50, 2)]
+    for _ in range(12):  # pairs beside the main part of their group
+        end = words(30)
+        texts += [f"{passage} {end}", f"{passage} {end} more"]
+    _dice.shuffle(texts)
+    sets = [_shingles(t, 5) for t in texts]
+    expected = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 88 * len(sets[a] | sets[b]):
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if c == high else c for c in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = near_duplicates.near_duplicate_groups(docs, percent=88).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(expected)) and 5 < len(set(expected)) < 40
+
+
+def test_near_duplicates_in_one_very_large_group(spark):
+    base, other = words(60), words(60)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{base} end', id) AS text")
+    docs = docs.union(spark.range(20_000, 20_003).selectExpr("id", f"concat('{other} end', id)"))
+    found = near_duplicates.near_duplicate_groups(docs).groupBy("component_id").count().collect()
+    assert {tuple(r) for r in found} == {(0, 20_000), (20_000, 3)}
+
+
 def test_signatures_of_long_unrelated_texts_differ():
     long = words(5000)
     signatures = near_duplicates._sketches(pa.array([long, words(5000), long + " end"]), 5)[4].to_pylist()
