@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.layout import neighbour_map
+from ..operators.ranking import rank_rows
 from ..operators.spread import join_spread
+from ..operators.walks import restart_walk
 from ..sources.io import written
 from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables
@@ -67,3 +69,36 @@ def course_neighbour_map(spark: SparkSession, base_dir: str, seed: int = 7) -> D
     places = neighbour_map(held.select(F.col("course_code").alias("item")).distinct(), similar, seed=seed)
     labels = code_labels(t).select(F.col("course_code").alias("item"), "course_abbreviation")
     return places.join(labels, "item", "left").select(F.col("item").alias("course_code"), "course_abbreviation", "x", "y")
+
+
+def course_moves(held: DataFrame) -> DataFrame:
+    """Chance of getting from a course to each course by way of one of its people, and the people on both.
+
+    The person is drawn evenly from those on the course, then a course evenly from those the person holds.
+    People with the same courses are counted first and taken together.
+    """
+    sets = held.groupBy("person_code").agg(F.sort_array(F.collect_set("course_code")).alias("courses"))
+    sets = sets.groupBy("courses").agg(F.count(F.lit(1)).alias("people"))
+    pairs = sets.select("courses", "people", F.explode("courses").alias("source")).select(
+        "source", F.explode("courses").alias("target"), "people", (F.col("people") / F.size("courses")).alias("weight"))
+    pairs = pairs.groupBy("source", "target").agg(F.sum("people").alias("people"), F.sum("weight").alias("weight"))
+    holders = pairs.filter("source = target").select("source", F.col("people").alias("holders"))
+    return pairs.join(holders, "source").select("source", "target", "people", (F.col("weight") / F.col("holders")).alias("chance"))
+
+
+def courses_through_people(spark: SparkSession, base_dir: str, course_code: str = "A101") -> DataFrame:
+    """All courses linked with a given one through people, directly or through several, closest first.
+
+    ``closeness`` is the share of time that a random walk from the course spends there, rounded to six
+    places; ties go to the smaller course code. ``shared_people`` is 0 for courses that no person holds together
+    with the given one, which a count of shared people cannot tell apart.
+    """
+    t = Tables(spark, base_dir)
+    moves = written(course_moves(person_tokens(t)), fresh_work_dir(spark, "course-moves"))
+    shares = restart_walk(moves, course_code).filter(F.col("item") != course_code)
+    direct = moves.filter(F.col("source") == course_code).select(F.col("target").alias("item"), "people")
+    found = shares.join(direct, "item", "left").select(
+        F.col("item").alias("course_code"), F.round("share", 6).alias("closeness"), F.coalesce("people", F.lit(0)).alias("shared_people"))
+    ranked = rank_rows(found, [F.col("closeness").desc(), F.col("course_code")])
+    return ranked.join(code_labels(t).select("course_code", "course_abbreviation"), "course_code", "left").select(
+        "rank", "course_code", "course_abbreviation", "closeness", "shared_people")

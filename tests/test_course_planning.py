@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from engagelens.operators.fixed_effects import within_group_fit
+from engagelens.operators.walks import restart_walk
 from engagelens.plans import cases, cases_sql, courses, courses_sql, engagement, forecast, participation, participation_sql
 from engagelens.plans import recommendations, scatter, scorecard
+from engagelens.sources.tables import Tables
 
 from .conftest import assert_same_rows
 
@@ -97,3 +100,32 @@ def test_search_of_saved_vectors(spark, root, tmp_path):
     expected = found[found.query_code == "A101"]
     assert one.sort_values("rank").values.tolist() == expected.sort_values("rank").values.tolist()
     assert courses.saved_vector_course_search(spark, base, "A0", vectors_path=saved).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_courses_through_people_equal_the_solved_walk(spark, root, folder):
+    base = os.path.join(root, folder)
+    held = courses.person_tokens(Tables(spark, base)).distinct().toPandas()
+    on = pd.crosstab(held.person_code, held.course_code)
+    holds = on.to_numpy(float)
+    chance = (holds / holds.sum(0)).T @ (holds / holds.sum(1, keepdims=True))
+    start = (on.columns == "A101").astype(float)
+    share = dict(zip(on.columns, np.linalg.solve(np.eye(len(start)) - 0.7 * chance.T, 0.3 * start)))
+    both = dict(zip(on.columns, holds[:, start > 0].T[0] @ holds))
+    found = recommendations.courses_through_people(spark, base).collect()
+    assert {r.course_code for r in found} == {c for c, s in share.items() if s > 0 and c != "A101"}
+    assert all(abs(r.closeness - share[r.course_code]) < 2e-6 and r.shared_people == both[r.course_code] for r in found)
+    ordered = sorted(found, key=lambda r: r["rank"])
+    assert [r["rank"] for r in ordered] == list(range(1, len(found) + 1))
+    assert ordered == sorted(found, key=lambda r: (-r.closeness, r.course_code))
+    assert recommendations.courses_through_people(spark, base, "A0").isEmpty()
+
+
+def test_walks_reach_courses_without_shared_people(spark):
+    held = [(1, "a"), (1, "b"), (2, "b"), (2, "c"), (3, "d"), (3, "d")]  # nobody holds both a and c; d stands alone
+    moves = recommendations.course_moves(spark.createDataFrame(held, "person_code BIGINT, course_code STRING"))
+    assert {(r.source, r.target): r.chance for r in moves.collect()} == {
+        ("a", "a"): 0.5, ("a", "b"): 0.5, ("b", "a"): 0.25, ("b", "b"): 0.5, ("b", "c"): 0.25, ("c", "b"): 0.5, ("c", "c"): 0.5, ("d", "d"): 1}
+    share = {r["item"]: r.share for r in restart_walk(moves, "a", restart=0.5).collect()}
+    assert set(share) == {"a", "b", "c"} and sum(share.values()) == pytest.approx(1)
+    assert share["a"] > share["b"] > share["c"] > 0
