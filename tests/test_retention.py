@@ -40,3 +40,18 @@ def test_small_sketches_stay_within_their_error(spark):
     assert first.returning == 0 and first.students == pytest.approx(30_000, rel=0.06)
     assert second.students == pytest.approx(30_000, rel=0.06)
     assert second.returning == pytest.approx(20_000, rel=0.1)  # ids 0 to 19,999 stand in both quarters
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_shared_students_equal_counting(spark, root, folder):
+    base = os.path.join(root, folder)
+    groups = defaultdict(set)
+    for r in spine(Tables(spark, base), graded=False).collect():
+        for key in (("course", r.course_abbreviation), ("run", r.presentation_abbreviation), ("tribe", r.customer_tribe)):
+            groups[key].add((r.la_university, r.vle_user_id))
+    for chosen in (("course", "BRM-DSA"), ("tribe", "Pros")):
+        expected = {k: (len(s), len(s & groups[chosen])) for k, s in groups.items() if k[1] is not None and k != chosen}
+        found = retention.shared_students(spark, base, *chosen).collect()
+        assert {(r.kind, r.name): (r.students, r.shared) for r in found} == expected and any(r.shared for r in found)
+        assert all(r.shared_share == r.shared / r.students for r in found)
+    assert retention.shared_students(spark, base, "run", "no such run").schema.names == ["kind", "name", "students", "shared", "shared_share"]
