@@ -1,9 +1,9 @@
 """Connected components by alternating large-star and small-star steps.
 
 Both steps replace links by links to the smallest neighbour. Large-star moves the larger
-neighbours of each node, small-star the smaller ones. They never hold a node's neighbours
-together, so a node with very many links is no burden, and after few rounds every node is linked to
-the smallest of its component and to nothing else.
+neighbours of each node, small-star the smaller ones. A node's links are streamed, never held in
+memory together; those of a node with very many links pass through one task unless adaptive execution
+splits it. After few rounds every node is linked to the smallest of its component and to nothing else.
 """
 
 from __future__ import annotations
