@@ -121,7 +121,7 @@ def test_benchmark_in_several_blocks(spark, docs, monkeypatch):
 
 def test_repeated_lines(docs, none, rows):
     found = {(r.doc_id, r.text): r for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert (30, "a\nb\nc\nd\ne") not in found or found[30, "a\nb\nc\nd\ne"].n_removed == 0
+    assert found[30, "a\nb\nc\nd\ne"].n_removed == 0
     last = [r for r in found.values() if r.text == "x\ny"]
     assert len(last) == 1 and last[0].n_removed == 3 and last[0].n_lines == 5
     assert line_dedup.remove_repeated_lines(docs).count() == len(rows)
