@@ -1,17 +1,13 @@
-"""Courses to offer a person next, judged by the people that courses share.
-
-Many people hold the same courses, so candidates are scored once for each distinct set of courses and then
-handed to everyone who holds that set.
-"""
+"""Courses to offer a person next, judged by the people that courses share, and maps of such courses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.layout import neighbour_map
+from ..operators.offers import best_additions
 from ..operators.ranking import rank_rows
-from ..operators.spread import join_spread
 from ..operators.walks import restart_walk
 from ..sources.io import written
 from ..sources.session import fresh_work_dir
@@ -42,23 +38,22 @@ def person_course_recommendations(spark: SparkSession, base_dir: str, k: int = 1
     """
     t = Tables(spark, base_dir)
     held = written(person_tokens(t).distinct(), fresh_work_dir(spark, "held-courses"))
-    people = held.groupBy("person_code").agg(F.sort_array(F.collect_list("course_code")).alias("courses"))
-    sets = people.select("courses").distinct()
-    scored = (
-        sets.select("courses", F.explode("courses").alias("course_code"))
-        .join(course_similarities(held), "course_code")
-        .filter(~F.array_contains("courses", F.col("candidate")))
-        .groupBy("courses", "candidate").agg(F.round(F.sum("similarity"), 6).cast("double").alias("score"))
-    )
-    best = Window.partitionBy("courses").orderBy(F.col("score").desc(), "candidate")
-    labels = code_labels(t).select(F.col("course_code").alias("candidate"), "course_abbreviation")
-    offers = (
-        scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-        .join(labels, "candidate", "left")
-        .groupBy("courses").agg(F.collect_list(
-            F.struct("rank", F.col("candidate").alias("course_code"), "course_abbreviation", "score")).alias("offers"))
+    # Numbered by code, so that equally close courses come in the order of their codes.
+    courses = rank_rows(code_labels(t).select("course_code", "course_abbreviation"), [F.col("course_code")], "number")
+    courses = written(courses.withColumn("number", F.col("number") - 1), fresh_work_dir(spark, "numbered-courses"))
+    number = courses.select("course_code", "number")
+    people = held.join(number, "course_code").groupBy(F.col("person_code").alias("owner")).agg(
+        F.sort_array(F.collect_list("number")).alias("items"))
+    similar = (
+        course_similarities(held)
+        .join(number.withColumnRenamed("number", "item"), "course_code")
+        .join(number.select(F.col("course_code").alias("candidate"), F.col("number").alias("other")), "candidate")
+        .select("item", "other", "similarity")
     )
-    return join_spread(people, offers, ["courses"], "person_code").select("person_code", F.inline("offers"))
+    offers = best_additions(written(people, fresh_work_dir(spark, "course-holders")),
+                            written(similar, fresh_work_dir(spark, "course-similarities")), courses.count(), k)
+    return offers.join(courses.withColumnRenamed("number", "item"), "item").select(
+        F.col("owner").alias("person_code"), "rank", "course_code", "course_abbreviation", "score")
 
 
 def course_neighbour_map(spark: SparkSession, base_dir: str, seed: int = 7) -> DataFrame:
