@@ -12,6 +12,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ NEGATIVES = 5  # weight of the items that do not stand nearby, against those tha
 SAMPLE = 512  # such items that a round looks at; all of them if there are no more
 DECAY = 0.02  # pull of every vector towards zero
 NEWTON_STEPS = 4
+VECTORS = 160_000  # vectors that a task may hold, 800 bytes each
+PAIRS = 4_000_000  # most pairs of neighbours that a task handles, roughly
 _VECTOR = "word STRING, vector ARRAY<DOUBLE>"
 
 
@@ -64,13 +67,28 @@ def _best_vector(near: np.ndarray, weight: np.ndarray, far: np.ndarray, far_weig
 
 
 def _solver(far: np.ndarray, far_weight: np.ndarray):
-    """The step that turns one word's rows (``context``, ``n``, ``vector``) into its best vector."""
+    """The step that finds the best vectors of some words.
 
-    def solve(own):
-        near = own.filter(own["vector"].is_valid()).sort_by("context")
-        times, vectors = near["n"].to_numpy().astype(float), np.array(near["vector"].to_pylist()).reshape(-1, far.shape[1])
-        best = _best_vector(vectors, times / max(times.sum(), 1), far, far_weight)
-        return pa.table({"word": own["word"].slice(0, 1), "vector": pa.array([best.tolist()], pa.list_(pa.float64()))})
+    It takes their rows (``word``, ``context``, ``n``) and the vectors of all their contexts, each once.
+    """
+
+    def solve(own: pa.Table, contexts: pa.Table) -> pa.Table:
+        contexts = contexts.sort_by("context").combine_chunks()
+        vectors = np.zeros((0, far.shape[1]))
+        if contexts.num_rows:
+            vectors = contexts["vector"].combine_chunks().flatten().to_numpy().reshape(-1, far.shape[1])
+        own = own.sort_by([("word", "ascending"), ("context", "ascending")]).combine_chunks()
+        # A word alone has one row without a context, which is in no place.
+        place = pc.index_in(own["context"], value_set=contexts["context"], skip_nulls=True).fill_null(-1).to_numpy()
+        times, names = own["n"].to_numpy().astype(float), own["word"].to_pylist()
+        borders = [0, *[k for k in range(1, len(names)) if names[k] != names[k - 1]], len(names)]
+        words, best = [], []
+        for first, last in zip(borders[:-1], borders[1:]):
+            if first < last:
+                near = np.arange(first, last)[place[first:last] >= 0]
+                words.append(names[first])
+                best.append(_best_vector(vectors[place[near]], times[near] / max(times[near].sum(), 1), far, far_weight).tolist())
+        return pa.table({"word": pa.array(words, pa.string()), "vector": pa.array(best, pa.list_(pa.float64()))})
 
     return solve
 
@@ -90,8 +108,8 @@ def fit_item_vectors(
     A word's vector should have a large product with those of the items it stands near, and a small one with
     items drawn at large. Words and contexts have vectors of their own. In each round all words find
     their best vectors for the contexts as they are, and then all contexts theirs for the words. Within a
-    half round no vector depends on another, so any number of tasks (``partitions``, by default one per core)
-    shares the work and gives exactly the same vectors. A task holds the vectors of one word's neighbours.
+    half round no vector depends on another, so any number of tasks (``partitions``, by default one per core or more)
+    shares the work and gives exactly the same vectors. A task gets the vector of each neighbour of its words once.
 
     Sequences of any length are used whole. Without a token that is frequent enough the result is empty.
     """
@@ -103,7 +121,8 @@ def fit_item_vectors(
     frequent = neighbour_counts(sequences.select(items), items, window).join(words.select("word"), "word", "left_semi")
     frequent = frequent.join(words.select(F.col("word").alias("context")), "context", "left_semi")
     pairs = written(frequent, fresh_work_dir(spark, "item-pairs"))
-    tasks = partitions or spark.sparkContext.defaultParallelism
+    most = PAIRS if words.count() <= VECTORS else VECTORS
+    tasks = partitions or max(spark.sparkContext.defaultParallelism, -(-pairs.count() // most))
 
     def started(batches):
         for batch in batches:
@@ -114,7 +133,8 @@ def fit_item_vectors(
     vectors = written(words.select("word").mapInArrow(started, _VECTOR), fresh_work_dir(spark, "item-vectors"))
     # A word alone in all its sequences has no neighbours; it learns from the items at large only.
     alone = words.join(pairs, "word", "left_anti").select("word", F.lit(None).cast("string").alias("context"), F.lit(0).cast("long").alias("n"))
-    pairs = pairs.select("word", "context", "n").unionByName(alone)
+    pairs = pairs.select("word", "context", "n").unionByName(alone).withColumn("part", F.pmod(F.xxhash64("word"), F.lit(tasks)).cast("int"))
+    needed = written(pairs.select("part", "context").dropna().distinct(), fresh_work_dir(spark, "item-contexts"))
     for half in range(2 * rounds - 1):
         # Frequent items are more likely to be drawn; the draw depends on the words and the seed only.
         dice = (F.pmod(F.xxhash64("word", F.lit(seed + half)), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
@@ -124,8 +144,11 @@ def fit_item_vectors(
         share = np.array([float(row.times) for row in drawn]) ** (0.75 if len(drawn) < SAMPLE else 0)
 
         solve = _solver(far, share / share.sum())
-        near = pairs.join(vectors.withColumnRenamed("word", "context"), "context", "left").repartition(tasks, "word")
-        vectors = written(near.groupBy("word").applyInArrow(solve, _VECTOR), fresh_work_dir(spark, "item-vectors"))
+        # With a few places for each part, hardly any two parts share a task.
+        contexts = needed.join(vectors.withColumnRenamed("word", "context"), "context").repartition(4 * tasks, "part")
+        own = pairs.repartition(4 * tasks, "part")
+        solved = own.groupBy("part").cogroup(contexts.groupBy("part")).applyInArrow(solve, _VECTOR)
+        vectors = written(solved, fresh_work_dir(spark, "item-vectors"))
     return vectors
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,3 +196,18 @@ def test_saved_vectors_serve_search_and_map(spark, root, tmp_path):
     assert near[0].course_code == code and near[0].similarity == 1.0
     assert C.course_map(spark, base, vectors_path=path).count() >= saved.count()
     assert C.course_map(spark, base, course="no such title", vectors_path=path).count() == 0
+
+
+def test_words_solved_together_share_the_vectors_of_their_contexts():
+    from engagelens.operators.embeddings import _solver
+
+    rng = np.random.default_rng(2)
+    solve = _solver(rng.normal(size=(4, 3)), np.full(4, 0.25))
+    contexts = pa.table({"context": ["y", "x"], "vector": pa.array(rng.normal(size=(2, 3)).tolist(), pa.list_(pa.float64()))})
+    own = pa.table({"word": ["b", "a", "c", "b"], "context": pa.array(["x", "y", None, "y"]), "n": [3, 1, 0, 2]})
+    together = {r["word"]: r["vector"] for r in solve(own, contexts).to_pylist()}
+    assert set(together) == {"a", "b", "c"}
+    for word, vector in together.items():
+        alone = own.filter(pa.compute.equal(own["word"], word))
+        assert solve(alone, contexts).to_pylist() == [{"word": word, "vector": vector}]
+    assert solve(own.slice(2, 1), contexts.slice(0, 0))["vector"].to_pylist() == [together["c"]]
