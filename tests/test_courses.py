@@ -211,3 +211,20 @@ def test_words_solved_together_share_the_vectors_of_their_contexts():
         alone = own.filter(pa.compute.equal(own["word"], word))
         assert solve(alone, contexts).to_pylist() == [{"word": word, "vector": vector}]
     assert solve(own.slice(2, 1), contexts.slice(0, 0))["vector"].to_pylist() == [together["c"]]
+
+
+def test_all_nearest_of_many_vectors_in_few_blocks(spark):
+    from engagelens.operators.similarity import _blocks
+
+    rng = np.random.default_rng(8)
+    data = rng.integers(-3, 4, size=(2500, 3)).astype(float)  # few directions, so most places are tied
+    data[(data == 0).all(1)] = 1
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(data)], "id BIGINT, v ARRAY<DOUBLE>, label INT")
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    keys = -np.round(unit @ unit.T, 12)
+    np.fill_diagonal(keys, -2)
+    expected = np.argsort(keys, axis=1, kind="stable")[:, :4]
+    found = sorted((r.query_id, r.rank, r.neighbour_id) for r in all_nearest(df, "id", "v", "label", k=3).collect())
+    assert np.array_equal(np.array(found)[:, 2].reshape(-1, 4), expected)
+    # Every vector travels once for each block; with six times the vectors that is hardly more often.
+    assert _blocks(600_000, 64, 12) <= 1.5 * _blocks(100_000, 64, 12)
