@@ -21,12 +21,22 @@ from ..sources.tables import Tables, column_names
 # Enrolment statuses the course provider records (compared exactly).
 ENROLMENT_STATUSES = ["Pass", "Fail", "Withdrawn", "Deferred", "Incomplete"]
 ACTIVITY_COLUMNS = column_names("activities")
+ROWS_AT_ONCE = 250_000
+
+
+def row_copies(rows: DataFrame, part: int = ROWS_AT_ONCE) -> DataFrame:
+    """Distinct rows (NULLs equal) with the number of copies of each, counted for about ``part`` rows at a time.
+
+    Rows are dealt out before they are counted: few have copies, so counting them where they are read would
+    keep nearly all rows of a large file in memory and save little.
+    """
+    parts = max(1, -(-rows.count() // part))
+    return rows.repartition(parts, *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def activities_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct activity rows (NULLs equal) with the number of copies of each."""
-    rows = Tables(spark, base_dir).activities
-    return rows.groupBy(*ACTIVITY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return row_copies(Tables(spark, base_dir).activities.select(*ACTIVITY_COLUMNS))
 
 
 def quarantine_reasons(t: Tables) -> DataFrame:

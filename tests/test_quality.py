@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from engagelens.plans import quality as Q
 from engagelens.plans import quality_sql as S
@@ -80,3 +81,11 @@ def test_quarantine_tables_are_written_once(spark, root, tmp_path):
         assert spark.read.parquet(path).count() == failing.count()
         with pytest.raises(Exception, match="already exists"):
             query(spark, base, path)
+
+
+def test_copies_are_counted_for_few_rows_at_a_time(spark):
+    rows = spark.createDataFrame([(n % 1000 if n % 500 else None, f"text {n % 5}") for n in range(2000)], "number INT, words STRING")
+    found = Q.row_copies(rows, part=100)
+    assert {(r.number, r.copies) for r in found.collect()} == {(None, 4)} | {(n, 2) for n in range(1000) if n % 500}
+    held = found.groupBy(F.spark_partition_id()).agg(F.sum("copies").alias("rows")).collect()
+    assert len(held) > 15 and max(r.rows for r in held) < 200
