@@ -2,10 +2,11 @@
 
 Two streaming jobs run one after the other, or side by side:
 
-* The first keeps a small state for every student of a course run: the posts in each class-wide
-  forum and the marks per course. Whichever comes first waits there for the other. When a row
-  changes what the student adds to a course's sums, the difference is written out, so an old total
-  is taken back in the same step. A course with many students is spread over all tasks.
+* The first keeps for every student of a course run the posts in each class-wide forum and the marks
+  per course. Whichever comes first waits there for the other. When a row changes what the student
+  adds to a course's sums, the difference is written out, so an old total is taken back in the same
+  step. The students of a run are dealt over a number of states, each for a few of them: one for every
+  student would take far more time, and a run with many students is still spread over many tasks.
 * The second adds the differences up per course and writes the whole ranking after each batch.
 
 The sums are whole numbers. They come out the same in any order of rows, and Spark's checkpoints
@@ -16,8 +17,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,30 +34,33 @@ from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables, nan_to_null, schema_of
 from .upsert_log import append_epoch, epoch_rows, single_file_pattern
 
+SHARES = 32  # states that the students of a course run are dealt over
 MARK_UNITS = 10**8  # marks are added up in whole units of this fraction
 SUMS = ["n", "x", "y", "xx", "yy", "xy"]  # rows; and sums of posts x, marks y and their products
 CHANGES = "course_abbreviation STRING, " + ", ".join(f"{s} DECIMAL(38,0)" for s in SUMS)
 RANKING = "course_abbreviation STRING, n BIGINT, r_squared DOUBLE, rank INT"
 
 
-def _student(university: str) -> Column:
-    return F.to_json(F.array(*[F.col(c).cast("string") for c in (university, "vle_course_id", "vle_user_id")]))
+def _student(university: str) -> list[Column]:
+    """The course run and the student on it."""
+    run = F.to_json(F.array(F.col(university).cast("string"), F.col("vle_course_id").cast("string")))
+    return [run.alias("run"), F.col("vle_user_id").cast("string").alias("student")]
 
 
 def forum_posts(activities: DataFrame) -> DataFrame:
-    """Class-wide activity rows as ``student``, ``forum`` and ``amount`` (posts); the other rows go."""
+    """Class-wide activity rows as ``run``, ``student``, ``forum`` and ``amount`` (posts); the other rows go."""
     rows = class_wide_rows(activities).withColumnsRenamed({"course_id": "vle_course_id", "user_id": "vle_user_id"})
     known = rows.dropna(subset=["university", "vle_course_id", "vle_user_id"])
     forum = F.md5(F.to_json(F.array("activity_type", "activity_name", student_name())).cast("binary"))
-    return known.select(_student("university").alias("student"), F.lit(None).cast("string").alias("course"),
+    return known.select(*_student("university"), F.lit(None).cast("string").alias("course"),
                         forum.alias("forum"), F.coalesce("all_posts", F.lit(0)).alias("amount"))
 
 
 def course_marks(t: Tables) -> DataFrame:
-    """Graded enrolments on completed runs as ``student``, ``course`` and ``amount`` (capped mark in units)."""
+    """Graded enrolments on completed runs as ``run``, ``student``, ``course`` and ``amount`` (capped mark in units)."""
     mark = cap(F.coalesce("final_mark", F.lit(0.0)))
     return spine(t, graded=True).select(
-        _student("la_university").alias("student"), F.col("course_abbreviation").alias("course"),
+        *_student("la_university"), F.col("course_abbreviation").alias("course"),
         F.lit(None).cast("string").alias("forum"), F.round(mark * MARK_UNITS).cast("long").alias("amount"))
 
 
@@ -69,22 +71,32 @@ def _student_sums(forums: dict[str, int], marks: dict[str, list[int]]) -> dict[s
 
 
 def _take_in(key, batches, state: GroupState):
-    """Add new rows to a student's state; yield by how much the sums of the student's courses change."""
-    forums, marks = map(json.loads, state.get) if state.exists else ({}, {})
-    before = _student_sums(forums, marks)
-    posts = Counter(forums)
+    """Add new rows to the state of some students of a run; yield by how much the sums of their courses change.
+
+    Rows come in and changes go out as one text column each, since making small tables takes most of the time.
+    """
+    students = json.loads(state.get[0]) if state.exists else {}
+    before = {}
     for rows in batches:
-        for course, forum, amount in zip(*[rows[c].tolist() for c in ("course", "forum", "amount")]):
-            if isinstance(forum, str):
-                posts[forum] += amount
+        for row in map(json.loads, rows["row"].tolist()):
+            forums, marks = students.setdefault(row["student"], ({}, {}))
+            if row["student"] not in before:
+                before[row["student"]] = _student_sums(forums, marks)
+            amount = row["amount"]
+            if "forum" in row:
+                forums[row["forum"]] = forums.get(row["forum"], 0) + amount
             else:
-                n, y, yy = marks.get(course, (0, 0, 0))
-                marks[course] = [n + 1, y + amount, yy + amount * amount]
-    state.update((json.dumps(posts), json.dumps(marks)))
-    changed = [(course, *[Decimal(new - old) for new, old in zip(sums, before.get(course, [0] * len(SUMS)))])
-               for course, sums in _student_sums(posts, marks).items() if sums != before.get(course)]
+                n, y, yy = marks.get(row["course"], (0, 0, 0))
+                marks[row["course"]] = [n + 1, y + amount, yy + amount * amount]
+    state.update((json.dumps(students),))
+    changes = {}
+    for student, old in before.items():
+        for course, sums in _student_sums(*students[student]).items():
+            change = zip(changes.get(course, [0] * len(SUMS)), sums, old.get(course, [0] * len(SUMS)))
+            changes[course] = [total + new - last for total, new, last in change]
+    changed = [(course, *map(str, change)) for course, change in changes.items() if any(change)]
     if changed:
-        yield pd.DataFrame(changed, columns=["course_abbreviation", *SUMS])
+        yield pd.DataFrame({"changes": [json.dumps(changed)]})
 
 
 def r_squared_of_sums() -> Column:
@@ -129,8 +141,13 @@ def start_student_changes(spark: SparkSession, activities: str, enrolments: str,
     t = Tables(spark, base_dir)
     t.enrolment = _stream(spark, "enrolment", enrolments, files_per_trigger)
     rows = forum_posts(_stream(spark, "activities", activities, files_per_trigger)).unionByName(course_marks(t))
-    changes = rows.groupBy("student").applyInPandasWithState(
-        _take_in, CHANGES, "forums STRING, marks STRING", "append", GroupStateTimeout.NoTimeout)
+    share = F.pmod(F.xxhash64("student"), F.lit(SHARES)).alias("share")
+    packed = rows.select("run", share, F.to_json(F.struct("student", "course", "forum", "amount")).alias("row"))
+    found = packed.groupBy("run", "share").applyInPandasWithState(
+        _take_in, "changes STRING", "students STRING", "append", GroupStateTimeout.NoTimeout)
+    change = found.select(F.explode(F.from_json("changes", "ARRAY<ARRAY<STRING>>")).alias("change"))
+    changes = change.select(F.col("change")[0].alias("course_abbreviation"), *[
+        F.col("change")[k].cast("DECIMAL(38,0)").alias(s) for k, s in enumerate(SUMS, 1)])
     writer = changes.writeStream.outputMode("append").option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "changes"))
     if available_now:
         writer = writer.trigger(availableNow=True)

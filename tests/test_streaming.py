@@ -17,7 +17,7 @@ from engagelens.streaming import cases as SC
 from engagelens.streaming import courses as SR
 from engagelens.streaming import posts as SP
 from engagelens.streaming import upsert_log as U
-from engagelens.sources.tables import read_table
+from engagelens.sources.tables import Tables, read_table
 
 from .conftest import _norm
 
@@ -154,3 +154,12 @@ def test_streams_without_a_usable_row_give_empty_tables(spark, tmp_path):
     curves = SC.case_curves_stream(spark, str(tmp_path))
     assert curves.columns == SC.CURVE_COLUMNS and curves.count() == 0
     assert SP.student_posts_stream(spark, str(tmp_path)).count() == 0
+
+
+def test_students_of_a_run_share_states(spark, root, tmp_path):
+    base = os.path.join(root, "sf0.01")
+    query = SR.start_student_changes(spark, os.path.join(base, "activities.parque[t]"), os.path.join(base, "enrolment.parque[t]"), base, str(tmp_path))
+    query.awaitTermination()
+    states = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    students = SR.forum_posts(Tables(spark, base).activities).select("run", "student").distinct()
+    assert states <= SR.SHARES * students.select("run").distinct().count() * 2 and 2 * states < students.count()
