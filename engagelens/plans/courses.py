@@ -149,7 +149,8 @@ def similar_courses(spark: SparkSession, base_dir: str, course_code: str = "A101
     With the path of vectors saved by :func:`course_embeddings`, nothing is trained.
     """
     t = Tables(spark, base_dir)
-    near = nearest_to(load_course_vectors(spark, vectors_path) if vectors_path else vectors(t), "course_code", "vector", course_code, k)
+    saved = load_course_vectors(spark, vectors_path) if vectors_path else course_embeddings(spark, base_dir)
+    near = nearest_to(saved, "course_code", "vector", course_code, k)
     return near.join(code_labels(t), "course_code", "left").select(
         "rank", "course_code", F.col("course_abbreviation").alias("course"), "similarity")
 

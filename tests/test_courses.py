@@ -228,3 +228,8 @@ def test_all_nearest_of_many_vectors_in_few_blocks(spark):
     assert np.array_equal(np.array(found)[:, 2].reshape(-1, 4), expected)
     # Every vector travels once for each block; with six times the vectors that is hardly more often.
     assert _blocks(600_000, 64, 12) <= 1.5 * _blocks(100_000, 64, 12)
+
+
+def test_search_without_saved_vectors_saves_them_first(spark, root):
+    found = C.similar_courses(spark, os.path.join(root, "sf0.001"))
+    assert any("course-vectors" in path for path in found.inputFiles())
