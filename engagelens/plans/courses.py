@@ -6,7 +6,7 @@ together. The vectors support a similar-course search and a 2-D course map.
 
 :func:`course_embeddings` trains the vectors and saves them as a Parquet table; read it back
 with :func:`load_course_vectors` for repeated searches and maps. The search and the map
-functions taking only the tables train their own vectors.
+functions taking only the tables train and save their own vectors.
 """
 
 from __future__ import annotations
@@ -163,7 +163,8 @@ def course_map(spark: SparkSession, base_dir: str, university: str | None = None
     of vectors saved by :func:`course_embeddings`, nothing is trained.
     """
     t = Tables(spark, base_dir)
-    coords = project_2d(load_course_vectors(spark, vectors_path) if vectors_path else vectors(t), "vector").select("course_code", "x", "y")
+    saved = load_course_vectors(spark, vectors_path) if vectors_path else course_embeddings(spark, base_dir)
+    coords = project_2d(saved, "vector").select("course_code", "x", "y")
     out = catalogue(t).join(coords, "course_code", "inner").select(*CATALOGUE_COLUMNS, "x", "y")
     if course:
         out = out.filter(F.col("course").contains(course))

@@ -233,3 +233,8 @@ def test_all_nearest_of_many_vectors_in_few_blocks(spark):
 def test_search_without_saved_vectors_saves_them_first(spark, root):
     found = C.similar_courses(spark, os.path.join(root, "sf0.001"))
     assert any("course-vectors" in path for path in found.inputFiles())
+
+
+def test_map_without_saved_vectors_saves_them_first(spark, root):
+    found = C.course_map(spark, os.path.join(root, "sf0.001"))
+    assert any("course-vectors" in path for path in found.inputFiles())
