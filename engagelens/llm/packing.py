@@ -8,7 +8,10 @@ from the sequences opened last.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +26,30 @@ from .common import column, slices, table
 LENGTH = 4096  # tokens of a sequence
 GROUP_TOKENS = 1 << 21  # a group is packed when it holds so many; bounds the memory of a task
 _PIECES = "start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
-_KNOWN_WORDS = 1 << 18  # words whose ids a task remembers; beyond, it starts over
+_KNOWN_WORDS = 1 << 18  # words whose ids a task remembers, roughly; beyond, it forgets those that came up once
+_SLICE = 1 << 20  # bytes of text encoded at a time
+
+# The preparation of text that WordIds can do by itself, as tokenizer files describe it.
+_LOWER_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+_LETTERS_DIGITS_SIGNS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+_LATIN = re.compile(r"[!-~\xa1-\xff]*")  # without white space and control characters
+_LETTER, _DIGIT = r"a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe"
+_PIECES_OF_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^{_LETTER}{_DIGIT}]+")
+
+
+def _byte_signs() -> dict[int, str]:
+    """How byte-level tokenizers spell Latin-1 characters: a printable sign for each UTF-8 byte."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    sign = {byte: chr(byte) for byte in printable} | {byte: chr(256 + k) for k, byte in enumerate(others)}
+    return {code: "".join(sign[byte] for byte in chr(code).encode()) for code in range(0x80, 0x100)}
+
+
+_BYTE_SIGNS = _byte_signs()
+_PACK = [struct.Struct(f"<{n}I").pack for n in range(16)]  # quicker than numpy for a few numbers
 
 Piece = tuple[int, int, int]  # document, first token, number of tokens
 
@@ -32,22 +58,60 @@ class WordIds:
     """Token ids of whole texts, as little-endian 32-bit numbers, for a tokenizer that drops white space.
 
     Such a tokenizer never looks across a space or line break, so each word is encoded once and its ids
-    are looked up from then on.
+    are looked up from then on. Words that came up in several calls stay known when memory is cleared; most
+    others never come again.
+
+    If the tokenizer splits lower-cased text into letters, digits and signs, words of Latin-1 characters are split
+    here and only their pieces are merged by the library, which spends most of its time on that preparation.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = _KNOWN_WORDS):
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
+        self._merges = self._library.model
+        self._most = most
         self._known: dict[str, bytes] = {}
+        self._again: set[str] = set()
+        parts = self._library.normalizer, self._library.pre_tokenizer
+        self._splits = [p and json.loads(p.__getstate__()) for p in parts] == [_LOWER_CASE, _LETTERS_DIGITS_SIGNS]
+        added = [re.escape(t.content.lower()) for t in self._library.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added) or r"(?!)")
+
+    def _pieces(self, word: str) -> list[str] | None:
+        """The parts of a word that are merged by themselves, or None if only the library can tell."""
+        if not self._splits or not _LATIN.fullmatch(word):
+            return None
+        lower = word.lower()
+        return None if self._added.search(lower) else _PIECES_OF_WORDS.findall(lower)
+
+    def _merged(self, piece: str) -> bytes:
+        found = self._known.get(piece)
+        if found is None:
+            spelled = piece if piece.isascii() else piece.translate(_BYTE_SIGNS)
+            ids = [token.id for token in self._merges.tokenize(spelled)]
+            found = self._known[piece] = _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else np.array(ids, "<u4").tobytes()
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > _KNOWN_WORDS:
-            self._known = {}
-        new = list(set().union(*words) - self._known.keys())
-        for word, found in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
+        if len(self._known) > self._most:
+            kept = self._again if 2 * len(self._again) < self._most else ()
+            self._known, self._again = {word: self._known[word] for word in kept}, set()
+        every = set().union(*words)
+        new = every - self._known.keys()
+        self._again |= every - new
+        others = []
+        for word in new:
+            pieces = self._pieces(word)
+            if pieces is None:
+                others.append(word)
+            else:
+                self._known[word] = b"".join(map(self._merged, pieces))
+        for start in range(0, len(others), 1024):
+            part = others[start:start + 1024]
+            for word, found in zip(part, self._library.encode_batch_fast(part, add_special_tokens=False)):
+                self._known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self._known.__getitem__, own)) for own in words]
 
 
@@ -154,7 +218,7 @@ def pack_documents(
         encoder = word_ids(tokenizer_path)
         keys, ids, size, number = [], [], 0, TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, _SLICE):
                 keys.append(part.column(0))
                 ids += [own + end for own in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
                 size += sum(len(own) // 4 for own in ids[-part.num_rows:])

@@ -104,6 +104,18 @@ def test_first_fit_decreasing_equals_a_plain_scan():
         assert packing.first_fit_decreasing(sizes, 30) == plain
 
 
+def test_words_have_the_ids_of_the_library_while_memory_is_cleared():
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), most=100)
+    dice = random.Random(3)
+    letters = [*"aestzSTÀéß'''09.,-$<|> \n", "²", "\xa0", "\x85", "İ", "e\u0301", "中", "<|endoftext|>"]  # made-up text
+    for _ in range(50):
+        texts = ["the It's " + "".join(dice.choices(letters, k=dice.randrange(80))) for _ in range(20)]
+        expected = words._library.encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [e.ids for e in expected]
+        assert "the" in words._known  # words that come up again and again are not forgotten
+        assert len(words._known) < 2000
+
+
 def test_packed_documents_hold_all_tokens(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
