@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from .words import SPACED, fingerprints, mix, runs
 
 BANDS, ROWS = 24, 6  # misses a pair of similarity 0.85 once in 80,000, one of 0.8 once in 1,500
 BLOCK = 512  # members of a candidate group that are compared at a time
+TEXT_BYTES = 1 << 19  # text whose shingles a task holds at a time when it computes signatures
+FILTER_BITS = 1 << 25  # 4 MB; with more candidates than that, more texts are moved in vain
 SIGNATURE_SLACK = 0.13  # over four standard deviations of a similarity estimated from a signature
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -155,15 +158,39 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch], shingle: int, percent: i
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[part[linked]])], names=["a", "b"])
 
 
+def _among(known: DataFrame, own: str, other: str) -> Column:
+    """Whether ``other`` may be among the values of ``own``: true for all that are, and for few others.
+
+    It looks at one of a fixed number of bits, so that rows can be left out before a join moves them.
+    """
+    bit = F.pmod(F.xxhash64(own), F.lit(FILTER_BITS))
+    words = known.select(F.shiftright(bit, 6).alias("word"), (bit % 64).cast("int").alias("bit")).groupBy("word")
+    found = words.agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = known.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def is_set(at: pd.Series) -> pd.Series:
+        return pd.Series((shared.value[at.to_numpy() >> 6] >> (at.to_numpy() & 63) & 1).astype(bool))
+
+    return is_set(F.pmod(F.xxhash64(other), F.lit(FILTER_BITS)))
+
+
 def _links(met: DataFrame, classes: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) among the nodes of each meeting, enough to connect all that belong together."""
+    # Members that meet in several bands are compared once, so few signatures travel.
+    members = met.groupBy("meeting").agg(F.sort_array(F.collect_set("node")).alias("members")).filter(F.size("members") > 1)
+    met = members.select("members").distinct().select(F.xxhash64("members").alias("meeting"), F.explode("members").alias("node"))
     signed = met.join(classes.select("node", "signature"), "node").select("meeting", "node", "signature")
     least = percent / 100 - SIGNATURE_SLACK
     alike = signed.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
         lambda batches: _alike_signatures(batches, least), "part BIGINT, members ARRAY<BIGINT>"
     )
     candidates = alike.groupBy("part").agg(F.first("members").alias("members")).select("part", F.explode("members").alias("node"))
-    compared = candidates.join(source, F.col("node") == F.col("doc_id")).select("part", "node", "text")
+    candidates = saved(candidates, "candidates")
+    texts = source.filter(_among(candidates, "node", "doc_id"))
+    compared = candidates.join(texts, F.col("node") == F.col("doc_id")).select("part", "node", "text")
     return compared.repartition("part").sortWithinPartitions("part").mapInArrow(
         lambda batches: _confirmed_links(batches, shingle, percent), "a BIGINT, b BIGINT"
     )
@@ -206,7 +233,7 @@ def near_duplicate_groups(
     A row without an id stands alone: its component is null and it is kept.
     """
     source = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).alias("text"))
-    sketched = saved(with_columns_from_text(source, "text", _SKETCH, lambda t: _sketches(t, shingle), keep=["doc_id"]), "sketches")
+    sketched = saved(with_columns_from_text(source, "text", _SKETCH, lambda t: _sketches(t, shingle), ["doc_id"], TEXT_BYTES), "sketches")
     known = sketched.filter("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "set_a", "set_b"]
     classes = saved(known.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "classes")

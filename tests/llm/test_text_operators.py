@@ -197,6 +197,15 @@ def test_near_duplicates_in_one_very_large_group(spark):
     assert {tuple(r) for r in found} == {(0, 20_000), (20_000, 3)}
 
 
+def test_texts_that_are_no_candidates_are_left_out_before_they_move(spark):
+    known = spark.range(0, 4000, 2).selectExpr("id - 1000 as node")
+    rows = spark.range(20000).selectExpr("id - 1000 as doc_id")
+    found = {r.doc_id for r in rows.filter(near_duplicates._among(known, "node", "doc_id")).collect()}
+    expected = set(range(-1000, 3000, 2))
+    assert expected <= found and len(found - expected) < 20
+    assert rows.filter(near_duplicates._among(known.limit(0), "node", "doc_id")).isEmpty()
+
+
 def test_signatures_of_long_unrelated_texts_differ():
     long = words(5000)
     signatures = near_duplicates._sketches(pa.array([long, words(5000), long + " end"]), 5)[4].to_pylist()
