@@ -18,7 +18,8 @@ from .common import column, remainder, slices, table, with_columns_from_text
 
 SWITCH_PENALTY = 12.0  # log-likelihood that another language has to gain before it takes over
 RARE_SCRIPT = 0.001  # a language is a candidate for a script with at least this share of its letters
-_SLICE = 1 << 20
+_SLICE = 1 << 20  # bytes of text learned from at a time
+_LABELLED = 1 << 18  # bytes labelled at a time, which takes some hundred bytes of memory for each
 
 # First code point of consecutive ranges and the script that letters in each range belong to.
 _SCRIPTS = [
@@ -200,7 +201,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", keep: list
         return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()), pa.array(spans, kind)]
 
     added = "lang_pred STRING, score DOUBLE, lang_spans ARRAY<STRUCT<first: INT, last: INT, lang: STRING>>"
-    return with_columns_from_text(df, text, added, kernel, keep, _SLICE)
+    return with_columns_from_text(df, text, added, kernel, keep, _LABELLED)
 
 
 def held_out(key: str = "doc_id") -> Column:
