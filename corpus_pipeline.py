@@ -46,7 +46,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's id, language, source and token ids, and the text that the ids decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode.decode_texts(encode.encode_texts(docs, model, keep=["doc_id", "lang", "source"]), model)
+    # Written in between: a task that encodes and decodes at once keeps two Python processes, each with its own model and words.
+    encoded = saved(encode.encode_texts(docs, model, keep=["doc_id", "lang", "source"]), "corpus-tokens")
+    return encode.decode_texts(encoded, model)
 
 
 STAGES = [

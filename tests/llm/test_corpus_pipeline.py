@@ -54,3 +54,10 @@ def test_spans_equal_the_best_of_all_labellings():
         spans = language_id._spans(scores)
         value = sum(scores[b:e, k].sum() for b, e, k in spans) - language_id.SWITCH_PENALTY * (len(spans) - 1)
         assert np.isclose(value, best.max()) and spans[0][0] == 0 and spans[-1][1] == len(scores)
+
+
+def test_tokens_are_written_before_they_are_decoded(spark):
+    docs = spark.createDataFrame([(1, prose("xa"), "xa", "made up"), (2, None, None, None)], "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    found = corpus_pipeline.to_tokens(spark, docs, "")
+    assert any("corpus-tokens" in path for path in found.inputFiles())
+    assert {r.doc_id: r.decoded for r in found.collect()} == {r.doc_id: r.text for r in docs.collect()}
