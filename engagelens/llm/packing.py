@@ -26,7 +26,7 @@ from .common import column, slices, table
 LENGTH = 4096  # tokens of a sequence
 GROUP_TOKENS = 1 << 21  # a group is packed when it holds so many; bounds the memory of a task
 _PIECES = "start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
-_KNOWN_WORDS = 1 << 18  # words whose ids a task remembers, roughly; beyond, it forgets those that came up once
+_KNOWN_WORDS = 1 << 20  # words whose ids a task remembers, in some 200 MB; beyond, it forgets those that came up once
 _SLICE = 1 << 20  # bytes of text encoded at a time
 
 # The preparation of text that WordIds can do by itself, as tokenizer files describe it.

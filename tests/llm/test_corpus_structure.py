@@ -116,6 +116,14 @@ def test_words_have_the_ids_of_the_library_while_memory_is_cleared():
         assert len(words._known) < 2000
 
 
+def test_half_a_million_words_stay_known():
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for start in range(0, 500_000, 100_000):
+        words.encode([" ".join(f"{k:x}" for k in range(start, start + 100_000))])  # made-up words
+    words.encode(["more"])
+    assert {"1", "abc", "7a11f"} <= words._known.keys()
+
+
 def test_packed_documents_hold_all_tokens(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
