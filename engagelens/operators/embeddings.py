@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from ..sources.io import written
 from ..sources.session import fresh_work_dir
+from .ranking import rank_rows
 
 NEGATIVES = 5  # weight of the items that do not stand nearby, against those that do
 SAMPLE = 512  # such items that a round looks at; all of them if there are no more
 DECAY = 0.02  # pull of every vector towards zero
 NEWTON_STEPS = 4
 VECTORS = 160_000  # vectors that a task may hold, 800 bytes each
-PAIRS = 4_000_000  # most pairs of neighbours that a task handles, roughly
+PAIRS = 8_000_000  # most pairs of neighbours that a task handles, roughly; 12 bytes each
+_UNPACKED = 1 << 18  # pairs that a task spreads out at a time, or those of one word
 _VECTOR = "word STRING, vector ARRAY<DOUBLE>"
 
 
@@ -38,12 +40,16 @@ def item_sequences(df: DataFrame, entity: str, token: str, out: str = "items") -
 def neighbour_counts(sequences: DataFrame, items: str, window: int) -> DataFrame:
     """How often ``context`` stands within ``window`` places of ``word``, over all sequences."""
 
+    # Two places near each other are counted once, under the smaller item, and serve both directions.
     def beside(word: Column, at: Column) -> Column:
-        before = F.slice(items, F.greatest(at - window, F.lit(0)) + 1, F.least(at, F.lit(window)))
-        return F.transform(F.concat(before, F.slice(items, at + 2, window)), lambda c: F.struct(word.alias("word"), c.alias("context")))
+        pair = lambda a, b: F.struct(a.alias("word"), b.alias("context"))
+        return F.transform(F.slice(items, at + 2, window), lambda c: F.when(F.coalesce(c < word, c.isNull()), pair(c, word)).otherwise(pair(word, c)))
 
     pairs = sequences.select(F.inline(F.flatten(F.transform(items, beside))))
-    return pairs.groupBy("word", "context").agg(F.count(F.lit(1)).alias("n"))
+    once = pairs.groupBy("word", "context").agg(F.count(F.lit(1)).alias("n"))
+    there, back = F.struct("word", "context", "n"), F.struct(F.col("context").alias("word"), F.col("word").alias("context"), "n")
+    twice = F.struct("word", "context", (2 * F.col("n")).alias("n"))
+    return once.select(F.inline(F.when(F.col("word").eqNullSafe(F.col("context")), F.array(twice)).otherwise(F.array(there, back))))
 
 
 def _start_vector(word: str, size: int, seed: int) -> list[float]:
@@ -93,6 +99,26 @@ def _solver(far: np.ndarray, far_weight: np.ndarray):
     return solve
 
 
+def _list_solver(far: np.ndarray, far_weight: np.ndarray):
+    """The same step for one row per word, with lists of its ``contexts`` and of the ``times`` they stand near it."""
+    solve = _solver(far, far_weight)
+
+    def run(own: pa.Table, contexts: pa.Table) -> pa.Table:
+        contexts = contexts.select(["context", "vector"]).sort_by("context").combine_chunks()
+        sizes = pc.list_value_length(own["contexts"]).to_numpy()
+        ends, start, found = np.append(0, np.cumsum(sizes)), 0, []
+        while start < own.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + _UNPACKED, "right")) - 1)
+            part = own.slice(start, stop - start)
+            rows = {"word": part["word"].take(pa.array(np.repeat(np.arange(stop - start), sizes[start:stop])))}
+            rows |= {"context": pc.list_flatten(part["contexts"]), "n": pc.list_flatten(part["times"])}
+            found.append(solve(pa.table(rows), contexts))
+            start = stop
+        return pa.concat_tables(found)
+
+    return run
+
+
 def fit_item_vectors(
     sequences: DataFrame,
     items: str,
@@ -115,14 +141,19 @@ def fit_item_vectors(
     """
     spark = sequences.sparkSession
     tokens = sequences.select(F.explode(items).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("times"))
-    words = written(tokens.filter(F.col("times") >= min_count), fresh_work_dir(spark, "frequent-items"))
+    words = written(rank_rows(tokens.filter(F.col("times") >= min_count), [F.col("word")], "number"), fresh_work_dir(spark, "frequent-items"))
     if words.isEmpty():
         return spark.createDataFrame([], _VECTOR)
-    frequent = neighbour_counts(sequences.select(items), items, window).join(words.select("word"), "word", "left_semi")
-    frequent = frequent.join(words.select(F.col("word").alias("context")), "context", "left_semi")
-    pairs = written(frequent, fresh_work_dir(spark, "item-pairs"))
-    most = PAIRS if words.count() <= VECTORS else VECTORS
-    tasks = partitions or max(spark.sparkContext.defaultParallelism, -(-pairs.count() // most))
+    # One row per word, with its contexts by number: the pairs move in every half round, and so take little room.
+    numbers = words.select(F.col("word").alias("context"), "number")
+    near = neighbour_counts(sequences.select(items), items, window).join(numbers, "context")
+    near = near.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("number", "n"))).alias("near"))
+    # A word alone in all its sequences has no neighbours; it learns from the items at large only.
+    alone = F.expr("array(named_struct('number', cast(null as int), 'n', 0L))")
+    near = words.select("word").join(near, "word", "left").select("word", F.coalesce("near", alone).alias("near"))
+    pairs = written(near.select("word", F.col("near.number").alias("contexts"), F.col("near.n").alias("times")), fresh_work_dir(spark, "item-pairs"))
+    known, held = pairs.agg(F.count("word"), F.sum(F.size("contexts"))).first()
+    tasks = partitions or max(spark.sparkContext.defaultParallelism, -(-held // (PAIRS if known <= VECTORS else VECTORS)))
 
     def started(batches):
         for batch in batches:
@@ -131,10 +162,10 @@ def fit_item_vectors(
             yield pa.RecordBatch.from_arrays([names, vectors], names=["word", "vector"])
 
     vectors = written(words.select("word").mapInArrow(started, _VECTOR), fresh_work_dir(spark, "item-vectors"))
-    # A word alone in all its sequences has no neighbours; it learns from the items at large only.
-    alone = words.join(pairs, "word", "left_anti").select("word", F.lit(None).cast("string").alias("context"), F.lit(0).cast("long").alias("n"))
-    pairs = pairs.select("word", "context", "n").unionByName(alone).withColumn("part", F.pmod(F.xxhash64("word"), F.lit(tasks)).cast("int"))
-    needed = written(pairs.select("part", "context").dropna().distinct(), fresh_work_dir(spark, "item-contexts"))
+    # With a few places for each part, hardly any two parts share a task.
+    own = pairs.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(tasks)).cast("int")).repartition(4 * tasks, "part")
+    needed = own.select("part", F.explode("contexts").alias("number")).dropna().distinct()
+    needed = written(needed.join(words.select("word", "number"), "number"), fresh_work_dir(spark, "item-contexts"))
     for half in range(2 * rounds - 1):
         # Frequent items are more likely to be drawn; the draw depends on the words and the seed only.
         dice = (F.pmod(F.xxhash64("word", F.lit(seed + half)), F.lit(1 << 40)) + 1) / float((1 << 40) + 1)
@@ -143,10 +174,8 @@ def fit_item_vectors(
         far = np.array([row.vector for row in drawn])
         share = np.array([float(row.times) for row in drawn]) ** (0.75 if len(drawn) < SAMPLE else 0)
 
-        solve = _solver(far, share / share.sum())
-        # With a few places for each part, hardly any two parts share a task.
-        contexts = needed.join(vectors.withColumnRenamed("word", "context"), "context").repartition(4 * tasks, "part")
-        own = pairs.repartition(4 * tasks, "part")
+        solve = _list_solver(far, share / share.sum())
+        contexts = needed.join(vectors, "word").select("part", F.col("number").alias("context"), "vector").repartition(4 * tasks, "part")
         solved = own.groupBy("part").cogroup(contexts.groupBy("part")).applyInArrow(solve, _VECTOR)
         vectors = written(solved, fresh_work_dir(spark, "item-vectors"))
     return vectors

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -238,3 +239,29 @@ def test_search_without_saved_vectors_saves_them_first(spark, root):
 def test_map_without_saved_vectors_saves_them_first(spark, root):
     found = C.course_map(spark, os.path.join(root, "sf0.001"))
     assert any("course-vectors" in path for path in found.inputFiles())
+
+
+def test_neighbours_are_counted_in_both_directions(spark):
+    from engagelens.operators.embeddings import neighbour_counts
+
+    rows = [["a", "b", "a", "c"], ["c", "b", None, "b", "b"], ["a"], []]
+    expected = Counter((s[i], s[j]) for s in rows for i in range(len(s)) for j in range(len(s)) if 0 < abs(i - j) <= 2)
+    found = neighbour_counts(spark.createDataFrame([(r,) for r in rows], "items ARRAY<STRING>"), "items", 2).collect()
+    assert {(r.word, r.context): r.n for r in found} == expected and len(found) == len(expected)
+
+
+def test_words_with_lists_of_contexts_have_the_same_vectors(monkeypatch):
+    from engagelens.operators import embeddings
+
+    rng = np.random.default_rng(4)
+    drawn = rng.normal(size=(4, 3)), np.full(4, 0.25)
+    contexts = pa.table({"context": pa.array([3, 1, 2], pa.int32()), "vector": pa.array(rng.normal(size=(3, 3)).tolist(), pa.list_(pa.float64()))})
+    lists = {"b": ([1, 2, 3], [4, 1, 2]), "a": ([2], [3]), "c": ([None], [0]), "d": ([1, 3], [1, 1])}
+    rows = [(w, c, n) for w, own in lists.items() for c, n in zip(*own)]
+    plain = pa.table({k: pa.array(v, t) for k, v, t in zip(["word", "context", "n"], zip(*rows), [pa.string(), pa.int32(), pa.int64()])})
+    packed = pa.table({"word": [*lists], "contexts": pa.array([v[0] for v in lists.values()], pa.list_(pa.int32())),
+                       "times": pa.array([v[1] for v in lists.values()], pa.list_(pa.int64()))})
+    expected = {r["word"]: r["vector"] for r in embeddings._solver(*drawn)(plain, contexts).to_pylist()}
+    for most in (1, 4, 100):
+        monkeypatch.setattr(embeddings, "_UNPACKED", most)
+        assert {r["word"]: r["vector"] for r in embeddings._list_solver(*drawn)(packed, contexts).to_pylist()} == expected
