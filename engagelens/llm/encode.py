@@ -8,7 +8,6 @@ from the words' ids.
 from __future__ import annotations
 
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .common import table, with_columns_from_text
 from .pieces import encoder, units_of
 
+_ENCODED = 1 << 19  # bytes of text encoded at a time; more would only fill the memory that a worker keeps
+
 
 def encode_texts(
     df: DataFrame, model_path: str, text: str = "text", ids: str = "token_ids", keep: list[str] | None = None
@@ -29,18 +30,19 @@ def encode_texts(
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
         values = texts.to_pylist()
-        units = [units_of(t) if t else [] for t in values]
-        known = encoder(model_path).unit_ids(set().union(*units))
-        found = [list(chain.from_iterable(map(known.__getitem__, own))) for own in units]
+        distinct: dict[str, str] = {}  # each word is held once, however often it occurs
+        units = [[distinct.setdefault(u, u) for u in units_of(t)] if t else [] for t in values]
+        known = encoder(model_path).unit_ids(distinct)
+        found = [b"".join(map(known.__getitem__, own)) for own in units]
         return [_lists(found, [v is None for v in values])]
 
-    return with_columns_from_text(df, text, f"`{ids}` ARRAY<INT>", kernel, keep)
+    return with_columns_from_text(df, text, f"`{ids}` ARRAY<INT>", kernel, keep, _ENCODED)
 
 
-def _lists(values: list[list[int]], null: list[bool]) -> pa.Array:
+def _lists(values: list[bytes], null: list[bool]) -> pa.Array:
     ends = np.zeros(len(values) + 1, np.int32)
-    np.cumsum([len(v) for v in values], out=ends[1:])
-    flat = np.fromiter(chain.from_iterable(values), np.int32, int(ends[-1]))
+    np.cumsum([len(v) // 4 for v in values], out=ends[1:])
+    flat = np.frombuffer(b"".join(values), np.int32)
     offsets = pa.array(ends, pa.int32(), mask=np.array([*null, False])) if any(null) else pa.array(ends)
     return pa.ListArray.from_arrays(offsets, pa.array(flat))
 

@@ -11,12 +11,15 @@ prefixes, as in a depth-first walk over a trie.
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Iterable
 
 # A unit is a run of spaces with the word after it, a word without a space, or one line break.
 # No piece of the model crosses these borders, so units are encoded on their own.
 _UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 _SPACE = "▁"  # how the model's pieces write a space
-_CACHED_UNITS = 250_000
+_CACHED_UNITS = 120_000  # with ids; up to twice as many are held
+_CACHED_COUNTS = 1_000_000
 _CACHED_PAIRS = 2_000_000
 
 
@@ -56,7 +59,7 @@ class PieceEncoder:
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = self.model.get_piece_size()
+        size = self._size = self.model.get_piece_size()
         special = [i for i in range(size) if self.model.is_control(i) or self.model.is_unknown(i)]
         bytes_at = {i for i in range(size) if self.model.is_byte(i)}
         self.piece_ids = {
@@ -80,7 +83,7 @@ class PieceEncoder:
             node[""] = i
         self._pairs: dict[int, bool] = {}
         self._ids = Recent(_CACHED_UNITS)
-        self._counts = Recent(4 * _CACHED_UNITS)
+        self._counts = Recent(_CACHED_COUNTS)
 
     def _adjacent(self, left: int, right: int) -> bool:
         """Whether two pieces stay as they are when their joined text is encoded."""
@@ -88,7 +91,7 @@ class PieceEncoder:
             self._pairs.clear()
         # The line break keeps the model's own leading space away from the pair.
         text = "\n" + self.model.id_to_piece(left) + self.model.id_to_piece(right)
-        known = self._pairs[left << 32 | right] = self.model.encode(text)[2:] == [left, right]
+        known = self._pairs[left * self._size + right] = self.model.encode(text)[2:] == [left, right]
         return known
 
     def forward(self, words: list[str]):
@@ -99,7 +102,7 @@ class PieceEncoder:
         number of tokens. The lists are reused: copy what must last.
         """
         starts, last, counts, before = [0], [-1], [0], ""
-        pairs, backwards = self._pairs, self._backwards
+        pairs, backwards, size = self._pairs, self._backwards, self._size
         for word in words:
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
@@ -119,7 +122,7 @@ class PieceEncoder:
                         left = last[start]
                         if left < 0:
                             break
-                        fits = pairs.get(left << 32 | piece)
+                        fits = pairs.get(left * size + piece)
                         if fits or fits is None and self._adjacent(left, piece):
                             break
                 starts.append(start)
@@ -139,8 +142,8 @@ class PieceEncoder:
         """Number of tokens of each prefix of a unit, from the empty one to the whole."""
         return next(self.forward([unit.replace(" ", _SPACE)]))[3]
 
-    def unit_ids(self, units: set[str]) -> dict[str, tuple[int, ...]]:
-        """Token ids of at least the given units."""
+    def unit_ids(self, units: Iterable[str]) -> dict[str, bytes]:
+        """Token ids of at least the given units, four bytes each: half the room of a tuple."""
         new = sorted(u.replace(" ", _SPACE) for u in self._ids.missing(units))
         for word, starts, last, _ in self.forward(new):
             end, found = len(word), []
@@ -152,7 +155,7 @@ class PieceEncoder:
                     found.extend(self.byte_ids[b] for b in reversed(spelled))
                 end = starts[end]
             found.reverse()
-            self._ids.new[word.replace(_SPACE, " ")] = tuple(found)
+            self._ids.new[word.replace(_SPACE, " ")] = array("i", found).tobytes()
         return self._ids.new
 
     def decode(self, ids) -> str:

@@ -21,7 +21,7 @@ import pytest
 import corpus_pipeline
 from engagelens.llm import decontaminate, encode, language_id, line_dedup, near_duplicates, neighbours, quality, repeats
 from engagelens.llm import token_counts, urls
-from engagelens.llm.common import with_columns_from_text
+from engagelens.llm.common import SLICE_BYTES, with_columns_from_text
 from engagelens.llm.components import connected_components
 
 SCHEMA = "doc_id BIGINT, text STRING, score STRING, N_LINES STRING"  # the last two clash with results
@@ -79,6 +79,20 @@ def test_encoding_counts_and_round_trip(docs, none, rows):
     assert encode.encode_texts(none, model_path()).count() == token_counts.count_tokens(none, model_path()).count() == 0
 
 
+def test_encoding_takes_little_memory_at_a_time(monkeypatch):
+    handled = []
+    monkeypatch.setattr(encode, "with_columns_from_text", lambda *a: handled.append(a))
+    encode.encode_texts(None, model_path())
+    kernel, most = handled[0][3], handled[0][5] if len(handled[0]) > 5 else SLICE_BYTES
+    text = ("some words of a made-up text " * 40)[:1000]
+    kernel(pa.array([text]))
+    tracemalloc.start()
+    kernel(pa.array([text] * (most // 1000)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 << 20
+
+
 def test_encoded_documents_are_decoded_too(spark, docs, rows, tmp_path, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(model_path()))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
