course_r_squared_stream: let more students share a state

Symptom: The stream took 1671 CPU seconds per GB of input, 1525 of them in Python.
Evidence: 151 of some 170 s of task time went into the stage that keeps students in states. Each course run had 32 states of its own, so most held only three students, and opening a state costs far more than reading a student.
Fix: Students of all runs are dealt over states by a hash, one state for each 64 registrations and 32 at least. The number is decided at the first start and kept for restarts. Changes leave a state one row per course, so that states are not held back in memory.
Effect: at 1 GB of input CPU 2189 -> 926 s, shuffle 0.66 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.76 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10752 -> 2412 s, shuffle 3.81 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.58 GB, longest task 57 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2690 -> 865 s, shuffle 0.66 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.74 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,8 +5,9 @@ Two streaming jobs run one after the other, or side by side:
 * The first keeps for every student of a course run the posts in each class-wide forum and the marks
   per course. Whichever comes first waits there for the other. When a row changes what the student
   adds to a course's sums, the difference is written out, so an old total is taken back in the same
-  step. The students of a run are dealt over a number of states, each for a few of them: one for every
-  student would take far more time, and a run with many students is still spread over many tasks.
+  step. Students are dealt over states by a hash of course run and student. Opening a state takes far more
+  time than reading a student in it, so each holds many students; their number grows with the registrations,
+  and the students of a large run are spread over all tasks.
 * The second adds the differences up per course and writes the whole ranking after each batch.
 
 The sums are whole numbers. They come out the same in any order of rows, and Spark's checkpoints
@@ -19,6 +20,7 @@ import json
 import os
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -34,7 +36,8 @@ from ..sources.session import fresh_work_dir
 from ..sources.tables import Tables, nan_to_null, schema_of
 from .upsert_log import append_epoch, epoch_rows, single_file_pattern
 
-SHARES = 32  # states that the students of a course run are dealt over
+SHARES = 32  # states that students are dealt over at least
+STUDENTS = 64  # registrations for each state, if that makes more states
 MARK_UNITS = 10**8  # marks are added up in whole units of this fraction
 SUMS = ["n", "x", "y", "xx", "yy", "xy"]  # rows; and sums of posts x, marks y and their products
 CHANGES = "course_abbreviation STRING, " + ", ".join(f"{s} DECIMAL(38,0)" for s in SUMS)
@@ -71,9 +74,10 @@ def _student_sums(forums: dict[str, int], marks: dict[str, list[int]]) -> dict[s
 
 
 def _take_in(key, batches, state: GroupState):
-    """Add new rows to the state of some students of a run; yield by how much the sums of their courses change.
+    """Add new rows to the state of some students; yield by how much the sums of their courses change.
 
     Rows come in and changes go out as one text column each, since making small tables takes most of the time.
+    Each course's change is a row of its own: states are held back in memory until enough rows have gone out.
     """
     students = json.loads(state.get[0]) if state.exists else {}
     before = {}
@@ -94,9 +98,9 @@ def _take_in(key, batches, state: GroupState):
         for course, sums in _student_sums(*students[student]).items():
             change = zip(changes.get(course, [0] * len(SUMS)), sums, old.get(course, [0] * len(SUMS)))
             changes[course] = [total + new - last for total, new, last in change]
-    changed = [(course, *map(str, change)) for course, change in changes.items() if any(change)]
+    changed = [json.dumps([course, *map(str, change)]) for course, change in changes.items() if any(change)]
     if changed:
-        yield pd.DataFrame({"changes": [json.dumps(changed)]})
+        yield pd.DataFrame({"change": changed})
 
 
 def r_squared_of_sums() -> Column:
@@ -132,6 +136,25 @@ def _stream(spark: SparkSession, table: str, source: str, files_per_trigger: int
     return nan_to_null(reader.parquet(source))
 
 
+def _number_of_states(t: Tables, out_dir: str) -> int:
+    """How many states the students are dealt over: decided at the first start and kept from then on.
+
+    With another number after a restart, students would no longer find what they had before.
+    """
+    path = os.path.join(out_dir, "states")
+    try:
+        decided = t.spark.read.schema("states BIGINT").parquet(path).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        decided = None
+    if decided:
+        return decided.states
+    states = max(SHARES, t.registration.count() // STUDENTS)
+    t.spark.range(1).select(F.lit(states).cast("long").alias("states")).write.mode("append").parquet(path)
+    return states
+
+
 def start_student_changes(spark: SparkSession, activities: str, enrolments: str, base_dir: str, out_dir: str,
                           available_now: bool = True, files_per_trigger: int | None = None):
     """Start the first job: watch both sources and write what changes in the courses' sums.
@@ -141,11 +164,12 @@ def start_student_changes(spark: SparkSession, activities: str, enrolments: str,
     t = Tables(spark, base_dir)
     t.enrolment = _stream(spark, "enrolment", enrolments, files_per_trigger)
     rows = forum_posts(_stream(spark, "activities", activities, files_per_trigger)).unionByName(course_marks(t))
-    share = F.pmod(F.xxhash64("student"), F.lit(SHARES)).alias("share")
-    packed = rows.select("run", share, F.to_json(F.struct("student", "course", "forum", "amount")).alias("row"))
-    found = packed.groupBy("run", "share").applyInPandasWithState(
-        _take_in, "changes STRING", "students STRING", "append", GroupStateTimeout.NoTimeout)
-    change = found.select(F.explode(F.from_json("changes", "ARRAY<ARRAY<STRING>>")).alias("change"))
+    share = F.pmod(F.xxhash64("run", "student"), F.lit(_number_of_states(t, out_dir))).alias("share")
+    student = F.concat_ws(" ", "student", "run").alias("student")
+    packed = rows.select(share, F.to_json(F.struct(student, "course", "forum", "amount")).alias("row"))
+    found = packed.groupBy("share").applyInPandasWithState(
+        _take_in, "change STRING", "students STRING", "append", GroupStateTimeout.NoTimeout)
+    change = found.select(F.from_json("change", "ARRAY<STRING>").alias("change"))
     changes = change.select(F.col("change")[0].alias("course_abbreviation"), *[
         F.col("change")[k].cast("DECIMAL(38,0)").alias(s) for k, s in enumerate(SUMS, 1)])
     writer = changes.writeStream.outputMode("append").option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "changes"))

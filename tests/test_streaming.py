@@ -163,3 +163,21 @@ def test_students_of_a_run_share_states(spark, root, tmp_path):
     states = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
     students = SR.forum_posts(Tables(spark, base).activities).select("run", "student").distinct()
     assert states <= SR.SHARES * students.select("run").distinct().count() * 2 and 2 * states < students.count()
+
+
+def test_students_keep_their_states_after_a_restart(spark, root, tmp_path, monkeypatch):
+    base, out = os.path.join(root, "sf0.001"), str(tmp_path / "out")
+    staged = {name: _land(read_table(spark, base, name).withColumn("_o", F.xxhash64("*")), str(tmp_path / "staged" / name), 2, "_o")
+              for name in ("activities", "enrolment")}
+    monkeypatch.setattr(SR, "SHARES", 3)
+    for part, registrations in enumerate((64, 16)):  # for each state, as if many came in between
+        monkeypatch.setattr(SR, "STUDENTS", registrations)
+        for name, paths in staged.items():
+            os.makedirs(tmp_path / name, exist_ok=True)
+            os.rename(paths[part], tmp_path / name / f"batch-{part}")
+        query = SR.start_student_changes(spark, str(tmp_path / "activities" / "*"), str(tmp_path / "enrolment" / "*"), base, out)
+        query.awaitTermination()
+        states = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+        assert states <= max(3, Tables(spark, base).registration.count() // 64)
+    SR.start_course_ranking(spark, out).awaitTermination()
+    assert _ranking(SR.current_ranking(spark, out)) == _ranking(E.course_r_squared(spark, base))
